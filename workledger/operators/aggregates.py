@@ -67,12 +67,15 @@ def aggregate_with_lookups(
     by: Sequence[str],
     measures: Mapping[str, Measure],
     *,
+    where: Column | None = None,
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Inner-join ``fact`` to each ``(dimension, key)`` and aggregate ``measures`` by ``by``.
 
     Dimensions that pass the broadcast size check are joined to the raw facts.
     The others are joined after the facts are pre-aggregated to their keys.
+    ``where`` filters the joined rows; it may use the ``by`` columns, the
+    lookup keys and dimension columns.
     """
     sized = [(d, k, fits_broadcast(d, max_rows)) for d, k in lookups]
     small = [(d, k) for d, k, fits in sized if fits]
@@ -81,7 +84,7 @@ def aggregate_with_lookups(
     for dim, key in small:
         joined = joined.join(F.broadcast(dim), key, "inner")
     if not large:
-        return aggregate(joined, by, measures)
+        return aggregate(joined if where is None else joined.filter(where), by, measures)
 
     grain = [k for _, k in large]
     grain += [c for c in by if c in joined.columns and c not in grain]
@@ -90,6 +93,8 @@ def aggregate_with_lookups(
     partial = joined.filter(keys_present).groupBy(*grain).agg(*states)
     for dim, key in large:
         partial = partial.join(dim, key, "inner")
+    if where is not None:
+        partial = partial.filter(where)
     return partial.groupBy(*by).agg(*[_merge_state(n, k) for n, (k, _) in measures.items()])
 
 
