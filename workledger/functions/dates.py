@@ -56,11 +56,15 @@ def month_end(day: dt.date) -> dt.date:
 def parse_date(col: Column | str, lenient: bool = False) -> Column:
     """Read yyyy-MM-dd text as a date.
 
-    Strict mode fails the job on text that is not a date (ANSI parsing);
-    lenient mode gives NULL instead.
+    Strict mode fails the job on text that is not a date, whatever the ANSI
+    setting; lenient mode gives NULL instead.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(c, "yyyy-MM-dd") if lenient else F.to_date(c, "yyyy-MM-dd")
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
+    if lenient:
+        return parsed
+    failure = F.raise_error(F.concat(F.lit("date text does not parse as yyyy-MM-dd: "), c))
+    return F.when(c.isNull(), F.lit(None).cast("date")).when(parsed.isNull(), failure.cast("date")).otherwise(parsed)
 
 
 def parse_date_strict_text(col: Column | str) -> Column:
