@@ -36,7 +36,7 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     fact, cal, types, sources = _structure_inputs(spark, root)
     dest = os.path.join(scratch, "structure")
     ex.backfill_activity_structure(fact, cal, types, dest, sources=sources, as_of="2025-06-15", max_steps=3)
-    done = os.listdir(os.path.join(dest, "_complete"))
+    done = [n for n in os.listdir(os.path.join(dest, "_complete")) if not n.startswith(".")]
     assert len(done) == 3
     # A stop in the middle of the fourth month leaves a stray partial file behind.
     partial = os.path.join(dest, "year=2023", "month=9")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql import types as T
 from workledger import schemas
 from workledger.functions.dates import key_month, key_year, parse_date, window_start
 from workledger.operators.identity import assign_dense_ids
-from workledger.operators.joins import join_dimension, join_on_pair
+from workledger.operators.joins import join_dimension, join_on_pair, sized_broadcast
 from workledger.sources.storage import (
+    mark_done,
     path_exists,
     refuse_overlap,
     scratch_path,
@@ -110,6 +112,7 @@ def backfill_activity_structure(
     as_of: str | dt.date | None = None,
     months: int = 24,
     max_steps: int | None = None,
+    parallel_steps: int = 4,
 ) -> DataFrame:
     """Build the activity structure one calendar month per step, resumable after a stop.
 
@@ -117,7 +120,9 @@ def backfill_activity_structure(
     complete. A restart skips recorded months and redoes any month that was
     written only in part. Each step reads only the facts whose ``date_id``
     lies in its month, a range the Parquet statistics use to skip row groups.
-    ``max_steps`` bounds the months done in one call, for scheduled runs.
+    Months are independent, so up to ``parallel_steps`` steps run as
+    concurrent Spark jobs. ``max_steps`` bounds the months done in one call,
+    for scheduled runs.
     """
     spark = fact.sparkSession
     refuse_overlap(spark, dest, sources)
@@ -126,25 +131,30 @@ def backfill_activity_structure(
         F.col("date") >= F.lit(start)
     )
     # The calendar months of the window: a list bounded by the calendar, not by the facts.
-    wanted = sorted(
-        (r[0], r[1]) for r in cal.select(F.year("date"), F.month("date")).distinct().collect()
-    )
-    steps = 0
-    for year, month in wanted:
-        if path_exists(spark, _done_marker(dest, year, month)):
-            continue
-        if max_steps is not None and steps >= max_steps:
-            break
+    wanted = sorted((r[0], r[1]) for r in cal.select(F.year("date"), F.month("date")).distinct().collect())
+    todo = [ym for ym in wanted if not path_exists(spark, _done_marker(dest, *ym))]
+    if max_steps is not None:
+        todo = todo[:max_steps]
+    calendar = sized_broadcast(cal)
+    time_types = sized_broadcast(dim_time_type.select("time_type_id", "time_type"))
+
+    def step(year: int, month: int) -> None:
         lo, hi = year * 10000 + month * 100 + 1, year * 10000 + month * 100 + 31
-        month_facts = fact.filter(F.col("date_id").between(lo, hi))
-        month_cal = dim_date.filter(F.col("date_id").between(lo, hi))
-        rows = activity_structure(month_facts, month_cal, dim_time_type, as_of=as_of, months=months)
-        rows = rows.filter((F.year("date") == year) & (F.month("date") == month)).drop("year", "month")
-        rows.write.mode("overwrite").parquet(_month_folder(dest, year, month))
-        spark.createDataFrame([(year, month)], "year int, month int").write.mode("overwrite").json(
-            _done_marker(dest, year, month)
+        month_facts = fact.filter(F.col("date_id").between(lo, hi)).select(
+            "date_id", "employee_id", "activity_type", "hours_worked"
+        )
+        month_days = calendar.filter((F.year("date") == year) & (F.month("date") == month))
+        rows = month_facts.join(month_days, "date_id").join(
+            time_types, F.col("activity_type") == F.col("time_type_id")
         )
-        steps += 1
+        rows.select("date", "employee_id", "hours_worked", "time_type").write.mode("overwrite").parquet(
+            _month_folder(dest, year, month)
+        )
+        mark_done(spark, _done_marker(dest, year, month))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_steps)) as pool:
+        for done in [pool.submit(step, y, m) for y, m in todo]:
+            done.result()
     return _read_back(spark, dest, STRUCTURE)
 
 

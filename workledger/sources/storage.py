@@ -53,6 +53,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``, recording that a step finished."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path is the other or lies inside it."""
     qa, qb = qualified(spark, a) + "/", qualified(spark, b) + "/"
