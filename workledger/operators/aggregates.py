@@ -101,3 +101,20 @@ def aggregate_with_lookups(
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is zero or NULL."""
     return numerator / F.nullif(denominator, F.lit(0))
+
+
+#: Decimal places to which summed hours are compared. Hours carry two
+#: decimals, so a sum is a multiple of 0.01; rounding to six places removes
+#: the floating-point noise that summation order leaves, and makes threshold
+#: tests and ties independent of how rows were partitioned.
+SUM_COMPARE_DIGITS = 6
+
+
+def settled(total: Column) -> Column:
+    """A summed value rounded for comparisons (see ``SUM_COMPARE_DIGITS``)."""
+    return F.round(total, SUM_COMPARE_DIGITS)
+
+
+def exceeds(total: Column, threshold: float) -> Column:
+    """``total > threshold`` on the settled sum; NULL never exceeds."""
+    return settled(total) > F.lit(threshold)

@@ -28,7 +28,7 @@ from workledger.functions.dates import (
     parse_date,
     window_start,
 )
-from workledger.operators.aggregates import aggregate, aggregate_with_lookups, ratio
+from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio, settled
 from workledger.operators.joins import join_dimension, join_on_pair
 from workledger.operators.ranking import consecutive_day_runs, top_k_with_ties
 from workledger.sources.tables import Tables, filed_in_month
@@ -156,7 +156,7 @@ def overloaded_days(
         ["employee_id", "department", "project_name", "date"],
         {"daily_hours": ("sum", "hours_worked")},
     )
-    return totals.filter(F.col("daily_hours") > F.lit(above))
+    return totals.filter(exceeds(F.col("daily_hours"), above))
 
 
 def monthly_activity_avg_hours(
@@ -274,7 +274,10 @@ def top_employees_by_department(
         ["department", "employee_id"],
         {"total_hours": ("sum", "hours_worked")},
     ).filter(F.col("total_hours").isNotNull())
-    ranked = top_k_with_ties(totals, ["department"], "total_hours", k, tie_break_cols=["employee_id"])
+    ranked = top_k_with_ties(
+        totals.withColumn("_settled", settled(F.col("total_hours"))),
+        ["department"], "_settled", k, tie_break_cols=["employee_id"],
+    )
     return ranked.select("department", "employee_id", "total_hours", "rank")
 
 
@@ -317,7 +320,7 @@ def daily_overload_total(fact: DataFrame, *, above: float = OVERLOAD_HOURS) -> D
     """Employee days whose hours across all projects exceed ``above``."""
     days = fact.filter(F.col("employee_id").isNotNull() & F.col("date_id").isNotNull())
     totals = aggregate(days, ["employee_id", "date_id"], {"daily_hours": ("sum", "hours_worked")})
-    return totals.filter(F.col("daily_hours") > F.lit(above))
+    return totals.filter(exceeds(F.col("daily_hours"), above))
 
 
 def activity_type_mix_by_month(fact: DataFrame) -> DataFrame:
@@ -562,7 +565,7 @@ JOIN hr_dim_employee e ON f.employee_id = e.employee_id
 JOIN dim_project p ON f.project_code = p.project_code
 WHERE c.d >= DATE '2023-06-01'
 GROUP BY 1, 2, 3, 4
-HAVING SUM(f.hours_worked) > 10
+HAVING round(SUM(f.hours_worked), 6) > 10
 """
 
 MONTHLY_ACTIVITY_AVG_HOURS_SQL = """
@@ -607,7 +610,7 @@ WITH totals AS (
   GROUP BY 1, 2
   HAVING SUM(f.hours_worked) IS NOT NULL
 ), ranked AS (
-  SELECT *, CAST(rank() OVER (PARTITION BY department ORDER BY total_hours DESC) AS INTEGER) AS rank FROM totals
+  SELECT *, CAST(rank() OVER (PARTITION BY department ORDER BY round(total_hours, 6) DESC) AS INTEGER) AS rank FROM totals
 )
 SELECT department, employee_id, total_hours, rank FROM ranked WHERE rank <= 5
 """
@@ -634,7 +637,7 @@ SELECT employee_id, date_id, SUM(hours_worked) AS daily_hours
 FROM hr_fact_table
 WHERE employee_id IS NOT NULL AND date_id IS NOT NULL
 GROUP BY 1, 2
-HAVING SUM(hours_worked) > 10
+HAVING round(SUM(hours_worked), 6) > 10
 """
 
 ACTIVITY_TYPE_MIX_BY_MONTH_SQL = """
@@ -663,7 +666,7 @@ WITH days AS (
   FROM hr_fact_table
   WHERE employee_id IS NOT NULL AND date_id IS NOT NULL
   GROUP BY employee_id, date_id
-  HAVING SUM(hours_worked) > 10
+  HAVING round(SUM(hours_worked), 6) > 10
 ), valid AS (
   SELECT * FROM days WHERE day IS NOT NULL
 ), runs AS (

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workledger.functions.dates import as_of_date
-from workledger.operators.aggregates import aggregate, aggregate_with_lookups, ratio
+from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio
 from workledger.operators.joins import join_dimension, sized_broadcast
 from workledger.plans.named_queries import call_named_query
 from workledger.sources.storage import staged
@@ -172,7 +172,7 @@ def weekly_employee_hours(fact: DataFrame, dim_date: DataFrame, *, limit_hours:
         ["employee_id", "iso_year", "iso_week"],
         {"total_hours": ("sum", "hours_worked")},
     )
-    return totals.withColumn("over_40", F.coalesce(F.col("total_hours") > F.lit(limit_hours), F.lit(False)))
+    return totals.withColumn("over_40", F.coalesce(exceeds(F.col("total_hours"), limit_hours), F.lit(False)))
 
 
 def _named_department_months(fact: DataFrame, dim_department: DataFrame, dim_date: DataFrame, parts: list[str]) -> DataFrame:
@@ -538,7 +538,7 @@ GROUP BY 1, 2
 
 WEEKLY_EMPLOYEE_HOURS_SQL = """
 SELECT f.employee_id, CAST(isoyear(d.full_date) AS INTEGER) AS iso_year, CAST(week(d.full_date) AS INTEGER) AS iso_week,
-       SUM(f.hours_worked) AS total_hours, COALESCE(SUM(f.hours_worked) > 40, false) AS over_40
+       SUM(f.hours_worked) AS total_hours, COALESCE(round(SUM(f.hours_worked), 6) > 40, false) AS over_40
 FROM fact_employee_activity f JOIN dim_date d ON f.date_id = d.date_id
 WHERE f.employee_id IS NOT NULL
 GROUP BY 1, 2, 3

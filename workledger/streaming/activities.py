@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from workledger import schemas
+from workledger.operators.aggregates import exceeds
 from workledger.sources.storage import path_exists, scratch_path
 from workledger.sources.tables import table_path
 
@@ -154,7 +155,7 @@ def _record_alerts(updates_path: str, alerts_path: str, above: float) -> Callabl
         spark = batch.sparkSession
         # Each batch's changed totals go to their own folder: a replayed batch replaces it.
         batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
-        over = spark.read.parquet(f"{updates_path}/batch_id={batch_id}").filter(F.col("daily_hours") > F.lit(above))
+        over = spark.read.parquet(f"{updates_path}/batch_id={batch_id}").filter(exceeds(F.col("daily_hours"), above))
         if path_exists(spark, alerts_path):
             earlier = spark.read.parquet(alerts_path).filter(F.col("batch_id") < F.lit(batch_id))
             over = over.join(earlier.select("employee_id", "activity_date"), ["employee_id", "activity_date"], "left_anti")
@@ -198,7 +199,7 @@ def run_overload_alerts(
     schema = "employee_id bigint, activity_date date, daily_hours double, batch_id bigint"
     alerts = spark.read.schema(schema).parquet(alerts_path) if path_exists(spark, alerts_path) else spark.createDataFrame([], schema)
     updates = spark.read.schema(schema).parquet(updates_path) if path_exists(spark, updates_path) else spark.createDataFrame([], schema)
-    final = latest_totals(updates).filter(F.col("daily_hours") > F.lit(above))
+    final = latest_totals(updates).filter(exceeds(F.col("daily_hours"), above))
     return alerts, final
 
 
@@ -242,5 +243,5 @@ FROM a GROUP BY 1, 2, 3
 STREAM_OVERLOAD_ALERTS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM fact_employee_activity WHERE employee_id IS NOT NULL AND start_time IS NOT NULL)
 SELECT employee_id, CAST(start_time AS DATE) AS activity_date, SUM(hours_worked) AS daily_hours
-FROM a GROUP BY 1, 2 HAVING SUM(hours_worked) > 10
+FROM a GROUP BY 1, 2 HAVING round(SUM(hours_worked), 6) > 10
 """
