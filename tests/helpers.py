@@ -72,12 +72,43 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, digits: int = 6) -> None:
+def _split(row) -> tuple[tuple, tuple]:
+    """A row's exact part (floats masked) and its float part."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, (float, decimal.Decimal)) and not (isinstance(v, float) and math.isnan(v)):
+            exact.append("<float>")
+            floats.append(float(v))
+        else:
+            exact.append(_norm(v, 6))
+    return tuple(exact), tuple(floats)
+
+
+def _close(a: tuple, b: tuple, tol: float) -> bool:
+    return all(math.isclose(x, y, rel_tol=tol, abs_tol=tol) for x, y in zip(a, b))
+
+
+def assert_same_rows(actual, expected, digits: int = 6, tol: float = 1e-9) -> None:
+    """Equal multisets of rows, with floats compared to a relative tolerance."""
     a, e = normalize(actual, digits), normalize(expected, digits)
-    if a != e:
-        missing = list((e - a).items())[:5]
-        extra = list((a - e).items())[:5]
+    if a == e:
+        return
+    pool: dict[tuple, list[tuple]] = {}
+    for row in actual:
+        key, floats = _split(row)
+        pool.setdefault(key, []).append(floats)
+    missing = []
+    for row in expected:
+        key, floats = _split(row)
+        candidates = pool.get(key, [])
+        match = next((i for i, c in enumerate(candidates) if _close(c, floats, tol)), None)
+        if match is None:
+            missing.append(row)
+        else:
+            candidates.pop(match)
+    extra = [k for k, v in pool.items() for _ in v]
+    if missing or extra:
         raise AssertionError(
-            f"rows differ: {sum(a.values())} actual vs {sum(e.values())} expected; "
-            f"missing {missing}; unexpected {extra}"
+            f"rows differ: {len(list(actual))} actual vs {len(list(expected))} expected; "
+            f"missing {missing[:5]}; unexpected {extra[:5]}"
         )

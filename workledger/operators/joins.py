@@ -1,8 +1,9 @@
 """Fact-to-dimension joins.
 
-Dimensions are broadcast only after their size is checked: the check reads
-at most ``max_rows + 1`` rows of the dimension, so it is cheap whatever the
-dimension's size. A dimension over the bound joins by shuffle instead, where
+Dimensions are broadcast only after their size is checked: the check is a
+distributed row count of the dimension (partial counts per task, no columns
+read from Parquet beyond row-group metadata), so it is cheap next to the
+join it guards. A dimension over the bound joins by shuffle instead, where
 adaptive execution splits skewed fact partitions (one pool account may own a
 large share of all facts). Reports that aggregate shrink the fact side to
 the join key's grain before such a shuffle join (see ``operators.aggregates``).
@@ -21,8 +22,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows, found by reading at most ``max_rows + 1``."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` has at most ``max_rows`` rows."""
+    return dim.count() <= max_rows
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -420,6 +421,74 @@ def forecast_department_hours(
     )
 
 
+def employee_project_days(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_employee: DataFrame,
+    dim_project: DataFrame,
+    *,
+    as_of: str | dt.date | None = None,
+    months: int = TRAILING_MONTHS,
+) -> DataFrame:
+    """Hours per (employee, department, project name, date) over the trailing window, with row and hour counts.
+
+    This is the common grain of the known-project reports: each of them is
+    a small aggregation of these rows.
+    """
+    cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
+    return aggregate_with_lookups(
+        fact.select("employee_id", "date_id", "hours_worked", "project_code"),
+        [
+            (cal, "date_id"),
+            (_employees(dim_employee), "employee_id"),
+            (dim_project.select("project_code", "project_name"), "project_code"),
+        ],
+        ["employee_id", "department", "project_name", "date"],
+        {"hours": ("sum", "hours_worked"), "valued": ("count", "hours_worked")},
+    )
+
+
+def trailing_project_reports(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_employee: DataFrame,
+    dim_project: DataFrame,
+    dest_root: str,
+    *,
+    as_of: str | dt.date | None = None,
+    months: int = TRAILING_MONTHS,
+    above: float = OVERLOAD_HOURS,
+) -> dict[str, DataFrame]:
+    """Write the three known-project reports from one shared, cached aggregate.
+
+    The facts are joined and reduced once to employee-project-day totals,
+    kept in memory and on disk while the quarterly totals, the
+    department-project averages and the overloaded days are derived from
+    them, and released afterwards. Returns each report as read back from
+    ``<dest_root>/<report>``.
+    """
+    spark = fact.sparkSession
+    days = employee_project_days(fact, dim_date, dim_employee, dim_project, as_of=as_of, months=months)
+    shared = days.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports = {
+            "quarterly_known_project_hours": shared.groupBy(
+                "department", F.year("date").alias("year"), F.quarter("date").alias("quarter")
+            ).agg(F.sum("hours").alias("total_hours_worked")),
+            "department_project_avg_hours": shared.groupBy("department", "project_name").agg(
+                ratio(F.sum("hours"), F.sum("valued")).alias("avg_hours_worked")
+            ),
+            "overloaded_days": shared.filter(exceeds(F.col("hours"), above)).select(
+                "employee_id", "department", "project_name", "date", F.col("hours").alias("daily_hours")
+            ),
+        }
+        for name, report in reports.items():
+            report.write.mode("overwrite").parquet(f"{dest_root.rstrip('/')}/{name}")
+    finally:
+        shared.unpersist()
+    return {name: spark.read.parquet(f"{dest_root.rstrip('/')}/{name}") for name in reports}
+
+
 # ---------------------------------------------------------------------------
 # Standard runs over a storage root.
 

@@ -67,6 +67,24 @@ def create_star_schema(
     )
 
 
+def insert_select(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Append a query result to a catalog table, matching columns by name.
+
+    ``insertInto`` matches by position, so the rows are first put in the
+    table's column order; missing columns are an error.
+    """
+    rows.select(*spark.table(table).columns).write.insertInto(table)
+
+
+def insert_values(spark: SparkSession, table: str, values: list[tuple], columns: list[str]) -> None:
+    """Append literal rows, given for ``columns``, to a catalog table; other columns are NULL."""
+    target = spark.table(table)
+    given = spark.createDataFrame(values, T.StructType([target.schema[c] for c in columns]))
+    insert_select(
+        spark, table, given.select(*[F.col(c) if c in columns else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    )
+
+
 def _text_violations(table: str, df: DataFrame) -> list[tuple[Column, str]]:
     return [
         (F.length(F.col(col)) > F.lit(limit), f"{col} longer than {limit}")

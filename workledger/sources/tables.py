@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from workledger import schemas
 from workledger.functions.dates import month_index
+from workledger.sources.storage import path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,6 +50,35 @@ class Tables:
         return table_path(self.root, name)
 
 
+def scan_month(spark: SparkSession, root: str, year: int, month: int, name: str = "hr_fact_table") -> DataFrame:
+    """Facts filed in one month folder, keeping the ``year`` and ``month`` columns."""
+    return scan_table(spark, root, name).filter(filed_in_month(year, month))
+
+
+def scan_month_range(
+    spark: SparkSession,
+    root: str,
+    first: tuple[int, int],
+    last: tuple[int, int],
+    *,
+    strict: bool = False,
+    name: str = "hr_fact_table",
+) -> DataFrame:
+    """Facts filed in the month folders from ``first`` to ``last``, both included.
+
+    Missing folders are skipped; with ``strict`` a missing folder of a
+    partitioned dataset is an error.
+    """
+    if strict:
+        base = table_path(root, name)
+        missing = [
+            f"year={y}/month={m}" for y, m in month_keys(first, last) if not path_exists(spark, f"{base}/year={y}/month={m}")
+        ]
+        if missing:
+            raise FileNotFoundError(f"month folders missing under {base}: {', '.join(missing)}")
+    return scan_table(spark, root, name).filter(filed_in_months(first, last))
+
+
 def filed_in_month(year: int, month: int) -> Column:
     """Predicate for facts filed in one month folder."""
     return (F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month))
