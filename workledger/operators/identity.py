@@ -54,6 +54,6 @@ def assign_dense_ids(
     within = Window.partitionBy(*groups).orderBy(*[F.col(c) for c in df.columns])
     numbered = keyed.withColumn("_row", F.row_number().over(within))
     cond = [F.col(g).eqNullSafe(F.col(f"_o{g}")) for g in groups]
-    joined = numbered.join(sized_broadcast(offsets), functools.reduce(lambda a, b: a & b, cond))
+    joined = numbered.join(sized_broadcast(offsets, materialize=True), functools.reduce(lambda a, b: a & b, cond))
     ident = (F.lit(start) + F.col("_offset") + F.col("_row") - F.lit(1)).cast("bigint")
     return joined.select(*df.columns, ident.alias(id_col))

@@ -26,8 +26,16 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return dim.count() <= max_rows
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its size is proven under the bound, else unchanged."""
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, materialize: bool = False) -> DataFrame:
+    """``dim`` with a broadcast hint when its size is proven under the bound, else unchanged.
+
+    With ``materialize`` the rows are first checkpointed to the shared
+    checkpoint folder, so that a side derived from the facts (an aggregate,
+    a summary) is computed once: the size check and the join then read the
+    same stored rows.
+    """
+    if materialize:
+        dim = dim.checkpoint()
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 

@@ -144,7 +144,7 @@ def backdated_activities(
     before_chunk = chunk_max.select("_chunk", F.max("_chunk_max").over(earlier).alias("_before_chunk"))
     in_chunk = Window.partitionBy("_chunk").orderBy("activity_id").rowsBetween(Window.unboundedPreceding, -1)
     ranked = activities.withColumn("_before_in_chunk", F.max("day").over(in_chunk)).join(
-        sized_broadcast(before_chunk), "_chunk"
+        sized_broadcast(before_chunk, materialize=True), "_chunk"
     )
     prior = F.greatest(F.col("_before_in_chunk"), F.col("_before_chunk"))
     out = ranked.withColumn("_prior", prior).filter(F.col("_prior").isNotNull())
@@ -160,10 +160,11 @@ def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFram
     For a shift a, the shifts b overlapping it number
     ``#{b.start < a.end} - #{b.end <= a.start} - 1``, so no pairs are formed.
     Both counts are ranks within one employee's timeline, computed in time
-    buckets: a running total over the employee's buckets (bounded by the
-    time span, not by the number of shifts) gives the count before a bucket,
-    and a window inside the (employee, bucket) gives the rest. A pool
-    account with a large share of all shifts is spread over its buckets.
+    buckets: a window inside each (employee, bucket) counts the events
+    before a probe in its bucket, and a running total over the employee's
+    buckets (bounded by the time span, not by the number of shifts) adds
+    the events of earlier buckets. A pool account with a large share of all
+    shifts is spread over its buckets.
     """
     shifts = (
         fact.filter(
@@ -175,49 +176,56 @@ def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFram
         .select("activity_id", "employee_id", "start_time", "end_time")
         .dropDuplicates(["activity_id"])
     )
-    # Event kinds: shift starts and ends, and the two probes of each shift.
-    # At equal times a start-probe sorts before starts (strictly earlier
-    # starts only) and ends sort before an end-probe (ends at or before).
-    events = _union_all(
-        [
-            shifts.select("employee_id", F.col("start_time").alias("t"), F.lit(1).alias("_prio"),
-                          F.lit(1).alias("_is_start"), F.lit(0).alias("_is_end"),
-                          F.lit(None).cast("bigint").alias("activity_id"), F.lit(0).alias("_sign")),
-            shifts.select("employee_id", F.col("end_time").alias("t"), F.lit(0).alias("_prio"),
-                          F.lit(0).alias("_is_start"), F.lit(1).alias("_is_end"),
-                          F.lit(None).cast("bigint").alias("activity_id"), F.lit(0).alias("_sign")),
-            shifts.select("employee_id", F.col("end_time").alias("t"), F.lit(0).alias("_prio"),
-                          F.lit(0).alias("_is_start"), F.lit(0).alias("_is_end"),
-                          "activity_id", F.lit(1).alias("_sign")),
-            shifts.select("employee_id", F.col("start_time").alias("t"), F.lit(1).alias("_prio"),
-                          F.lit(0).alias("_is_start"), F.lit(0).alias("_is_end"),
-                          "activity_id", F.lit(-1).alias("_sign")),
-        ]
-    ).withColumn("_bucket", F.date_trunc(bucket, "t"))
 
-    per_bucket = events.groupBy("employee_id", "_bucket").agg(
-        F.sum("_is_start").alias("_starts"), F.sum("_is_end").alias("_ends")
+    def event(t: str, prio: int, is_start: int, is_end: int, probe: bool, sign: int):
+        ident = F.col("activity_id") if probe else F.lit(None).cast("bigint")
+        return F.struct(
+            F.col(t).alias("t"), F.lit(prio).alias("prio"), F.lit(is_start).alias("is_start"),
+            F.lit(is_end).alias("is_end"), ident.alias("probe_id"), F.lit(sign).alias("sign"),
+        )
+
+    # Each shift yields its start and end, and two probes. At equal times a
+    # start-probe sorts before starts (it counts strictly earlier starts) and
+    # ends sort before an end-probe (it counts ends at or before).
+    events = shifts.select(
+        "employee_id",
+        F.explode(
+            F.array(
+                event("start_time", 1, 1, 0, False, 0),
+                event("end_time", 0, 0, 1, False, 0),
+                event("end_time", 0, 0, 0, True, 1),
+                event("start_time", 1, 0, 0, True, -1),
+            )
+        ).alias("e"),
+    ).select("employee_id", "e.*").withColumn("_bucket", F.date_trunc(bucket, "t"))
+
+    ordered = Window.partitionBy("employee_id", "_bucket").orderBy("t", "prio")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = events.select(
+        "employee_id", "_bucket", "probe_id", "sign",
+        F.sum("is_start").over(running).alias("_starts_in"),
+        F.sum("is_end").over(running).alias("_ends_in"),
+        F.sum("is_start").over(whole).alias("_bucket_starts"),
+        F.sum("is_end").over(whole).alias("_bucket_ends"),
+        F.row_number().over(ordered).alias("_nth"),
     )
-    before = Window.partitionBy("employee_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
+    # One row per employee bucket; the running total over buckets spans one
+    # employee's timeline, bounded by its span in buckets.
+    earlier = Window.partitionBy("employee_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = counted.filter(F.col("_nth") == 1).select(
         "employee_id",
         "_bucket",
-        F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_starts_before"),
-        F.coalesce(F.sum("_ends").over(before), F.lit(0)).alias("_ends_before"),
-    )
-    within = Window.partitionBy("employee_id", "_bucket").orderBy("t", "_prio").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    probes = (
-        events.withColumn("_starts_in", F.sum("_is_start").over(within))
-        .withColumn("_ends_in", F.sum("_is_end").over(within))
-        .filter(F.col("activity_id").isNotNull())
-        .join(prefix, ["employee_id", "_bucket"])
+        F.coalesce(F.sum("_bucket_starts").over(earlier), F.lit(0)).alias("_starts_before"),
+        F.coalesce(F.sum("_bucket_ends").over(earlier), F.lit(0)).alias("_ends_before"),
     )
+    probes = counted.filter(F.col("probe_id").isNotNull()).join(prefix, ["employee_id", "_bucket"])
     count = F.when(
-        F.col("_sign") == 1, F.col("_starts_before") + F.col("_starts_in")
+        F.col("sign") == 1, F.col("_starts_before") + F.col("_starts_in")
     ).otherwise(-(F.col("_ends_before") + F.col("_ends_in")))
-    totals = probes.groupBy("activity_id", "employee_id").agg((F.sum(count) - 1).cast("bigint").alias("overlap_count"))
+    totals = probes.groupBy(F.col("probe_id").alias("activity_id"), "employee_id").agg(
+        (F.sum(count) - 1).cast("bigint").alias("overlap_count")
+    )
     return totals.filter(F.col("overlap_count") >= 1)
 
 

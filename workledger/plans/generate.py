@@ -98,7 +98,7 @@ def generate_activity(
             raise ValueError(f"{dim_name} has no keys to draw from")
         facts = facts.withColumn(f"_pick_{col}", F.pmod(F.col(f"_draw_{col}"), F.lit(n)))
         chosen = pool.select(F.col("_pick").alias(f"_pick_{col}"), F.col(dim_col).cast("bigint").alias(col))
-        facts = facts.join(sized_broadcast(chosen), f"_pick_{col}")
+        facts = facts.join(sized_broadcast(chosen, materialize=True), f"_pick_{col}")
     return facts.select(*schemas.FACT_ACTIVITY.names)
 
 

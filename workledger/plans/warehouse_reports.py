@@ -342,7 +342,7 @@ def hours_outliers(fact: DataFrame, *, min_count: int = 30, sigmas: float = 3.0)
         F.stddev_samp("hours_worked").alias("stddev_hours"),
     ).filter((F.col("_n") >= min_count) & (F.col("stddev_hours") > 0)).drop("_n")
     joined = valued.select("activity_id", "employee_id", "hours_worked").join(
-        sized_broadcast(stats), "employee_id"
+        sized_broadcast(stats, materialize=True), "employee_id"
     )
     outliers = joined.filter(F.abs(F.col("hours_worked") - F.col("mean_hours")) > F.lit(sigmas) * F.col("stddev_hours"))
     return outliers.dropDuplicates(["activity_id"]).select(

@@ -11,8 +11,9 @@ from __future__ import annotations
 import functools
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,15 +104,15 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 def label_dimension_rows(table: str, dim: DataFrame) -> DataFrame:
     """The dimension's rows with a ``reject_reason``: NULL key, repeated key or over-long text; NULL when loadable."""
     key = schemas.PRIMARY_KEYS.get(table, dim.columns[0])
-    counts = dim.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_key_rows"))
-    with_counts = dim.join(sized_broadcast(counts), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    # Rows per key value: a window over each key's rows, which a dimension keeps few.
+    with_counts = dim.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
     checks = [(F.col(key).isNull(), "null key"), (F.col("_key_rows") > 1, "repeated key")]
     checks += _text_violations(table, dim)
     return with_counts.withColumn("reject_reason", _first_reason(checks)).drop("_key_rows")
 
 
 def load_dimension_tables(
-    spark: SparkSession, dims: dict[str, DataFrame], database: str, quarantine_root: str
+    spark: SparkSession, dims: dict[str, DataFrame], database: str, quarantine_root: str, *, parallel: int = 4
 ) -> DataFrame:
     """Append each dimension's loadable rows to its typed table and quarantine the rest.
 
@@ -119,21 +120,23 @@ def load_dimension_tables(
     labelled dimension is checkpointed once, so the load, the quarantine and
     the counts read the same rows.
     """
-    summaries = []
-    for table, dim in dims.items():
+
+    def load(table: str, dim: DataFrame) -> DataFrame:
         labelled = label_dimension_rows(table, dim).checkpoint()
         ok = labelled.filter(F.col("reject_reason").isNull()).select(*dim.columns)
-        ok.select(*spark.table(f"`{database}`.`{table}`").columns).write.insertInto(f"`{database}`.`{table}`")
+        insert_select(spark, f"`{database}`.`{table}`", ok)
         labelled.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             f"{quarantine_root.rstrip('/')}/{table}"
         )
-        summaries.append(
-            labelled.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("reject_reason").isNull()).alias("rows_loaded"),
-                F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"),
-            ).select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected")
-        )
+        return labelled.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("reject_reason").isNull()).alias("rows_loaded"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"),
+        ).select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected")
+
+    # Dimensions are independent: their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(dims)))) as pool:
+        summaries = [f.result() for f in [pool.submit(load, table, dim) for table, dim in dims.items()]]
     return functools.reduce(lambda a, b: a.unionByName(b), summaries)
 
 
@@ -144,7 +147,8 @@ def label_fact_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     only that set is joined back to the facts.
     """
     identified = fact.filter(F.col("activity_id").isNotNull()).dropDuplicates(["activity_id"])
-    orphans = check_foreign_keys(identified, dims).select("constraint_name", "key_value")
+    # Orphan values are few; store them once so each relationship's check reads the stored set.
+    orphans = check_foreign_keys(identified, dims).select("constraint_name", "key_value").checkpoint()
     flagged = identified
     checks: list[tuple[Column, str]] = []
     for name, col, _, _ in schemas.FOREIGN_KEYS:
