@@ -39,12 +39,16 @@ def assign_dense_ids(
     """
     keyed = df.select(*df.columns, *[c.alias(f"_k{i}") for i, c in enumerate(order_by)])
     keys = [f"_k{i}" for i in range(len(order_by))]
-    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows per ordering value, stored once: bounded by the distinct ordering values.
+    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     slices = max(1, math.ceil(largest / rows_per_slice))
     keyed = keyed.withColumn("_slice", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slices)))
     groups = keys + ["_slice"]
-    counts = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    if slices == 1:
+        counts = sizes.withColumn("_slice", F.lit(0).cast("bigint"))
+    else:
+        counts = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     # One row per (ordering value, slice): bounded by distinct ordering values times slices.
     ordered = Window.orderBy(*[F.col(k).asc_nulls_first() for k in groups]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

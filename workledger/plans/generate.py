@@ -56,10 +56,19 @@ def generate_calendar(spark: SparkSession, as_of: str | dt.date | None = None, d
     )
 
 
+#: Hash groups the distinct keys of a dimension are numbered in; bounds the table of group offsets.
+KEY_POOL_GROUPS = 1024
+
+
 def _key_pool(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The dimension's distinct non-NULL keys numbered 0..n-1, and n."""
+    """The dimension's distinct non-NULL keys numbered 0..n-1 in a fixed order, and n.
+
+    Keys are ordered by a hash group, then by value, so the numbering is
+    repeatable and the offsets table stays small however many keys there are.
+    """
     keys = dim.select(key).filter(F.col(key).isNotNull()).distinct()
-    numbered = assign_dense_ids(keys, [F.col(key)], start=0, id_col="_pick")
+    group = F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_POOL_GROUPS))
+    numbered = assign_dense_ids(keys, [group], start=0, id_col="_pick")
     return numbered, keys.count()
 
 

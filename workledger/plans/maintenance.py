@@ -104,9 +104,10 @@ def append_with_new_ids(fact: DataFrame, batch: DataFrame, table_path: str) -> D
     Returns the appended rows as read back from the table.
     """
     highest = fact.agg(F.max("activity_id")).first()[0] or 0
+    # Numbered in date order; the calendar bounds the distinct dates.
     numbered = assign_dense_ids(
         batch.select(*[c for c in FACT_COLUMNS if c != "activity_id"]),
-        [F.col("date_id"), F.col("start_time")],
+        [F.col("date_id")],
         start=highest + 1,
         id_col="activity_id",
     ).select(*FACT_COLUMNS)
