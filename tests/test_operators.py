@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from workledger.functions import dates

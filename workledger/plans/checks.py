@@ -20,7 +20,6 @@ from workledger.functions.dates import (
     date_key,
     key_month,
     key_year,
-    month_index,
     parse_date,
     parse_date_strict_text,
 )

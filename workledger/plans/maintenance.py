@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workledger import schemas
@@ -78,8 +78,9 @@ def activity_updates(target: DataFrame) -> DataFrame:
         }
     )
     both = completed.unionByName(reopened)
-    first_rule = both.groupBy("activity_id").agg(F.min("_rule").alias("_first"))
-    return both.join(first_rule, "activity_id").filter(F.col("_rule") == F.col("_first")).select(*FACT_COLUMNS)
+    # At most two candidates share an identity; the completion rule ranks first.
+    ranked = both.withColumn("_nth", F.row_number().over(Window.partitionBy("activity_id").orderBy("_rule")))
+    return ranked.filter(F.col("_nth") == 1).select(*FACT_COLUMNS)
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "activity_id") -> DataFrame:
@@ -171,9 +172,9 @@ def dedupe_activity_facts_job(spark: SparkSession, root: str, dest=None):
 
 def merge_activity_updates_job(spark: SparkSession, root: str, dest=None):
     t = Tables(spark, root)
-    target = dedupe_activities(t("fact_employee_activity"))
+    fact = t("fact_employee_activity")
     return merge_activity_updates(
-        target, activity_updates(target), dest or scratch_path(spark, "fact_merged"),
+        fact, activity_updates(dedupe_activities(fact)), dest or scratch_path(spark, "fact_merged"),
         sources=[t.path("fact_employee_activity")],
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workledger.functions.dates import as_of_date
-from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio
+from workledger.operators.aggregates import aggregate_with_lookups, exceeds, ratio
 from workledger.operators.joins import join_dimension, sized_broadcast
 from workledger.plans.named_queries import call_named_query
 from workledger.sources.storage import staged

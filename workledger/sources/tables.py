@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workledger import schemas
-from workledger.functions.dates import month_index
 from workledger.sources.storage import path_exists
 
 
@@ -87,12 +86,16 @@ def filed_in_month(year: int, month: int) -> Column:
 def filed_in_months(first: tuple[int, int], last: tuple[int, int]) -> Column:
     """Predicate for facts filed in the month folders from ``first`` to ``last``, both included.
 
-    Written on the partition columns only, so on a partitioned dataset it
-    becomes a partition filter and the other folders are never listed.
+    Written as plain comparisons on the partition columns, so on a
+    partitioned dataset it becomes a partition filter (other folders are
+    never listed) and on plain files it is pushed to the Parquet reader,
+    which skips row groups by their statistics.
     """
-    lo = first[0] * 12 + first[1] - 1
-    hi = last[0] * 12 + last[1] - 1
-    return month_index(F.col("year"), F.col("month")).between(lo, hi)
+    (y1, m1), (y2, m2) = first, last
+    year, month = F.col("year"), F.col("month")
+    after_first = (year > F.lit(y1)) | ((year == F.lit(y1)) & (month >= F.lit(m1)))
+    before_last = (year < F.lit(y2)) | ((year == F.lit(y2)) & (month <= F.lit(m2)))
+    return after_first & before_last
 
 
 def month_keys(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
