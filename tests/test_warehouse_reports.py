@@ -28,6 +28,8 @@ CASES = [
     (wr.inactive_employees_job, wr.INACTIVE_EMPLOYEES_SQL),
     (wr.cross_department_activity_job, wr.CROSS_DEPARTMENT_ACTIVITY_SQL),
     (wr.hours_outliers_job, wr.HOURS_OUTLIERS_SQL),
+    (wr.hours_by_weekday_job, wr.HOURS_BY_WEEKDAY_SQL),
+    (wr.employee_monthly_utilization_job, wr.EMPLOYEE_MONTHLY_UTILIZATION_SQL),
 ]
 
 

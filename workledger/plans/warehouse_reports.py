@@ -350,6 +350,47 @@ def hours_outliers(fact: DataFrame, *, min_count: int = 30, sigmas: float = 3.0)
     )
 
 
+def hours_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Activities and hours per charged department and ISO weekday (1 = Monday) of the activity's date."""
+    days = dim_date.select("date_id", (F.weekday("full_date") + 1).cast("int").alias("weekday"))
+    return aggregate_with_lookups(
+        fact.select("department_id", "date_id", "hours_worked"),
+        [(days, "date_id")],
+        ["department_id", "weekday"],
+        {"activity_count": ("rows", None), "total_hours": ("sum", "hours_worked")},
+    )
+
+
+def employee_monthly_utilization(
+    fact: DataFrame, dim_date: DataFrame, *, hours_per_day: float = 8.0
+) -> DataFrame:
+    """Hours per employee and calendar month against the month's working time.
+
+    Working time is the number of Monday-to-Friday days of the month found
+    in the calendar, times ``hours_per_day``; utilization is NULL when the
+    month has no working day or the employee no hours.
+    """
+    cal = dim_date.select("date_id", "year", "month", "full_date")
+    workdays = cal.groupBy("year", "month").agg(
+        F.count_if(F.weekday("full_date") < 5).alias("workdays")
+    )
+    hours = aggregate_with_lookups(
+        fact.filter(F.col("employee_id").isNotNull()).select("employee_id", "date_id", "hours_worked"),
+        [(cal.select("date_id", "year", "month"), "date_id")],
+        ["employee_id", "year", "month"],
+        {"total_hours": ("sum", "hours_worked")},
+    )
+    out = hours.join(sized_broadcast(workdays), ["year", "month"])
+    return out.select(
+        "employee_id",
+        "year",
+        "month",
+        "total_hours",
+        F.col("workdays").cast("bigint").alias("workdays"),
+        ratio(F.col("total_hours"), F.col("workdays") * F.lit(hours_per_day)).alias("utilization"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Standard runs over a storage root.
 
@@ -460,6 +501,16 @@ def cross_department_activity_job(spark: SparkSession, root: str):
     return cross_department_activity(t("fact_employee_activity"), t("dim_employee"))
 
 
+def hours_by_weekday_job(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    return hours_by_weekday(t("fact_employee_activity"), t("dim_date"))
+
+
+def employee_monthly_utilization_job(spark: SparkSession, root: str, hours_per_day=8.0):
+    t = Tables(spark, root)
+    return employee_monthly_utilization(t("fact_employee_activity"), t("dim_date"), hours_per_day=hours_per_day)
+
+
 def hours_outliers_job(spark: SparkSession, root: str):
     return hours_outliers(Tables(spark, root)("fact_employee_activity"))
 
@@ -628,3 +679,24 @@ SELECT DISTINCT v.activity_id, v.employee_id, v.hours_worked, s.mean_hours, s.st
 FROM v JOIN s ON v.employee_id = s.employee_id
 WHERE s.n >= 30 AND s.stddev_hours > 0 AND abs(v.hours_worked - s.mean_hours) > 3 * s.stddev_hours
 """
+
+HOURS_BY_WEEKDAY_SQL = """
+SELECT f.department_id, CAST(isodow(c.full_date) AS INTEGER) AS weekday, COUNT(*) AS activity_count,
+       SUM(f.hours_worked) AS total_hours
+FROM fact_employee_activity f JOIN dim_date c ON f.date_id = c.date_id
+GROUP BY 1, 2
+"""
+
+EMPLOYEE_MONTHLY_UTILIZATION_SQL = """
+WITH w AS (
+  SELECT year, month, COUNT(*) FILTER (WHERE isodow(full_date) <= 5) AS workdays FROM dim_date GROUP BY 1, 2
+), h AS (
+  SELECT f.employee_id, c.year, c.month, SUM(f.hours_worked) AS total_hours
+  FROM fact_employee_activity f JOIN dim_date c ON f.date_id = c.date_id
+  WHERE f.employee_id IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT h.employee_id, h.year, h.month, h.total_hours, w.workdays,
+       h.total_hours / NULLIF(w.workdays * 8.0, 0) AS utilization
+FROM h JOIN w ON h.year = w.year AND h.month = w.month
+"""
