@@ -117,3 +117,23 @@ def test_partition_profile_includes_empty_partitions(spark):
     out = lr.partition_profile(df, 8).collect()
     assert [r.partition_id for r in out] == list(range(8)) or sorted(r.partition_id for r in out) == list(range(8))
     assert sum(r.row_count for r in out) == 3
+
+
+def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    from workledger.operators.joins import hot_keys, join_dimension, salted_join
+
+    rows = [(i, 1 if i % 2 == 0 else 4 + i % 499, float(i)) for i in range(4000)] + [(5000, None, 1.0)]
+    fact = spark.createDataFrame(rows, "activity_id long, employee_id long, hours double")
+    # Employee 1 (half of all facts) is listed twice; employee 3 has no row.
+    dim = spark.createDataFrame(
+        [(1, "A"), (1, "A2"), (2, "B")] + [(k, f"E{k}") for k in range(4, 400)], "employee_id long, name string"
+    )
+    assert hot_keys(fact, "employee_id", fraction=0.5) == [1]
+    for how in ("inner", "left"):
+        plain = fact.join(dim, "employee_id", how)
+        salted = salted_join(fact, dim, "employee_id", how, hot=[1], salts=8)
+        assert_same_rows(spark_rows(salted.select(*plain.columns)), spark_rows(plain))
+        forced = join_dimension(fact, dim, "employee_id", how, max_rows=0)
+        assert_same_rows(spark_rows(forced.select(*plain.columns)), spark_rows(plain))
+    joined = salted_join(fact, dim, "employee_id", hot=[1], salts=8)
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.operators.joins import sized_broadcast
+from workledger.sources.storage import checkpointed
 
 #: Rows numbered by one task at most, before a group is split into hash slices.
 ROWS_PER_SLICE = 1_000_000
@@ -40,7 +41,7 @@ def assign_dense_ids(
     keyed = df.select(*df.columns, *[c.alias(f"_k{i}") for i, c in enumerate(order_by)])
     keys = [f"_k{i}" for i in range(len(order_by))]
     # Rows per ordering value, stored once: bounded by the distinct ordering values.
-    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    sizes = checkpointed(keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     slices = max(1, math.ceil(largest / rows_per_slice))
     keyed = keyed.withColumn("_slice", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(slices)))

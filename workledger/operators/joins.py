@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workledger.sources.storage import checkpointed
+
 #: Largest dimension, in rows, that is shipped whole to every task. Dimensions here
 #: carry a few short columns, so this bounds a broadcast to some tens of megabytes.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -35,10 +37,57 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, mater
     same stored rows.
     """
     if materialize:
-        dim = dim.checkpoint()
+        dim = checkpointed(dim)
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
+#: A key is hot when it holds more than this share of the sampled fact rows.
+HOT_KEY_SHARE = 0.01
+#: Share of fact rows sampled to find hot keys; the sample only picks keys, every row is joined.
+HOT_KEY_SAMPLE = 0.01
+#: Slices a hot key's fact rows are spread over in a salted join.
+HOT_KEY_SALTS = 32
+
+
+def hot_keys(
+    fact: DataFrame, key: str, *, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE, seed: int = 17
+) -> list:
+    """Keys holding more than ``share`` of a sample of the facts (at most ``1 / share`` keys).
+
+    Only the key column is read, and only the few hot keys reach the driver.
+    """
+    sample = fact.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    total = sample.count()
+    if total == 0:
+        return []
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > F.lit(share * total)).limit(int(1 / share) + 1)
+    return [row[0] for row in hot.collect()]
+
+
+def salted_join(
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *, hot: list, salts: int = HOT_KEY_SALTS
+) -> DataFrame:
+    """Shuffle join that spreads each hot key's fact rows over ``salts`` tasks.
+
+    Fact rows of a hot key get a salt from a hash of the row (so a recomputed
+    task salts the same way); the dimension rows of hot keys are repeated
+    once per salt. Other keys keep salt 0 and join as usual. The fact is read
+    once and every row is joined.
+    """
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted_fact = fact.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(F.lit(0))
+    )
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
+    salted_dim = dim.withColumn(
+        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("bigint"))))
+    )
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -52,17 +101,20 @@ def join_dimension(
 
     ``strategy`` forces a physical join: ``"broadcast"``, ``"shuffle_hash"``,
     ``"merge"`` or ``"shuffle_replicate_nl"``. By default the dimension is
-    broadcast when its size check passes and shuffled otherwise. A shared key
-    name appears once in the output; NULL and unmatched keys drop out of inner
+    broadcast when its size check passes; otherwise it is joined by shuffle,
+    with hot keys of the fact salted over several tasks. A shared key name
+    appears once in the output; NULL and unmatched keys drop out of inner
     joins.
     """
     if strategy is None:
-        right = sized_broadcast(dim, max_rows)
-    elif strategy == "broadcast":
-        right = F.broadcast(dim)
-    else:
-        right = dim.hint(strategy)
-    return fact.join(right, on, how)
+        if fits_broadcast(dim, max_rows):
+            return fact.join(F.broadcast(dim), on, how)
+        if isinstance(on, str) and how in ("inner", "left"):
+            return salted_join(fact, dim, on, how, hot=hot_keys(fact, on))
+        return fact.join(dim, on, how)
+    if strategy == "broadcast":
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim.hint(strategy), on, how)
 
 
 def join_on_pair(

@@ -21,7 +21,7 @@ from workledger.functions.dates import as_of_date
 from workledger.operators.aggregates import aggregate_with_lookups, exceeds, ratio
 from workledger.operators.joins import join_dimension, sized_broadcast
 from workledger.plans.named_queries import call_named_query
-from workledger.sources.storage import staged
+from workledger.sources.storage import checkpointed, staged
 from workledger.sources.tables import Tables
 
 #: Hours above which an activity counts as long.
@@ -56,7 +56,7 @@ def long_completed_by_department(
         result = joined.groupBy("department_id", "department_name").agg(
             F.count(F.lit(1)).alias("total_activities"), F.avg("hours_worked").alias("avg_hours")
         )
-        return result.checkpoint()
+        return checkpointed(result)
 
 
 def long_by_department_project(
@@ -82,7 +82,7 @@ def long_by_department_project(
             ["department_name", "project_name"],
             {"activity_count": ("rows", None), "avg_hours": ("avg", "hours_worked")},
         )
-        return result.checkpoint()
+        return checkpointed(result)
 
 
 def completed_activity_details(

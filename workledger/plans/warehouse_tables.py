@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from workledger import schemas
 from workledger.operators.joins import sized_broadcast
 from workledger.plans.checks import check_foreign_keys
-from workledger.sources.storage import path_exists, scratch_path
+from workledger.sources.storage import checkpointed, path_exists, scratch_path
 from workledger.sources.tables import Tables
 
 _VARCHAR = re.compile(r"^varchar\((\d+)\)$")
@@ -122,7 +122,7 @@ def load_dimension_tables(
     """
 
     def load(table: str, dim: DataFrame) -> DataFrame:
-        labelled = label_dimension_rows(table, dim).checkpoint()
+        labelled = checkpointed(label_dimension_rows(table, dim))
         ok = labelled.filter(F.col("reject_reason").isNull()).select(*dim.columns)
         insert_select(spark, f"`{database}`.`{table}`", ok)
         labelled.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
@@ -148,7 +148,7 @@ def label_fact_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     identified = fact.filter(F.col("activity_id").isNotNull()).dropDuplicates(["activity_id"])
     # Orphan values are few; store them once so each relationship's check reads the stored set.
-    orphans = check_foreign_keys(identified, dims).select("constraint_name", "key_value").checkpoint()
+    orphans = checkpointed(check_foreign_keys(identified, dims).select("constraint_name", "key_value"))
     flagged = identified
     checks: list[tuple[Column, str]] = []
     for name, col, _, _ in schemas.FOREIGN_KEYS:
@@ -172,7 +172,7 @@ def ingest_activity_facts(
     Both outputs are replaced on each run, so a rerun after a stop gives
     the same tables. Returns the accepted rows as read from the table.
     """
-    labelled = label_fact_rows(fact, dims).checkpoint()
+    labelled = checkpointed(label_fact_rows(fact, dims))
     table = f"`{database}`.`fact_employee_activity`"
     accepted = labelled.filter(F.col("reject_reason").isNull()).select(*schemas.FACT_ACTIVITY.names)
     accepted.write.insertInto(table, overwrite=True)

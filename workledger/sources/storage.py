@@ -9,6 +9,7 @@ on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -16,13 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder (``spark.checkpoint.dir``)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared scratch folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a shared folder. Only a local-mode
+    session without one gets a fresh temporary folder, which is then also
+    used for checkpoints.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and scratch data")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and scratch data")
+        configured = tempfile.mkdtemp(prefix="workledger-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder path under the shared scratch folder."""
     return "/".join([shared_dir(spark), "workledger", *parts, uuid.uuid4().hex])
