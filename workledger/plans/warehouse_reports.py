@@ -331,9 +331,9 @@ def cross_department_activity(fact: DataFrame, dim_employee: DataFrame) -> DataF
 def hours_outliers(fact: DataFrame, *, min_count: int = 30, sigmas: float = 3.0) -> DataFrame:
     """Activities whose hours lie more than ``sigmas`` sample deviations from the employee's mean.
 
-    Per-employee statistics are computed with partial aggregation, then
-    joined back to the facts; the statistics table is broadcast when its
-    size check passes.
+    Per-employee statistics are computed with partial aggregation and stored
+    once, then joined back to the facts: broadcast when their size check
+    passes, else by a shuffle join that salts the hot employees.
     """
     valued = fact.filter(F.col("employee_id").isNotNull() & F.col("hours_worked").isNotNull())
     stats = valued.groupBy("employee_id").agg(
@@ -341,8 +341,8 @@ def hours_outliers(fact: DataFrame, *, min_count: int = 30, sigmas: float = 3.0)
         F.avg("hours_worked").alias("mean_hours"),
         F.stddev_samp("hours_worked").alias("stddev_hours"),
     ).filter((F.col("_n") >= min_count) & (F.col("stddev_hours") > 0)).drop("_n")
-    joined = valued.select("activity_id", "employee_id", "hours_worked").join(
-        sized_broadcast(stats, materialize=True), "employee_id"
+    joined = join_dimension(
+        valued.select("activity_id", "employee_id", "hours_worked"), checkpointed(stats), "employee_id"
     )
     outliers = joined.filter(F.abs(F.col("hours_worked") - F.col("mean_hours")) > F.lit(sigmas) * F.col("stddev_hours"))
     return outliers.dropDuplicates(["activity_id"]).select(
