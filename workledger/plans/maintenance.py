@@ -65,7 +65,9 @@ def activity_updates(target: DataFrame) -> DataFrame:
     Activities in progress with a start come back completed, eight hours
     after their start; cancelled activities without a comment come back as
     new, reopened activities. When both rules produce one identity, the
-    completion wins.
+    completion wins. The rules filter the target before anything is
+    shuffled, and re-delivered copies yield equal candidates of which one is
+    kept, so the target need not be deduplicated first.
     """
     completed = target.filter((F.col("status") == "In Progress") & F.col("start_time").isNotNull()).withColumns(
         {"status": F.lit("Completed"), "end_time": shift_hours("start_time", 8), "_rule": F.lit(0)}
@@ -174,7 +176,7 @@ def merge_activity_updates_job(spark: SparkSession, root: str, dest=None):
     t = Tables(spark, root)
     fact = t("fact_employee_activity")
     return merge_activity_updates(
-        fact, activity_updates(dedupe_activities(fact)), dest or scratch_path(spark, "fact_merged"),
+        fact, activity_updates(fact), dest or scratch_path(spark, "fact_merged"),
         sources=[t.path("fact_employee_activity")],
     )
 
