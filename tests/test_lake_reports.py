@@ -20,6 +20,7 @@ CASES = [
     (lr.activity_type_mix_by_month_job, lr.ACTIVITY_TYPE_MIX_BY_MONTH_SQL),
     (lr.project_hours_year_over_year_job, lr.PROJECT_HOURS_YEAR_OVER_YEAR_SQL),
     (lr.overload_streaks_job, lr.OVERLOAD_STREAKS_SQL),
+    (lr.forecast_department_hours_job, lr.FORECAST_DEPARTMENT_HOURS_SQL),
 ]
 
 
@@ -28,3 +29,22 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(root, sql))
+
+
+def test_forecast_extends_a_linear_trend(spark):
+    """A department whose hours grow by 10 a quarter is forecast to keep growing."""
+    import datetime as dt
+
+    from workledger import schemas
+
+    facts, days = [], []
+    for i, (year, month) in enumerate([(2024, 1), (2024, 4), (2024, 7), (2024, 10), (2025, 1)]):
+        facts.append((1, year * 10000 + month * 100 + 5, 100.0 + 10 * i, None, "Work", None, None, "WORK", year, month))
+        d = dt.date(year, month, 5)
+        days.append((year * 10000 + month * 100 + 5, d.isoformat(), year, month))
+    fact = spark.createDataFrame(facts, schemas.LAKE_FACT)
+    cal = spark.createDataFrame(days, schemas.LAKE_DIM_DATE)
+    emp = spark.createDataFrame([(1, "Ops")], schemas.LAKE_DIM_EMPLOYEE)
+    out = lr.forecast_department_hours(fact, cal, emp, as_of="2025-06-15").collect()
+    assert [(r.department, r.year, r.quarter, r.history_quarters) for r in out] == [("Ops", 2025, 3, 5)]
+    assert abs(out[0].forecast_hours - 160.0) < 1e-6 and out[0].last_quarter_hours == 140.0

@@ -747,3 +747,23 @@ FROM runs
 GROUP BY employee_id, grp
 HAVING COUNT(*) >= 3
 """
+
+FORECAST_DEPARTMENT_HOURS_SQL = f"""
+WITH history AS (
+  SELECT e.department, CAST(year(c.d) * 4 + quarter(c.d) - 1 AS BIGINT) AS qi, SUM(f.hours_worked) AS hours
+  FROM hr_fact_table f
+  JOIN {_LAKE_CAL} c ON f.date_id = c.date_id
+  JOIN hr_dim_employee e ON f.employee_id = e.employee_id
+  WHERE year(c.d) * 4 + quarter(c.d) - 1 BETWEEN 2025 * 4 + 1 - 8 AND 2025 * 4 + 1 - 1
+  GROUP BY 1, 2
+  HAVING SUM(f.hours_worked) IS NOT NULL
+), fit AS (
+  SELECT department, COUNT(*) AS n, regr_slope(hours, qi) AS slope, regr_intercept(hours, qi) AS intercept,
+         AVG(hours) AS mean_hours, arg_max(hours, qi) AS last_quarter_hours
+  FROM history GROUP BY department
+)
+SELECT department, 2025 AS year, 3 AS quarter,
+       greatest(COALESCE(intercept + slope * (2025 * 4 + 2), mean_hours), 0.0) AS forecast_hours,
+       CAST(n AS INTEGER) AS history_quarters, last_quarter_hours
+FROM fit
+"""
