@@ -122,23 +122,34 @@ def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_daily_department_hours(
-    spark: SparkSession, source: str, result: str, checkpoint: str, *, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Maintain the daily department hours at ``result`` from every file available now.
+def start_daily_department_hours(
+    spark: SparkSession, source: str, result: str, checkpoint: str, *, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the daily department hours at ``result`` up to date as files arrive.
 
     Each micro-batch rewrites the whole (small) result in complete mode, so
     a replayed batch writes the same table again.
     """
     totals = daily_department_hours(read_activity_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    query = (
+    return (
         totals.writeStream.outputMode("complete")
         .foreachBatch(_replace_table(result))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()
     )
-    _run(query)
+
+
+def run_daily_department_hours(
+    spark: SparkSession, source: str, result: str, checkpoint: str, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Bring the daily department hours up to date with every file available now, then return them."""
+    _run(
+        start_daily_department_hours(
+            spark, source, result, checkpoint, trigger={"availableNow": True}, max_files_per_trigger=max_files_per_trigger
+        )
+    )
     return spark.read.parquet(result)
 
 
@@ -171,36 +182,63 @@ def latest_totals(updates: DataFrame) -> DataFrame:
     )
 
 
-def run_overload_alerts(
+def start_overload_alerts(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
     *,
     above: float = ALERT_HOURS,
+    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Raise one alert per employee day when its hours first exceed ``above``.
+) -> StreamingQuery:
+    """Raise one alert per employee day when its hours first exceed ``above``, as files arrive.
 
-    Every micro-batch records the employee days whose totals changed, then
-    records as alerts those now over the threshold that no earlier batch
-    alerted. Returns (alerts, over-threshold days with their final totals).
+    Every micro-batch records, under ``<output>/updates``, the employee days
+    whose totals changed, then records under ``<output>/alerts`` those now
+    over the threshold that no earlier batch alerted. Both are written per
+    batch, so a replayed batch replaces its own output.
     """
     updates_path, alerts_path = f"{output.rstrip('/')}/updates", f"{output.rstrip('/')}/alerts"
     totals = employee_day_totals(read_activity_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    query = (
+    return (
         totals.writeStream.outputMode("update")
         .foreachBatch(_record_alerts(updates_path, alerts_path, above))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()
     )
-    _run(query)
+
+
+def read_overload_alerts(spark: SparkSession, output: str, *, above: float = ALERT_HOURS) -> tuple[DataFrame, DataFrame]:
+    """(alerts, over-threshold employee days with their latest totals) recorded under ``output``."""
+    updates_path, alerts_path = f"{output.rstrip('/')}/updates", f"{output.rstrip('/')}/alerts"
     schema = "employee_id bigint, activity_date date, daily_hours double, batch_id bigint"
-    alerts = spark.read.schema(schema).parquet(alerts_path) if path_exists(spark, alerts_path) else spark.createDataFrame([], schema)
-    updates = spark.read.schema(schema).parquet(updates_path) if path_exists(spark, updates_path) else spark.createDataFrame([], schema)
-    final = latest_totals(updates).filter(exceeds(F.col("daily_hours"), above))
-    return alerts, final
+
+    def load(path: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    final = latest_totals(load(updates_path)).filter(exceeds(F.col("daily_hours"), above))
+    return load(alerts_path), final
+
+
+def run_overload_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    above: float = ALERT_HOURS,
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Process every file available now, then return (alerts, over-threshold days with final totals)."""
+    _run(
+        start_overload_alerts(
+            spark, source, output, checkpoint, above=above, trigger={"availableNow": True},
+            max_files_per_trigger=max_files_per_trigger,
+        )
+    )
+    return read_overload_alerts(spark, output, above=above)
 
 
 # ---------------------------------------------------------------------------
