@@ -137,3 +137,13 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
         assert_same_rows(spark_rows(forced.select(*plain.columns)), spark_rows(plain))
     joined = salted_join(fact, dim, "employee_id", hot=[1], salts=8)
     assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cluster_settings_scale_with_input():
+    from workledger.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3, 64)
+    large = cluster_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 20_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
