@@ -37,6 +37,12 @@ def as_of_timestamp(as_of: str | dt.date | dt.datetime | None = None) -> dt.date
     return dt.datetime.fromisoformat(str(as_of))
 
 
+def wall_clock(value: str | dt.date | dt.datetime) -> Column:
+    """A timestamp literal without time zone: the same wall-clock time in every session."""
+    text = as_of_timestamp(value).isoformat(sep=" ")
+    return F.to_timestamp_ntz(F.lit(text))
+
+
 def add_months(day: dt.date, months: int) -> dt.date:
     """Shift the first of ``day``'s month by ``months`` (negative goes back)."""
     index = day.year * 12 + day.month - 1 + months

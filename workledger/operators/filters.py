@@ -12,6 +12,8 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workledger.functions.dates import wall_clock
+
 
 def filter_equals(df: DataFrame, *, collation: str | None = None, **values) -> DataFrame:
     """Rows whose columns equal all the given values (joined by AND); NULL never matches.
@@ -38,7 +40,7 @@ def filter_threshold(
     if hours_above is not None:
         df = df.filter(F.col(hours_col) > F.lit(hours_above))
     if since is not None:
-        df = df.filter(F.col(time_col) >= F.lit(since))
+        df = df.filter(F.col(time_col) >= wall_clock(since))
     return df
 
 

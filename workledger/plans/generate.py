@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger import schemas
-from workledger.functions.dates import as_of_date, as_of_timestamp, date_key, shift_hours
+from workledger.functions.dates import as_of_date, as_of_timestamp, date_key, shift_hours, wall_clock
 from workledger.operators.identity import assign_dense_ids
 from workledger.operators.joins import sized_broadcast
 from workledger.sources.storage import scratch_path
@@ -97,8 +97,8 @@ def generate_activity(
         pick_label(rid, seed, "activity_type", schemas.ACTIVITY_TYPE_LABELS).alias("activity_type"),
         pick_label(rid, seed, "status", schemas.STATUS_LABELS).alias("status"),
         (random_int(rid, seed, "overtime", 0, 1) == 1).alias("overtime"),
-        shift_hours(F.lit(start), random_int(rid, seed, "start_time", 8, 15).cast("int")).alias("start_time"),
-        shift_hours(F.lit(start), random_int(rid, seed, "end_time", 17, 24).cast("int")).alias("end_time"),
+        shift_hours(wall_clock(start), random_int(rid, seed, "start_time", 8, 15).cast("int")).alias("start_time"),
+        shift_hours(wall_clock(start), random_int(rid, seed, "end_time", 17, 24).cast("int")).alias("end_time"),
         F.concat(F.lit("Test data row #"), rid.cast("string")).alias("comment"),
     )
     for col, dim_name, dim_col in DRAWN_KEYS:

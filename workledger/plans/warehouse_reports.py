@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workledger.functions.dates import as_of_date
+from workledger.functions.dates import as_of_date, wall_clock
 from workledger.operators.aggregates import aggregate_with_lookups, exceeds, ratio
 from workledger.operators.joins import join_dimension, sized_broadcast
 from workledger.plans.named_queries import call_named_query
@@ -71,7 +71,7 @@ def long_by_department_project(
 
     Grouping is by names, so departments or projects sharing a name merge.
     """
-    recent = fact.filter((F.col("hours_worked") > F.lit(above)) & (F.col("start_time") >= F.lit(since)))
+    recent = fact.filter((F.col("hours_worked") > F.lit(above)) & (F.col("start_time") >= wall_clock(since)))
     with staged(recent.select("department_id", "project_id", "hours_worked"), "tmp_long_recent") as snap:
         result = aggregate_with_lookups(
             snap,
