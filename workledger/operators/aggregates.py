@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,10 @@ def aggregate_with_lookups(
     ``where`` filters the joined rows; it may use the ``by`` columns, the
     lookup keys and dimension columns.
     """
-    sized = [(d, k, fits_broadcast(d, max_rows)) for d, k in lookups]
+    # The size checks are independent small jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(lookups))) as pool:
+        fits = list(pool.map(lambda lookup: fits_broadcast(lookup[0], max_rows), lookups))
+    sized = [(d, k, f) for (d, k), f in zip(lookups, fits)]
     small = [(d, k) for d, k, fits in sized if fits]
     large = [(d, k) for d, k, fits in sized if not fits]
     joined = fact

@@ -150,6 +150,6 @@ def keep_matching(
     return join_dimension(fact, dim.select(key), key, "inner", max_rows=max_rows)
 
 
-def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
+def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str] | set[str]) -> DataFrame:
     """Rename ``columns`` of ``dim`` to ``<prefix>_<name>`` to avoid clashes after a join."""
     return dim.select(*[F.col(c).alias(f"{prefix}_{c}") if c in columns else F.col(c) for c in dim.columns])

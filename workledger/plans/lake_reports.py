@@ -30,7 +30,7 @@ from workledger.functions.dates import (
     window_start,
 )
 from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio, settled
-from workledger.operators.joins import join_dimension, join_on_pair
+from workledger.operators.joins import join_dimension, join_on_pair, prefixed
 from workledger.operators.ranking import consecutive_day_runs, top_k_with_ties
 from workledger.sources.tables import Tables, filed_in_month
 
@@ -212,13 +212,12 @@ def enrich_month_wide(
     """
     filed = fact.filter(filed_in_month(year, month)).select(*_FACT_COLUMNS)
     fact_key, dim_key = time_type_keys
-    renamed = {"time_type": "dim_time_type_time_type"}
-    time_types = dim_time_type.select("time_type_id", F.col("time_type").alias(renamed["time_type"]))
-    projects = dim_project.select(
-        "project_id", F.col("project_code").alias("dim_project_project_code"), "project_name"
-    )
+    # Dimension columns named like fact columns carry their dimension's name.
+    clashes = set(_FACT_COLUMNS)
+    time_types = prefixed(dim_time_type.select("time_type_id", "time_type"), "dim_time_type", clashes)
+    projects = prefixed(dim_project.select("project_id", "project_code", "project_name"), "dim_project", clashes - {"project_id"})
     departments = dim_department.select("department_id", "department_name", "description")
-    out = join_on_pair(filed, time_types, fact_key, renamed.get(dim_key, dim_key))
+    out = join_on_pair(filed, time_types, fact_key, f"dim_time_type_{dim_key}" if dim_key in clashes else dim_key)
     out = join_dimension(out, projects, "project_id")
     out = join_dimension(out, departments, "department_id")
     return out.select(
