@@ -8,6 +8,7 @@ partition count and on any number of executors.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from workledger import schemas
 from workledger.functions.dates import as_of_date, as_of_timestamp, date_key, shift_hours, wall_clock
 from workledger.operators.identity import assign_dense_ids
-from workledger.operators.joins import sized_broadcast
-from workledger.sources.storage import scratch_path
+from workledger.operators.joins import BROADCAST_MAX_ROWS
+from workledger.sources.storage import checkpointed, scratch_path
 from workledger.sources.tables import Tables
 
 #: Fact keys drawn from their dimensions: (fact column, dimension table, dimension column).
@@ -68,8 +69,8 @@ def _key_pool(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
     """
     keys = dim.select(key).filter(F.col(key).isNotNull()).distinct()
     group = F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_POOL_GROUPS))
-    numbered = assign_dense_ids(keys, [group], start=0, id_col="_pick")
-    return numbered, keys.count()
+    numbered = checkpointed(assign_dense_ids(keys, [group], start=0, id_col="_pick"))
+    return numbered, numbered.count()
 
 
 def generate_activity(
@@ -101,13 +102,16 @@ def generate_activity(
         shift_hours(wall_clock(start), random_int(rid, seed, "end_time", 17, 24).cast("int")).alias("end_time"),
         F.concat(F.lit("Test data row #"), rid.cast("string")).alias("comment"),
     )
-    for col, dim_name, dim_col in DRAWN_KEYS:
-        pool, n = _key_pool(dims[dim_name], dim_col)
+    # The seven key pools are independent; they are built as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(DRAWN_KEYS)) as workers:
+        pools = list(workers.map(lambda spec: _key_pool(dims[spec[1]], spec[2]), DRAWN_KEYS))
+    for (col, dim_name, dim_col), (pool, n) in zip(DRAWN_KEYS, pools):
         if n == 0:
             raise ValueError(f"{dim_name} has no keys to draw from")
         facts = facts.withColumn(f"_pick_{col}", F.pmod(F.col(f"_draw_{col}"), F.lit(n)))
         chosen = pool.select(F.col("_pick").alias(f"_pick_{col}"), F.col(dim_col).cast("bigint").alias(col))
-        facts = facts.join(sized_broadcast(chosen, materialize=True), f"_pick_{col}")
+        # The pool is stored and counted, so its size is known before it is broadcast.
+        facts = facts.join(F.broadcast(chosen) if n <= BROADCAST_MAX_ROWS else chosen, f"_pick_{col}")
     return facts.select(*schemas.FACT_ACTIVITY.names)
 
 
