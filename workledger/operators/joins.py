@@ -1,12 +1,14 @@
 """Fact-to-dimension joins.
 
 Dimensions are broadcast only after their size is checked: the check is a
-distributed row count of the dimension (partial counts per task, no columns
-read from Parquet beyond row-group metadata), so it is cheap next to the
-join it guards. A dimension over the bound joins by shuffle instead, where
-adaptive execution splits skewed fact partitions (one pool account may own a
-large share of all facts). Reports that aggregate shrink the fact side to
-the join key's grain before such a shuffle join (see ``operators.aggregates``).
+distributed row count of the dimension (partial counts per task; Parquet
+answers it from row-group metadata), cheap next to the join it guards. A
+dimension over the bound is joined by shuffle instead. Because one pool
+account may own a large share of all facts, that shuffle join first looks
+for hot keys in a sample of the fact's key column and salts their rows over
+several tasks. Reports that aggregate avoid the problem altogether: they
+shrink the fact side to the join key's grain before the shuffle join (see
+``operators.aggregates``).
 """
 
 from __future__ import annotations
