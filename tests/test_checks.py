@@ -70,3 +70,46 @@ def test_foreign_keys_ignore_null_and_report_orphans(spark):
     dim = spark.createDataFrame([(10,)], "employee_id long")
     out = ck.check_foreign_keys(fact, {"dim_employee": dim}, [("fk_fact_employee", "employee_id", "dim_employee", "employee_id")])
     assert [tuple(r) for r in out.collect()] == [("fk_fact_employee", 99, 2)]
+
+
+def test_invalid_calendar_dates_on_built_rows(spark):
+    from workledger import schemas
+
+    cal = spark.createDataFrame(
+        [
+            (20240105, "2024-01-05", 2024, 1),  # clean
+            (20240105, "2024-1-5", 2024, 1),  # not two-digit month and day
+            (20240230, "2024-02-30", 2024, 2),  # not a calendar day
+            (20240106, "x", 2024, 1),
+            (20240107, "2024-01-06", 2024, 1),  # key disagrees
+            (20240108, "2024-01-08", 2023, 1),  # year disagrees
+            (20240109, "2024-01-09", 2024, None),  # month missing
+        ],
+        schemas.LAKE_DIM_DATE,
+    )
+    out = sorted((r.date, r.parsed_date) for r in ck.invalid_calendar_dates(cal).collect())
+    assert out == sorted(
+        [
+            ("2024-1-5", None),
+            ("2024-02-30", None),
+            ("x", None),
+            ("2024-01-06", dt.date(2024, 1, 6)),
+            ("2024-01-08", dt.date(2024, 1, 8)),
+            ("2024-01-09", dt.date(2024, 1, 9)),
+        ]
+    )
+
+
+def test_calendar_gaps_on_built_rows(spark):
+    from workledger import schemas
+
+    days = [dt.date(2024, 1, d) for d in (1, 2, 4, 5, 8)]
+    dim_date = spark.createDataFrame(
+        [(int(d.strftime("%Y%m%d")), d, d.year, d.month, d.day) for d in days], schemas.DIM_DATE
+    )
+    hr_dim_date = spark.createDataFrame(
+        [(20240101, "2024-01-01", 2024, 1), (20240103, "2024-01-03", 2024, 1), (20240199, "junk", 2024, 1)],
+        schemas.LAKE_DIM_DATE,
+    )
+    out = sorted((r.table_name, r.missing_date.day) for r in ck.calendar_gaps(dim_date, hr_dim_date).collect())
+    assert out == [("dim_date", 3), ("dim_date", 6), ("dim_date", 7), ("hr_dim_date", 2)]
