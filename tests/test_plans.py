@@ -1,8 +1,9 @@
 """Physical plans: broadcasts, pruning, join order and shuffles, not only equal rows."""
 
 import os
+import shutil
 
-from tests.helpers import data_dir
+from tests.helpers import assert_same_rows, data_dir, spark_rows
 from workledger.plans import extracts as ex
 from workledger.plans import lake_reports as lr
 from workledger.plans import warehouse_reports as wr
@@ -53,3 +54,18 @@ def test_rollup_aggregates_before_expanding(spark):
     expand_at = plan.find("Expand")
     # The Expand that builds the subtotal levels sits above an aggregate of the facts.
     assert expand_at >= 0 and "Aggregate" in plan[expand_at:]
+
+
+def test_reports_read_a_partitioned_lake_like_flat_files(spark, scratch):
+    """The lake fact landed in month folders gives the same reports, and one-month reports prune folders."""
+    root = data_dir("sf0.01")
+    lake = os.path.join(scratch, "lake")
+    os.makedirs(lake)
+    for name in ("hr_dim_date", "hr_dim_employee", "hr_dim_time_type", "dim_project", "dim_department"):
+        shutil.copy(os.path.join(root, f"{name}.parquet"), os.path.join(lake, f"{name}.parquet"))
+    ex.ingest_lake_facts(spark, os.path.join(root, "hr_fact_table.parquet"), lake)
+    for job in (lr.quarterly_department_hours_job, lr.monthly_activity_avg_hours_job, lr.enrich_month_narrow_job):
+        assert_same_rows(spark_rows(job(spark, lake)), spark_rows(job(spark, root)))
+    month = lr.monthly_activity_avg_hours_job(spark, lake)
+    scans = [line for line in _plan(month).splitlines() if "FileScan parquet" in line and "hr_fact_table" in line]
+    assert scans and all("PartitionFilters: [isnotnull(year" in s for s in scans)
