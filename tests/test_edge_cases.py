@@ -127,3 +127,12 @@ def test_project_without_facts_gives_no_row(spark):
     fact = _warehouse_fact(spark, [{"activity_id": 1, "overtime": None}, {"activity_id": 2, "overtime": False}])
     assert wr.project_avg_hours(fact, 7, True).count() == 0
     assert [r.avg_hours for r in wr.project_avg_hours(fact, 1, False).collect()] == [11.0]
+
+
+def test_trusting_folders_skips_old_folders_without_changing_results(spark):
+    facts = [(1, 20230531, 1.0, "PRJ-1"), (1, 20230601, 2.0, "PRJ-1"), (1, 20250630, 4.0, "PRJ-1")]
+    fact, cal, emp, prj = _lake(spark, facts)
+    plain = lr.quarterly_department_hours(fact, cal, emp, as_of="2025-06-15")
+    trusted = lr.quarterly_department_hours(fact, cal, emp, as_of="2025-06-15", trust_folders=True)
+    assert _rows(plain) == _rows(trusted)
+    assert "month" in trusted._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]

@@ -32,7 +32,7 @@ from workledger.functions.dates import (
 from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio, settled
 from workledger.operators.joins import join_dimension, join_on_pair, prefixed
 from workledger.operators.ranking import consecutive_day_runs, top_k_with_ties
-from workledger.sources.tables import Tables, filed_in_month
+from workledger.sources.tables import Tables, filed_in_month, filed_in_months
 
 #: Reporting date of the standard runs over the shipped tables.
 STANDARD_AS_OF = "2025-06-15"
@@ -60,6 +60,23 @@ def window_calendar(
     return cal
 
 
+def recent_facts(
+    fact: DataFrame, as_of: str | dt.date | None, months: int, trust_folders: bool = False
+) -> DataFrame:
+    """The facts a trailing window can use.
+
+    By default every folder is read, because a fact's folder says nothing
+    certain about its date. With ``trust_folders`` the caller asserts that
+    no fact is filed in a month folder before its date's month (late rows
+    only ever land in later folders); folders older than the window start
+    are then never read.
+    """
+    if not trust_folders:
+        return fact
+    start = window_start(as_of, months)
+    return fact.filter(filed_in_months((start.year, start.month), (9999, 12)))
+
+
 def _employees(dim_employee: DataFrame) -> DataFrame:
     return dim_employee.select("employee_id", "department")
 
@@ -71,13 +88,14 @@ def quarterly_department_hours(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
 ) -> DataFrame:
     """Total hours per department, year and quarter since the window start (no upper bound)."""
     cal = window_calendar(dim_date, as_of, months).select(
         "date_id", F.year("date").alias("year"), F.quarter("date").alias("quarter")
     )
     return aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "year", "quarter"],
         {"total_hours_worked": ("sum", "hours_worked")},
@@ -92,6 +110,7 @@ def quarterly_known_project_hours(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
 ) -> DataFrame:
     """Quarterly department hours of facts whose project code names a known project.
 
@@ -101,7 +120,7 @@ def quarterly_known_project_hours(
         "date_id", F.year("date").alias("year"), F.quarter("date").alias("quarter")
     )
     return aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked", "project_code"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id"), (dim_project.select("project_code"), "project_code")],
         ["department", "year", "quarter"],
         {"total_hours_worked": ("sum", "hours_worked")},
@@ -116,11 +135,12 @@ def department_project_avg_hours(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
 ) -> DataFrame:
     """Mean hours per activity for each department and project name; equal names merge."""
     cal = window_calendar(dim_date, as_of, months).select("date_id")
     return aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked", "project_code"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),
@@ -139,6 +159,7 @@ def overloaded_days(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
     above: float = OVERLOAD_HOURS,
 ) -> DataFrame:
     """Employee days whose hours on one project name exceed ``above``.
@@ -148,7 +169,7 @@ def overloaded_days(
     """
     cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
     totals = aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked", "project_code"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),
@@ -264,12 +285,13 @@ def top_employees_by_department(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
     k: int = 5,
 ) -> DataFrame:
     """The ``k`` employees with most hours per department over the trailing window, ties included."""
     cal = window_calendar(dim_date, as_of, months).select("date_id")
     totals = aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "employee_id"],
         {"total_hours": ("sum", "hours_worked")},
@@ -288,13 +310,14 @@ def monthly_department_hours(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
 ) -> DataFrame:
     """Hours and activities per department and month over the closed window ending with as_of's month."""
     cal = window_calendar(dim_date, as_of, months, closed=True).select(
         "date_id", F.year("date").alias("year"), F.month("date").alias("month")
     )
     return aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "year", "month"],
         {"total_hours_worked": ("sum", "hours_worked"), "activity_count": ("rows", None)},
@@ -308,9 +331,12 @@ def department_hours_share(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
 ) -> DataFrame:
     """Each department's share of its quarter's hours over the trailing window."""
-    quarterly = quarterly_department_hours(fact, dim_date, dim_employee, as_of=as_of, months=months)
+    quarterly = quarterly_department_hours(
+        fact, dim_date, dim_employee, as_of=as_of, months=months, trust_folders=trust_folders
+    )
     # One row per department and quarter: the window spans a quarter's departments only.
     quarter_total = F.sum("total_hours_worked").over(Window.partitionBy("year", "quarter"))
     return quarterly.withColumn("share", ratio(F.col("total_hours_worked"), quarter_total))
@@ -428,6 +454,7 @@ def employee_project_days(
     *,
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
+    trust_folders: bool = False,
 ) -> DataFrame:
     """Hours per (employee, department, project name, date) over the trailing window, with row and hour counts.
 
@@ -436,7 +463,7 @@ def employee_project_days(
     """
     cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
     return aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked", "project_code"),
+        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),
