@@ -106,3 +106,15 @@ def test_audit_sample_is_repeatable_and_sized(spark):
     assert ids_a == ids_b and len(ids_a) == len(set(ids_a))
     n = fact.select("activity_id").distinct().count()
     assert abs(len(ids_a) - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_named_query_binds_values_as_literals(spark):
+    from workledger.plans.named_queries import call_named_query, register_named_query
+
+    fact = spark.createDataFrame([(1, "Completed"), (2, "x' OR '1'='1")], "activity_id long, status string")
+    register_named_query("ids_by_status", "SELECT activity_id FROM {fact} WHERE status = :status", {"status": str})
+    # A value that would change the query if pasted into its text matches only itself.
+    hostile = call_named_query(spark, "ids_by_status", fact=fact, status="x' OR '1'='1")
+    assert [r[0] for r in hostile.collect()] == [2]
+    with pytest.raises(TypeError):
+        call_named_query(spark, "ids_by_status", fact=fact)
