@@ -155,3 +155,32 @@ def keep_matching(
 def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str] | set[str]) -> DataFrame:
     """Rename ``columns`` of ``dim`` to ``<prefix>_<name>`` to avoid clashes after a join."""
     return dim.select(*[F.col(c).alias(f"{prefix}_{c}") if c in columns else F.col(c) for c in dim.columns])
+
+
+def join_star(
+    fact: DataFrame,
+    lookups: Sequence[tuple[str, DataFrame, str | tuple[str, str]]],
+    how: str = "inner",
+    *,
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a fact to several dimensions in the given order.
+
+    Each lookup is ``(name, dimension, key)``, the key being a shared column
+    name or a ``(fact column, dimension column)`` pair. Dimension columns
+    whose names clash with columns already joined (other than a shared key)
+    are renamed ``<name>_<column>``.
+    """
+    out = fact
+    for name, dim, key in lookups:
+        shared = key if isinstance(key, str) else None
+        clashes = [c for c in dim.columns if c in out.columns and c != shared]
+        renamed = prefixed(dim, name, clashes)
+        if shared is not None:
+            out = join_dimension(out, renamed, shared, how, max_rows=max_rows)
+        else:
+            fact_key, dim_key = key
+            out = join_on_pair(
+                out, renamed, fact_key, f"{name}_{dim_key}" if dim_key in clashes else dim_key, how, max_rows=max_rows
+            )
+    return out

@@ -30,7 +30,7 @@ from workledger.functions.dates import (
     window_start,
 )
 from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio, settled
-from workledger.operators.joins import join_dimension, join_on_pair, prefixed
+from workledger.operators.joins import join_star
 from workledger.operators.ranking import consecutive_day_runs, top_k_with_ties
 from workledger.sources.tables import Tables, filed_in_month, filed_in_months
 
@@ -232,15 +232,14 @@ def enrich_month_wide(
     default matches the activity type to the label text, exactly.
     """
     filed = fact.filter(filed_in_month(year, month)).select(*_FACT_COLUMNS)
-    fact_key, dim_key = time_type_keys
-    # Dimension columns named like fact columns carry their dimension's name.
-    clashes = set(_FACT_COLUMNS)
-    time_types = prefixed(dim_time_type.select("time_type_id", "time_type"), "dim_time_type", clashes)
-    projects = prefixed(dim_project.select("project_id", "project_code", "project_name"), "dim_project", clashes - {"project_id"})
-    departments = dim_department.select("department_id", "department_name", "description")
-    out = join_on_pair(filed, time_types, fact_key, f"dim_time_type_{dim_key}" if dim_key in clashes else dim_key)
-    out = join_dimension(out, projects, "project_id")
-    out = join_dimension(out, departments, "department_id")
+    out = join_star(
+        filed,
+        [
+            ("dim_time_type", dim_time_type.select("time_type_id", "time_type"), time_type_keys),
+            ("dim_project", dim_project.select("project_id", "project_code", "project_name"), "project_id"),
+            ("dim_department", dim_department.select("department_id", "department_name", "description"), "department_id"),
+        ],
+    )
     return out.select(
         *_FACT_COLUMNS,
         "time_type_id",
@@ -270,11 +269,16 @@ def enrich_month_narrow(
     """
     filed = fact.filter(filed_in_month(year, month)).select(*_FACT_COLUMNS)
     month_days = dim_date.filter(filed_in_month(year, month)).select("date_id", "month")
-    out = join_dimension(filed, month_days, "date_id")
-    out = join_dimension(out, dim_project.select("project_code", "project_name"), "project_code")
-    out = join_dimension(out, dim_employee.select("employee_id"), "employee_id")
-    out = join_dimension(out, dim_department.select("department_id", "department_name"), "department_id")
-    out = join_dimension(out, dim_time_type.select("time_type"), "time_type")
+    out = join_star(
+        filed,
+        [
+            ("hr_dim_date", month_days, "date_id"),
+            ("dim_project", dim_project.select("project_code", "project_name"), "project_code"),
+            ("hr_dim_employee", dim_employee.select("employee_id"), "employee_id"),
+            ("dim_department", dim_department.select("department_id", "department_name"), "department_id"),
+            ("hr_dim_time_type", dim_time_type.select("time_type"), "time_type"),
+        ],
+    )
     return out.select(*_FACT_COLUMNS, "month", "project_name", "department_name")
 
 
