@@ -147,3 +147,13 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(large["spark.sql.shuffle.partitions"]) == 20_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_tables_follow_a_layout_and_named_locations(spark, scratch):
+    src = os.path.join(data_dir("sf0.001"), "hr_dim_date.parquet")
+    spark.read.parquet(src).write.parquet(os.path.join(scratch, "hr_dim_table", "dim_date"))
+    spark.read.parquet(src).write.parquet(os.path.join(scratch, "hr_dim_date"))
+    by_layout = Tables(spark, scratch, layout="{root}/{name}")
+    by_location = Tables(spark, scratch, locations={"hr_dim_date": os.path.join(scratch, "hr_dim_table", "dim_date")})
+    assert by_layout("hr_dim_date").count() == by_location("hr_dim_date").count() == 1461
+    assert by_location("hr_dim_date").schema == by_layout("hr_dim_date").schema

@@ -18,35 +18,54 @@ from workledger import schemas
 from workledger.sources.storage import path_exists
 
 
-def table_path(root: str, name: str) -> str:
+#: Where a table lives under a storage root, unless a location is given for it.
+DEFAULT_LAYOUT = "{root}/{name}.parquet"
+
+
+def table_path(root: str, name: str, layout: str = DEFAULT_LAYOUT) -> str:
     """Location of table ``name`` under ``root``."""
     if not name or "/" in name or ".." in name:
         raise ValueError(f"invalid table name: {name!r}")
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return layout.format(root=root.rstrip("/"), name=name)
 
 
-def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a whole table with its declared schema (or ``schema`` when given)."""
-    declared = schema if schema is not None else schemas.ALL_TABLES.get(name)
+def read_table(spark: SparkSession, path: str, name: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Read the dataset at ``path`` with the declared schema of table ``name`` (or ``schema`` when given)."""
+    declared = schema if schema is not None else schemas.ALL_TABLES.get(name or "")
     reader = spark.read
     if declared is not None:
         reader = reader.schema(declared)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(path)
+
+
+def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a whole table with its declared schema (or ``schema`` when given)."""
+    return read_table(spark, table_path(root, name), name, schema)
 
 
 class Tables:
-    """The tables of one storage root, read lazily by name."""
+    """The tables of one storage root, read lazily by name.
+
+    ``layout`` places every table under the root (``{root}`` and ``{name}``
+    are filled in); ``locations`` names the path of individual tables, for
+    lakes whose folders are named otherwise, such as
+    ``{"hr_dim_date": "abfss://raw@account/hr_dim_table/dim_date"}``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, *, layout: str = DEFAULT_LAYOUT, locations: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root
+        self.layout = layout
+        self.locations = dict(locations or {})
 
     def __call__(self, name: str, *columns: str) -> DataFrame:
-        df = scan_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.path(name), name)
         return df.select(*columns) if columns else df
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return self.locations.get(name) or table_path(self.root, name, self.layout)
 
 
 def scan_month(spark: SparkSession, root: str, year: int, month: int, name: str = "hr_fact_table") -> DataFrame:
