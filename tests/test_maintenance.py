@@ -12,7 +12,6 @@ from workledger.sources.tables import Tables
 CASES = [
     (mt.update_activity_status_job, mt.UPDATE_ACTIVITY_STATUS_SQL),
     (mt.dedupe_activity_facts_job, mt.DEDUPE_ACTIVITY_FACTS_SQL),
-    (mt.merge_activity_updates_job, mt.MERGE_ACTIVITY_UPDATES_SQL),
     (mt.write_clustered_activity_job, mt.WRITE_CLUSTERED_ACTIVITY_SQL),
 ]
 
@@ -40,24 +39,37 @@ def test_update_refuses_its_own_source(spark):
         )
 
 
-def test_merge_is_idempotent(spark, scratch):
-    root = data_dir("odd")
-    t = Tables(spark, root)
-    target = mt.dedupe_activities(t("fact_employee_activity"))
-    batch = mt.activity_updates(target)
-    once = mt.merge_activity_updates(target, batch, os.path.join(scratch, "v1"), sources=[t.path("fact_employee_activity")])
+def _fact(spark, rows):
+    import datetime as dt
+
+    from workledger import schemas
+
+    base = dict(
+        activity_id=1, employee_id=1, date_id=20250905, project_id=1, job_id=1, department_id=1, location_id=1,
+        time_type_id=1, hours_worked=8.0, activity_type="Work", status="In Progress", overtime=False,
+        start_time=dt.datetime(2025, 9, 5, 8), end_time=None, comment=None,
+    )
+    return spark.createDataFrame(
+        [tuple({**base, **r}[c] for c in schemas.FACT_ACTIVITY.names) for r in rows], schemas.FACT_ACTIVITY
+    )
+
+
+def test_merge_replaces_whole_rows_inserts_new_ones_and_is_idempotent(spark, scratch):
+    target = _fact(spark, [{"activity_id": 1}, {"activity_id": 1}, {"activity_id": 2, "status": "Cancelled"}])
+    batch = _fact(spark, [{"activity_id": 1, "status": "Completed", "hours_worked": 9.0}, {"activity_id": 7}])
+    once = mt.merge_activity_updates(target, batch, os.path.join(scratch, "v1"), sources=[])
+    got = sorted((r.activity_id, r.status, r.hours_worked) for r in once.collect())
+    assert got == [(1, "Completed", 9.0), (2, "Cancelled", 8.0), (7, "In Progress", 8.0)]
     twice = mt.merge_activity_updates(once, batch, os.path.join(scratch, "v2"), sources=[os.path.join(scratch, "v1")])
     assert_same_rows(spark_rows(once), spark_rows(twice))
 
 
-def test_append_numbers_after_highest_identity(spark):
-    root = data_dir("odd")
-    out = mt.append_activity_batch_job(spark, root)
-    fact = Tables(spark, root)("fact_employee_activity")
-    highest = fact.agg(F.max("activity_id")).first()[0]
-    batch = fact.filter("date_id BETWEEN 20250901 AND 20250930").drop("activity_id")
-    ids = sorted(r[0] for r in out.select("activity_id").collect())
-    assert ids == list(range(highest + 1, highest + 1 + batch.count()))
+def test_append_numbers_after_highest_identity(spark, scratch):
+    fact = _fact(spark, [{"activity_id": 5}, {"activity_id": 41}, {"activity_id": 41}])
+    # A batch of repeated rows made up for the test: both copies get their own identity.
+    batch = _fact(spark, [{"date_id": 20250902}, {"date_id": 20250901}, {"date_id": 20250901}]).drop("activity_id")
+    out = mt.append_with_new_ids(fact, batch, os.path.join(scratch, "table"))
+    assert sorted(r.activity_id for r in out.collect()) == [42, 43, 44]
     assert_same_rows(spark_rows(out.drop("activity_id")), spark_rows(batch))
 
 

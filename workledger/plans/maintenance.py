@@ -10,21 +10,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger import schemas
-from workledger.functions.dates import shift_hours
 from workledger.operators.identity import assign_dense_ids
 from workledger.sources.storage import refuse_overlap, scratch_path, write_overwrite
 from workledger.sources.tables import Tables
 
 FACT_COLUMNS = schemas.FACT_ACTIVITY.names
 
-#: Offset that moves the identity of a reopened activity out of the range of loaded ones.
-REOPENED_ID_OFFSET = 5_000_000_000_000
-
-
 def _read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FACT_ACTIVITY).parquet(path)
 
@@ -59,32 +54,6 @@ def dedupe_activity_facts(fact: DataFrame, dest: str, *, sources: list[str]) ->
     return _read_fact(fact.sparkSession, dest)
 
 
-def activity_updates(target: DataFrame) -> DataFrame:
-    """The standard change batch built from the target.
-
-    Activities in progress with a start come back completed, eight hours
-    after their start; cancelled activities without a comment come back as
-    new, reopened activities. When both rules produce one identity, the
-    completion wins. The rules filter the target before anything is
-    shuffled, and re-delivered copies yield equal candidates of which one is
-    kept, so the target need not be deduplicated first.
-    """
-    completed = target.filter((F.col("status") == "In Progress") & F.col("start_time").isNotNull()).withColumns(
-        {"status": F.lit("Completed"), "end_time": shift_hours("start_time", 8), "_rule": F.lit(0)}
-    )
-    reopened = target.filter((F.col("status") == "Cancelled") & F.col("comment").isNull()).withColumns(
-        {
-            "activity_id": F.col("activity_id") + F.lit(REOPENED_ID_OFFSET),
-            "status": F.lit("Reopened"),
-            "_rule": F.lit(1),
-        }
-    )
-    both = completed.unionByName(reopened)
-    # At most two candidates share an identity; the completion rule ranks first.
-    ranked = both.withColumn("_nth", F.row_number().over(Window.partitionBy("activity_id").orderBy("_rule")))
-    return ranked.filter(F.col("_nth") == 1).select(*FACT_COLUMNS)
-
-
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "activity_id") -> DataFrame:
     """Upsert: batch rows replace target rows with the same key whole; other batch rows are added."""
     kept = target.join(batch.select(key), key, "left_anti")
@@ -94,7 +63,8 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "activity_id")
 def merge_activity_updates(target: DataFrame, batch: DataFrame, dest: str, *, sources: list[str]) -> DataFrame:
     """Write the target merged with ``batch`` on ``activity_id`` as a new version of the table.
 
-    Applying the same batch to the new version gives the same table again.
+    Re-delivered copies in either input count once. Applying the same batch
+    to the new version gives the same table again.
     """
     merged = merge_by_key(dedupe_activities(target), dedupe_activities(batch))
     write_overwrite(merged, dest, sources=sources)
@@ -172,22 +142,6 @@ def dedupe_activity_facts_job(spark: SparkSession, root: str, dest=None):
     )
 
 
-def merge_activity_updates_job(spark: SparkSession, root: str, dest=None):
-    t = Tables(spark, root)
-    fact = t("fact_employee_activity")
-    return merge_activity_updates(
-        fact, activity_updates(fact), dest or scratch_path(spark, "fact_merged"),
-        sources=[t.path("fact_employee_activity")],
-    )
-
-
-def append_activity_batch_job(spark: SparkSession, root: str, first_date_id=20250901, last_date_id=20250930, table=None):
-    t = Tables(spark, root)
-    fact = t("fact_employee_activity")
-    batch = fact.filter(F.col("date_id").between(first_date_id, last_date_id)).drop("activity_id")
-    return append_with_new_ids(fact, batch, table or scratch_path(spark, "fact_appended"))
-
-
 def write_clustered_activity_job(spark: SparkSession, root: str, keys=("employee_id", "date_id"), dest=None):
     t = Tables(spark, root)
     return write_clustered(
@@ -210,24 +164,4 @@ FROM fact_employee_activity
 
 DEDUPE_ACTIVITY_FACTS_SQL = "SELECT DISTINCT * FROM fact_employee_activity"
 
-MERGE_ACTIVITY_UPDATES_SQL = """
-WITH t AS (SELECT DISTINCT * FROM fact_employee_activity),
-a AS (
-  SELECT activity_id, employee_id, date_id, project_id, job_id, department_id, location_id, time_type_id,
-         hours_worked, activity_type, 'Completed' AS status, overtime, start_time,
-         start_time + INTERVAL 8 HOUR AS end_time, comment, 0 AS rule
-  FROM t WHERE status = 'In Progress' AND start_time IS NOT NULL
-), b AS (
-  SELECT activity_id + 5000000000000, employee_id, date_id, project_id, job_id, department_id, location_id,
-         time_type_id, hours_worked, activity_type, 'Reopened', overtime, start_time, end_time, comment, 1
-  FROM t WHERE status = 'Cancelled' AND comment IS NULL
-), batch AS (
-  SELECT * EXCLUDE (rule) FROM (SELECT *, MIN(rule) OVER (PARTITION BY activity_id) AS first FROM (SELECT * FROM a UNION ALL SELECT * FROM b))
-  WHERE rule = first
-)
-SELECT * EXCLUDE (first) FROM batch
-UNION ALL
-SELECT * FROM t WHERE activity_id NOT IN (SELECT activity_id FROM batch)
-"""
-
 WRITE_CLUSTERED_ACTIVITY_SQL = "SELECT * FROM fact_employee_activity"
