@@ -128,14 +128,15 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     dim = spark.createDataFrame(
         [(1, "A"), (1, "A2"), (2, "B")] + [(k, f"E{k}") for k in range(4, 400)], "employee_id long, name string"
     )
-    assert hot_keys(fact, "employee_id", fraction=0.5) == [1]
+    hot = hot_keys(fact, "employee_id", fraction=0.5)
+    assert [r[0] for r in hot.collect()] == [1]
     for how in ("inner", "left"):
         plain = fact.join(dim, "employee_id", how)
-        salted = salted_join(fact, dim, "employee_id", how, hot=[1], salts=8)
+        salted = salted_join(fact, dim, "employee_id", how, hot=hot, salts=8)
         assert_same_rows(spark_rows(salted.select(*plain.columns)), spark_rows(plain))
         forced = join_dimension(fact, dim, "employee_id", how, max_rows=0)
         assert_same_rows(spark_rows(forced.select(*plain.columns)), spark_rows(plain))
-    joined = salted_join(fact, dim, "employee_id", hot=[1], salts=8)
+    joined = salted_join(fact, dim, "employee_id", hot=hot, salts=8)
     assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
 
 
@@ -157,3 +158,20 @@ def test_tables_follow_a_layout_and_named_locations(spark, scratch):
     by_location = Tables(spark, scratch, locations={"hr_dim_date": os.path.join(scratch, "hr_dim_table", "dim_date")})
     assert by_layout("hr_dim_date").count() == by_location("hr_dim_date").count() == 1461
     assert by_location("hr_dim_date").schema == by_layout("hr_dim_date").schema
+
+
+
+def test_salted_join_on_a_struct_key(spark):
+    from pyspark.sql import functions as F
+
+    from workledger.operators.joins import hot_keys, salted_join
+
+    fact = spark.createDataFrame([(i, 1 if i % 2 else i) for i in range(2000)], "id long, k long").select(
+        "id", F.struct("k", F.lit(0).alias("p")).alias("point")
+    )
+    dim = spark.createDataFrame([(k, k * 10) for k in range(2000)], "k long, v long").select(
+        F.struct("k", F.lit(0).alias("p")).alias("point"), "v"
+    )
+    hot = hot_keys(fact, "point", fraction=0.5)
+    assert hot.count() == 1
+    assert_same_rows(spark_rows(salted_join(fact, dim, "point", hot=hot, salts=4)), spark_rows(fact.join(dim, "point")))

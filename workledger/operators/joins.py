@@ -53,39 +53,47 @@ HOT_KEY_SALTS = 32
 
 def hot_keys(
     fact: DataFrame, key: str, *, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE, seed: int = 17
-) -> list:
-    """Keys holding more than ``share`` of a sample of the facts (at most ``1 / share`` keys).
+) -> DataFrame:
+    """Key values holding more than ``share`` of a sample of the facts, as a small stored table.
 
-    Only the key column is read, and only the few hot keys reach the driver.
+    Only the key column is read. The result has at most ``1 / share + 1``
+    rows, a bound that makes it safe to broadcast.
     """
     sample = fact.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     total = sample.count()
-    if total == 0:
-        return []
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > F.lit(share * total)).limit(int(1 / share) + 1)
-    return [row[0] for row in hot.collect()]
+    hot = counts.filter(F.col("_n") > F.lit(share * total))
+    return checkpointed(hot.select(key).limit(int(1 / share) + 1))
 
 
 def salted_join(
-    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *, hot: list, salts: int = HOT_KEY_SALTS
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *, hot: DataFrame, salts: int = HOT_KEY_SALTS
 ) -> DataFrame:
     """Shuffle join that spreads each hot key's fact rows over ``salts`` tasks.
 
-    Fact rows of a hot key get a salt from a hash of the row (so a recomputed
-    task salts the same way); the dimension rows of hot keys are repeated
-    once per salt. Other keys keep salt 0 and join as usual. The fact is read
-    once and every row is joined.
+    ``hot`` holds the hot key values (a bounded table, see ``hot_keys``); it
+    is broadcast to mark hot rows on both sides. Fact rows of a hot key get
+    a salt from a hash of the row (so a recomputed task salts the same way);
+    the dimension rows of hot keys are repeated once per salt. Other keys
+    keep salt 0 and join as usual. The fact is read once and every row is
+    joined.
     """
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(F.lit(0))
+    marks = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+    salted_fact = (
+        fact.join(marks, key, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(
+                F.lit(0).cast("bigint")
+            ),
+        )
+        .drop("_hot")
     )
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
-    salted_dim = dim.withColumn(
-        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("bigint"))))
+    salted_dim = (
+        dim.join(marks, key, "left")
+        .withColumn("_salt", F.explode(F.when(F.col("_hot"), every_salt).otherwise(F.array(F.lit(0).cast("bigint")))))
+        .drop("_hot")
     )
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 

@@ -23,7 +23,8 @@ from workledger.functions.dates import (
     parse_date,
     parse_date_strict_text,
 )
-from workledger.operators.joins import sized_broadcast
+from workledger.operators.joins import join_dimension, sized_broadcast
+from workledger.sources.storage import checkpointed
 from workledger.sources.tables import Tables, filed_in_months, month_keys
 
 #: Days an activity may be dated before already loaded ones without counting as backdated.
@@ -158,12 +159,15 @@ def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFram
 
     For a shift a, the shifts b overlapping it number
     ``#{b.start < a.end} - #{b.end <= a.start} - 1``, so no pairs are formed.
-    Both counts are ranks within one employee's timeline, computed in time
-    buckets: a window inside each (employee, bucket) counts the events
-    before a probe in its bucket, and a running total over the employee's
-    buckets (bounded by the time span, not by the number of shifts) adds
-    the events of earlier buckets. A pool account with a large share of all
-    shifts is spread over its buckets.
+    Both counts are ranks in one employee's timeline of starts and ends:
+
+    * the timeline is first collapsed to a histogram of (employee, time)
+      points, with map-side partial aggregation, so equal times (and a pool
+      account logging many shifts at once) become one row;
+    * running totals are taken inside (employee, time bucket) groups, plus a
+      running total over the employee's buckets, which the time span bounds;
+    * each shift then looks up two points of that histogram through a
+      shuffle join that salts hot points.
     """
     shifts = (
         fact.filter(
@@ -176,55 +180,59 @@ def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFram
         .dropDuplicates(["activity_id"])
     )
 
-    def event(t: str, prio: int, is_start: int, is_end: int, probe: bool, sign: int):
-        ident = F.col("activity_id") if probe else F.lit(None).cast("bigint")
+    def point(t: str, prio: int, is_start: int, is_end: int, sign: int):
         return F.struct(
             F.col(t).alias("t"), F.lit(prio).alias("prio"), F.lit(is_start).alias("is_start"),
-            F.lit(is_end).alias("is_end"), ident.alias("probe_id"), F.lit(sign).alias("sign"),
+            F.lit(is_end).alias("is_end"), F.lit(sign).alias("sign"),
         )
 
-    # Each shift yields its start and end, and two probes. At equal times a
-    # start-probe sorts before starts (it counts strictly earlier starts) and
-    # ends sort before an end-probe (it counts ends at or before).
-    events = shifts.select(
-        "employee_id",
-        F.explode(
-            F.array(
-                event("start_time", 1, 1, 0, False, 0),
-                event("end_time", 0, 0, 1, False, 0),
-                event("end_time", 0, 0, 0, True, 1),
-                event("start_time", 1, 0, 0, True, -1),
-            )
-        ).alias("e"),
-    ).select("employee_id", "e.*").withColumn("_bucket", F.date_trunc(bucket, "t"))
+    # Each shift is a start point and an end point. At one time, ends (prio 0)
+    # order before starts (prio 1): "ends at or before a start" counts up to
+    # (start, 1) and "starts strictly before an end" counts up to (end, 0).
+    # The same two points are the shift's probes, with the sign they add with.
+    # Stored once: both the histogram and the probes read these rows.
+    points = checkpointed(
+        shifts.select(
+            "activity_id",
+            "employee_id",
+            F.explode(F.array(point("start_time", 1, 1, 0, -1), point("end_time", 0, 0, 1, 1))).alias("p"),
+        ).select("activity_id", "employee_id", "p.*")
+    )
 
+    histogram = points.groupBy("employee_id", "t", "prio").agg(
+        F.sum("is_start").alias("_starts"), F.sum("is_end").alias("_ends")
+    ).withColumn("_bucket", F.date_trunc(bucket, "t"))
     ordered = Window.partitionBy("employee_id", "_bucket").orderBy("t", "prio")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = events.select(
-        "employee_id", "_bucket", "probe_id", "sign",
-        F.sum("is_start").over(running).alias("_starts_in"),
-        F.sum("is_end").over(running).alias("_ends_in"),
-        F.sum("is_start").over(whole).alias("_bucket_starts"),
-        F.sum("is_end").over(whole).alias("_bucket_ends"),
+    within = histogram.select(
+        "employee_id", "_bucket", "t", "prio",
+        F.sum("_starts").over(running).alias("_starts_in"),
+        F.sum("_ends").over(running).alias("_ends_in"),
+        F.sum("_starts").over(whole).alias("_bucket_starts"),
+        F.sum("_ends").over(whole).alias("_bucket_ends"),
         F.row_number().over(ordered).alias("_nth"),
     )
     # One row per employee bucket; the running total over buckets spans one
     # employee's timeline, bounded by its span in buckets.
     earlier = Window.partitionBy("employee_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = counted.filter(F.col("_nth") == 1).select(
+    before = within.filter(F.col("_nth") == 1).select(
         "employee_id",
         "_bucket",
         F.coalesce(F.sum("_bucket_starts").over(earlier), F.lit(0)).alias("_starts_before"),
         F.coalesce(F.sum("_bucket_ends").over(earlier), F.lit(0)).alias("_ends_before"),
     )
-    probes = counted.filter(F.col("probe_id").isNotNull()).join(prefix, ["employee_id", "_bucket"])
-    count = F.when(
-        F.col("sign") == 1, F.col("_starts_before") + F.col("_starts_in")
-    ).otherwise(-(F.col("_ends_before") + F.col("_ends_in")))
-    totals = probes.groupBy(F.col("probe_id").alias("activity_id"), "employee_id").agg(
-        (F.sum(count) - 1).cast("bigint").alias("overlap_count")
+    ranks = checkpointed(
+        within.join(before, ["employee_id", "_bucket"]).select(
+            F.struct("employee_id", "t", "prio").alias("_point"),
+            (F.col("_starts_before") + F.col("_starts_in")).alias("_starts_upto"),
+            (F.col("_ends_before") + F.col("_ends_in")).alias("_ends_upto"),
+        )
     )
+    probes = points.select("activity_id", "employee_id", "sign", F.struct("employee_id", "t", "prio").alias("_point"))
+    looked_up = join_dimension(probes, ranks, "_point")
+    count = F.when(F.col("sign") == 1, F.col("_starts_upto")).otherwise(-F.col("_ends_upto"))
+    totals = looked_up.groupBy("activity_id", "employee_id").agg((F.sum(count) - 1).cast("bigint").alias("overlap_count"))
     return totals.filter(F.col("overlap_count") >= 1)
 
 

@@ -13,12 +13,12 @@ import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workledger import schemas
-from workledger.operators.joins import sized_broadcast
+from workledger.operators.joins import join_dimension, sized_broadcast
 from workledger.plans.checks import check_foreign_keys
 from workledger.sources.storage import checkpointed, path_exists, scratch_path
 from workledger.sources.tables import Tables
@@ -104,8 +104,10 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 def label_dimension_rows(table: str, dim: DataFrame) -> DataFrame:
     """The dimension's rows with a ``reject_reason``: NULL key, repeated key or over-long text; NULL when loadable."""
     key = schemas.PRIMARY_KEYS.get(table, dim.columns[0])
-    # Rows per key value: a window over each key's rows, which a dimension keeps few.
-    with_counts = dim.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    # Rows per key value, counted with partial aggregation and joined back, so
+    # even a key repeated on a large share of the rows is split across tasks.
+    counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
+    with_counts = join_dimension(dim, counts, key, "left")
     checks = [(F.col(key).isNull(), "null key"), (F.col("_key_rows") > 1, "repeated key")]
     checks += _text_violations(table, dim)
     return with_counts.withColumn("reject_reason", _first_reason(checks)).drop("_key_rows")
