@@ -101,8 +101,8 @@ def write_clustered(
 
     Rows are range-partitioned on the keys and sorted within each file, so
     files hold disjoint, ordered key ranges and Parquet min/max statistics
-    skip the rest. A hot key (the pool account) is split by the next key into
-    several files. Bloom filters on ``bloom_filter_columns`` skip row groups
+    skip the rest. A hot key (the pool account) is split by the next key, and
+    finally by the identity, into several files. Bloom filters on ``bloom_filter_columns`` skip row groups
     for point lookups. Each index order of the original schema gets its own
     copy: (employee_id, date_id), project_id, status, start_time or
     department_id.
@@ -110,7 +110,10 @@ def write_clustered(
     refuse_overlap(fact.sparkSession, dest, sources)
     rows = fact.count()
     files = max(1, math.ceil(rows / rows_per_file))
-    clustered = fact.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+    # The identity breaks ties, so even one key value holding a large share
+    # of the rows is split over several files.
+    order = list(keys) + (["activity_id"] if "activity_id" in fact.columns and "activity_id" not in keys else [])
+    clustered = fact.repartitionByRange(files, *order).sortWithinPartitions(*order)
     writer = clustered.write.mode("overwrite")
     for col in bloom_filter_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
