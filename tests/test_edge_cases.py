@@ -136,3 +136,20 @@ def test_trusting_folders_skips_old_folders_without_changing_results(spark):
     trusted = lr.quarterly_department_hours(fact, cal, emp, as_of="2025-06-15", trust_folders=True)
     assert _rows(plain) == _rows(trusted)
     assert "month" in trusted._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+def test_previous_month_and_year_need_the_adjacent_period(spark):
+    departments = spark.createDataFrame([(1, "Ops", None)], schemas.DIM_DEPARTMENT)
+    days = [dt.date(2023, 12, 5), dt.date(2024, 1, 5), dt.date(2024, 3, 5)]
+    calendar = spark.createDataFrame(
+        [(int(d.strftime("%Y%m%d")), d, d.year, d.month, d.day) for d in days], schemas.DIM_DATE
+    )
+    fact = _warehouse_fact(
+        spark, [{"activity_id": i, "date_id": int(d.strftime("%Y%m%d")), "hours_worked": float(i)} for i, d in enumerate(days, 1)]
+    )
+    rows = {(r.year, r.month): (r.prev_month_hours, r.change) for r in wr.department_hours_mom_change(fact, departments, calendar).collect()}
+    # January follows December of the year before; March has no February to compare with.
+    assert rows == {(2023, 12): (None, None), (2024, 1): (1.0, 1.0), (2024, 3): (None, None)}
+    lake, *_ = _lake(spark, [(1, 20220105, 2.0, "PRJ-1"), (1, 20240105, 3.0, "PRJ-1"), (1, 20250105, 6.0, "PRJ-1")])
+    yoy = {r.year: (r.prior_year_hours, r.change_ratio) for r in lr.project_hours_year_over_year(lake).collect()}
+    assert yoy == {2022: (None, None), 2024: (None, None), 2025: (3.0, 1.0)}

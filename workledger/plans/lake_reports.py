@@ -371,10 +371,9 @@ def project_hours_year_over_year(fact: DataFrame) -> DataFrame:
         "project_code", key_year("date_id").alias("year"), "hours_worked"
     )
     yearly = aggregate(dated, ["project_code", "year"], {"total_hours": ("sum", "hours_worked")})
-    prior = yearly.select(
-        "project_code", (F.col("year") + 1).alias("year"), F.col("total_hours").alias("prior_year_hours")
-    )
-    out = yearly.join(prior, ["project_code", "year"], "left")
+    # Exactly the year before: a range frame over the year, within one code's years.
+    prior_year = Window.partitionBy("project_code").orderBy("year").rangeBetween(-1, -1)
+    out = yearly.withColumn("prior_year_hours", F.sum("total_hours").over(prior_year))
     change = ratio(F.col("total_hours") - F.col("prior_year_hours"), F.col("prior_year_hours"))
     return out.select("project_code", "year", "total_hours", "prior_year_hours", change.alias("change_ratio"))
 

@@ -215,17 +215,18 @@ def year_to_date_department_hours(fact: DataFrame, dim_department: DataFrame, di
 
 
 def department_hours_mom_change(fact: DataFrame, dim_department: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Monthly hours per department name next to the previous calendar month's."""
+    """Monthly hours per department name next to the previous calendar month's.
+
+    The previous month is found by a range frame over the month index, so a
+    month without activity leaves a gap instead of pairing with an earlier
+    month; the window spans one department's months only.
+    """
     monthly = _department_months(fact, dim_department, dim_date).withColumn(
         "_m", F.col("year") * 12 + F.col("month")
     )
-    prev = monthly.select(
-        F.col("department_name").alias("_name"), (F.col("_m") + 1).alias("_pm"), F.col("month_hours").alias("prev_month_hours")
-    )
-    joined = monthly.join(
-        prev, F.col("department_name").eqNullSafe(F.col("_name")) & (F.col("_m") == F.col("_pm")), "left"
-    )
-    return joined.select(
+    previous = Window.partitionBy("department_name").orderBy("_m").rangeBetween(-1, -1)
+    with_prev = monthly.withColumn("prev_month_hours", F.sum("month_hours").over(previous))
+    return with_prev.select(
         "department_name",
         "year",
         "month",
