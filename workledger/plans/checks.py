@@ -36,16 +36,22 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULL or repeated primary-key values of each table (its first column), with their row counts."""
-    reports = []
-    for name, df in tables.items():
-        key = schemas.PRIMARY_KEYS.get(name, df.columns[0])
-        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-        bad = counts.filter((F.col("row_count") > 1) | F.col(key).isNull())
-        reports.append(
-            bad.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "row_count")
-        )
-    return _union_all(reports)
+    """NULL or repeated primary-key values of each table (its first column), with their row counts.
+
+    The key columns of all tables are stacked into one (table, key) column
+    pair and counted in a single aggregation, with partial counts per task.
+    """
+    keys = _union_all(
+        [
+            df.select(
+                F.lit(name).alias("table_name"),
+                F.col(schemas.PRIMARY_KEYS.get(name, df.columns[0])).cast("bigint").alias("key_value"),
+            )
+            for name, df in tables.items()
+        ]
+    )
+    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.filter((F.col("row_count") > 1) | F.col("key_value").isNull())
 
 
 def check_foreign_keys(
