@@ -63,7 +63,7 @@ def test_repeated_employee_rows_multiply_and_null_department_is_a_group(spark):
     assert out == {"Lab": 6.0, None: 1.5}
 
 
-def test_overload_is_judged_per_project_name(spark):
+def test_overload_threshold_applies_per_project_name(spark):
     # Six hours on each of two names: not overloaded per name, overloaded in total.
     facts = [(1, 20240105, 6.0, "PRJ-1"), (1, 20240105, 6.0, "PRJ-2")]
     fact, cal, emp, prj = _lake(spark, facts)

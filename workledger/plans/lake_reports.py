@@ -165,7 +165,7 @@ def overloaded_days(
     """Employee days whose hours on one project name exceed ``above``.
 
     The threshold applies per project name: a day split across two names is
-    judged name by name.
+    compared with the threshold name by name.
     """
     cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
     totals = aggregate_with_lookups(
