@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from workledger.functions import dates
 from workledger.operators.aggregates import aggregate_with_lookups
@@ -175,3 +177,25 @@ def test_salted_join_on_a_struct_key(spark):
     hot = hot_keys(fact, "point", fraction=0.5)
     assert hot.count() == 1
     assert_same_rows(spark_rows(salted_join(fact, dim, "point", hot=hot, salts=4)), spark_rows(fact.join(dim, "point")))
+
+
+def test_lookup_filter_applies_before_or_after_pre_aggregation(spark):
+    fact = spark.createDataFrame(
+        [(1, 10, 2.0), (1, 20, 3.0), (2, 10, 4.0)], "employee_id long, project_id long, hours double"
+    )
+    emp = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "employee_id long, department string")
+    projects = spark.createDataFrame([(10, "X"), (20, "Y")], "project_id long, project string")
+    measures = {"total": ("sum", "hours")}
+    # The project name comes from a broadcast dimension, the department from one joined after pre-aggregation.
+    on_small = aggregate_with_lookups(
+        fact, [(projects, "project_id"), (emp, "employee_id")], ["department"], measures,
+        where=F.col("project") == "X", max_rows=2,
+    )
+    on_large = aggregate_with_lookups(
+        fact, [(projects, "project_id"), (emp, "employee_id")], ["department"], measures,
+        where=F.col("department") == "A", max_rows=2,
+    )
+    assert sorted(spark_rows(on_small)) == [("A", 2.0), ("B", 4.0)]
+    assert sorted(spark_rows(on_large)) == [("A", 5.0)]
+    # Employees (three rows) exceed the bound of two, so they were joined after pre-aggregation.
+    assert "_total_s" in on_large._jdf.queryExecution().optimizedPlan().toString()

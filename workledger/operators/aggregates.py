@@ -16,6 +16,7 @@ import functools
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +76,11 @@ def aggregate_with_lookups(
 
     Dimensions that pass the broadcast size check are joined to the raw facts.
     The others are joined after the facts are pre-aggregated to their keys.
-    ``where`` filters the joined rows; it may use the ``by`` columns, the
-    lookup keys and dimension columns.
+    ``where`` filters the joined rows. It is applied as early as its columns
+    allow: before the pre-aggregation when the fact and the broadcast
+    dimensions hold them, otherwise after the large dimensions are joined
+    (it may then use the ``by`` columns, the lookup keys and the large
+    dimensions' columns).
     """
     # The size checks are independent small jobs; they run side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(lookups))) as pool:
@@ -90,6 +94,13 @@ def aggregate_with_lookups(
     if not large:
         return aggregate(joined if where is None else joined.filter(where), by, measures)
 
+    late_where = where
+    if where is not None:
+        try:
+            joined.filter(where).schema
+            joined, late_where = joined.filter(where), None
+        except AnalysisException:
+            pass
     grain = [k for _, k in large]
     grain += [c for c in by if c in joined.columns and c not in grain]
     states = [s for n, (k, c) in measures.items() for s in _partial_states(n, k, c)]
@@ -97,8 +108,8 @@ def aggregate_with_lookups(
     partial = joined.filter(keys_present).groupBy(*grain).agg(*states)
     for dim, key in large:
         partial = partial.join(dim, key, "inner")
-    if where is not None:
-        partial = partial.filter(where)
+    if late_where is not None:
+        partial = partial.filter(late_where)
     return partial.groupBy(*by).agg(*[_merge_state(n, k) for n, (k, _) in measures.items()])
 
 
