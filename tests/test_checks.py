@@ -75,6 +75,7 @@ def test_foreign_keys_ignore_null_and_report_orphans(spark):
 def test_invalid_calendar_dates_on_built_rows(spark):
     from workledger import schemas
 
+    # Calendar rows made up for the test, most of them deliberately broken.
     cal = spark.createDataFrame(
         [
             (20240105, "2024-01-05", 2024, 1),  # clean

@@ -113,7 +113,7 @@ def test_named_query_binds_values_as_literals(spark):
 
     fact = spark.createDataFrame([(1, "Completed"), (2, "x' OR '1'='1")], "activity_id long, status string")
     register_named_query("ids_by_status", "SELECT activity_id FROM {fact} WHERE status = :status", {"status": str})
-    # A value that would change the query if pasted into its text matches only itself.
+    # A made-up hostile value: pasted into the text it would change the query; bound, it matches only itself.
     hostile = call_named_query(spark, "ids_by_status", fact=fact, status="x' OR '1'='1")
     assert [r[0] for r in hostile.collect()] == [2]
     with pytest.raises(TypeError):
