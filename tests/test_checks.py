@@ -14,6 +14,7 @@ CASES = [
     (ck.status_label_variants_job, ck.STATUS_LABEL_VARIANTS_SQL),
     (ck.calendar_gaps_job, ck.CALENDAR_GAPS_SQL),
     (ck.backdated_activities_job, ck.BACKDATED_ACTIVITIES_SQL),
+    (ck.late_arrival_profile_job, ck.LATE_ARRIVAL_PROFILE_SQL),
     (ck.overlapping_activities_job, ck.OVERLAPPING_ACTIVITIES_SQL),
     (ck.employee_department_conflicts_job, ck.EMPLOYEE_DEPARTMENT_CONFLICTS_SQL),
     (ck.misfiled_lake_rows_job, ck.MISFILED_LAKE_ROWS_SQL),

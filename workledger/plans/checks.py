@@ -242,6 +242,20 @@ def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFram
     return totals.filter(F.col("overlap_count") >= 1)
 
 
+def late_arrival_profile(fact: DataFrame, *, grace_days: int = BACKDATE_GRACE_DAYS) -> DataFrame:
+    """Backdated activities per month of their own date: how many, and how late on average and at most.
+
+    A trend of the backdated check for monitoring how stale late deliveries
+    are; the months are those of the late activities' dates.
+    """
+    late = backdated_activities(fact, grace_days=grace_days)
+    return late.groupBy(key_year("date_id").alias("year"), key_month("date_id").alias("month")).agg(
+        F.count(F.lit(1)).alias("late_activities"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 def employee_department_conflicts(dim_employee: DataFrame) -> DataFrame:
     """Lake employees listed under two or more distinct department texts."""
     listed = dim_employee.filter(F.col("department").isNotNull())
@@ -342,6 +356,10 @@ def overlapping_activities_job(spark: SparkSession, root: str):
     return overlapping_activities(Tables(spark, root)("fact_employee_activity"))
 
 
+def late_arrival_profile_job(spark: SparkSession, root: str):
+    return late_arrival_profile(Tables(spark, root)("fact_employee_activity"))
+
+
 def employee_department_conflicts_job(spark: SparkSession, root: str):
     return employee_department_conflicts(Tables(spark, root)("hr_dim_employee"))
 
@@ -480,3 +498,10 @@ WHERE parsed_date IS NULL
    OR year(parsed_date) IS DISTINCT FROM year OR month(parsed_date) IS DISTINCT FROM month
    OR year(parsed_date) * 10000 + month(parsed_date) * 100 + day(parsed_date) IS DISTINCT FROM date_id
 """
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH late AS ({BACKDATED_ACTIVITIES_SQL})
+SELECT CAST(date_id // 10000 AS INTEGER) AS year, CAST((date_id // 100) % 100 AS INTEGER) AS month,
+       COUNT(*) AS late_activities, AVG(days_late) AS avg_days_late, MAX(days_late) AS max_days_late
+FROM late GROUP BY 1, 2
+"""
