@@ -13,6 +13,7 @@ import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,13 +175,18 @@ def ingest_activity_facts(
     Both outputs are replaced on each run, so a rerun after a stop gives
     the same tables. Returns the accepted rows as read from the table.
     """
-    labelled = checkpointed(label_fact_rows(fact, dims))
-    table = f"`{database}`.`fact_employee_activity`"
-    accepted = labelled.filter(F.col("reject_reason").isNull()).select(*schemas.FACT_ACTIVITY.names)
-    accepted.write.insertInto(table, overwrite=True)
-    labelled.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{quarantine_root.rstrip('/')}/fact_employee_activity"
-    )
+    # Labelled once and kept for the two writes; a lost block is recomputed
+    # from the (deterministic) labelling, and nothing returned depends on it.
+    labelled = label_fact_rows(fact, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = f"`{database}`.`fact_employee_activity`"
+        accepted = labelled.filter(F.col("reject_reason").isNull()).select(*schemas.FACT_ACTIVITY.names)
+        accepted.write.insertInto(table, overwrite=True)
+        labelled.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
+            f"{quarantine_root.rstrip('/')}/fact_employee_activity"
+        )
+    finally:
+        labelled.unpersist()
     return spark.table(table)
 
 
