@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,8 +127,24 @@ def calendar_gaps(dim_date: DataFrame, hr_dim_date: DataFrame) -> DataFrame:
     )
 
 
+#: Bounds on the identities per chunk of the backdated check (square-root split of the identity span).
+MIN_CHUNK, MAX_CHUNK = 10_000, 1_000_000
+
+
+def _chunk_size(fact: DataFrame) -> int:
+    """Identities per chunk: about the square root of the identity span, within the bounds.
+
+    A square-root split keeps both the rows of one chunk and the number of
+    chunk summaries near the square root of the span.
+    """
+    lo, hi = fact.agg(F.min("activity_id"), F.max("activity_id")).first()
+    if lo is None:
+        return MIN_CHUNK
+    return int(min(MAX_CHUNK, max(MIN_CHUNK, math.isqrt(int(hi) - int(lo) + 1))))
+
+
 def backdated_activities(
-    fact: DataFrame, *, grace_days: int = BACKDATE_GRACE_DAYS, chunk_size: int = 1_000_000
+    fact: DataFrame, *, grace_days: int = BACKDATE_GRACE_DAYS, chunk_size: int | None = None
 ) -> DataFrame:
     """Activities dated more than ``grace_days`` before the latest date among activities loaded earlier.
 
@@ -137,7 +154,9 @@ def backdated_activities(
     that many rows), each chunk contributes one maximum, the maxima of earlier
     chunks are combined over the small table of chunk summaries, and the
     running maximum inside a chunk comes from a window over that chunk only.
+    By default the chunk size follows the identity span (see ``_chunk_size``).
     """
+    chunk_size = chunk_size or _chunk_size(fact)
     activities = (
         fact.select("activity_id", date_from_key("date_id").alias("day"))
         .filter(F.col("activity_id").isNotNull() & F.col("day").isNotNull())
