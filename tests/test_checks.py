@@ -55,6 +55,8 @@ def test_overlap_touching_shifts_do_not_overlap(spark):
     assert got == {1: 1, 2: 1, 3: 2}
     got_day = {r[0]: r[2] for r in ck.overlapping_activities(fact, bucket="day").collect()}
     assert got_day == got
+    salted = {r[0]: r[2] for r in ck.overlapping_activities(fact, max_broadcast_rows=0).collect()}
+    assert salted == got
 
 
 def test_backdated_chunks_agree_with_single_chunk(spark):

@@ -24,7 +24,7 @@ from workledger.functions.dates import (
     parse_date,
     parse_date_strict_text,
 )
-from workledger.operators.joins import join_dimension, sized_broadcast
+from workledger.operators.joins import BROADCAST_MAX_ROWS, hot_keys, salted_join, sized_broadcast
 from workledger.sources.storage import checkpointed
 from workledger.sources.tables import Tables, filed_in_months, month_keys
 
@@ -179,7 +179,9 @@ def backdated_activities(
     )
 
 
-def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFrame:
+def overlapping_activities(
+    fact: DataFrame, *, bucket: str = "hour", max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Activities whose shift overlaps another shift of the same employee, with the number of overlaps.
 
     For a shift a, the shifts b overlapping it number
@@ -247,15 +249,17 @@ def overlapping_activities(fact: DataFrame, *, bucket: str = "hour") -> DataFram
         F.coalesce(F.sum("_bucket_starts").over(earlier), F.lit(0)).alias("_starts_before"),
         F.coalesce(F.sum("_bucket_ends").over(earlier), F.lit(0)).alias("_ends_before"),
     )
-    ranks = checkpointed(
-        within.join(before, ["employee_id", "_bucket"]).select(
-            F.struct("employee_id", "t", "prio").alias("_point"),
-            (F.col("_starts_before") + F.col("_starts_in")).alias("_starts_upto"),
-            (F.col("_ends_before") + F.col("_ends_in")).alias("_ends_upto"),
-        )
+    ranks = within.join(before, ["employee_id", "_bucket"]).select(
+        F.struct("employee_id", "t", "prio").alias("_point"),
+        (F.col("_starts_before") + F.col("_starts_in")).alias("_starts_upto"),
+        (F.col("_ends_before") + F.col("_ends_in")).alias("_ends_upto"),
     )
     probes = points.select("activity_id", "employee_id", "sign", F.struct("employee_id", "t", "prio").alias("_point"))
-    looked_up = join_dimension(probes, ranks, "_point")
+    # The histogram has at most as many rows as the stored points, whose count is cheap.
+    if points.count() <= max_broadcast_rows:
+        looked_up = probes.join(F.broadcast(ranks), "_point")
+    else:
+        looked_up = salted_join(probes, ranks, "_point", hot=hot_keys(probes, "_point"))
     count = F.when(F.col("sign") == 1, F.col("_starts_upto")).otherwise(-F.col("_ends_upto"))
     totals = looked_up.groupBy("activity_id", "employee_id").agg((F.sum(count) - 1).cast("bigint").alias("overlap_count"))
     return totals.filter(F.col("overlap_count") >= 1)
