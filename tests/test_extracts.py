@@ -119,3 +119,14 @@ def test_assign_ids_split_large_groups(spark):
     rows = sorted(spark_rows(out), key=lambda r: r[-1])
     assert [r[-1] for r in rows] == list(range(1, 51))
     assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+
+
+def test_export_fails_on_a_calendar_text_that_is_not_a_date(spark, scratch):
+    from workledger import schemas
+
+    root = data_dir("sf0.001")
+    fact, _, types, sources = _structure_inputs(spark, root)
+    # A calendar row made up for the test with a malformed date text.
+    broken = spark.createDataFrame([(20240105, "2024-01-05", 2024, 1), (20240106, "2024/01/06", 2024, 1)], schemas.LAKE_DIM_DATE)
+    with pytest.raises(Exception, match="does not parse"):
+        ex.export_activity_structure(fact, broken, types, os.path.join(scratch, "out"), sources=sources, as_of="2025-06-15")
