@@ -130,3 +130,11 @@ def test_export_fails_on_a_calendar_text_that_is_not_a_date(spark, scratch):
     broken = spark.createDataFrame([(20240105, "2024-01-05", 2024, 1), (20240106, "2024/01/06", 2024, 1)], schemas.LAKE_DIM_DATE)
     with pytest.raises(Exception, match="does not parse"):
         ex.export_activity_structure(fact, broken, types, os.path.join(scratch, "out"), sources=sources, as_of="2025-06-15")
+
+
+def test_strict_recent_extract_reports_missing_folders(spark, scratch):
+    lake = os.path.join(scratch, "lake")
+    ex.ingest_lake_facts(spark, os.path.join(data_dir("sf0.001"), "hr_fact_table.parquet"), lake)
+    with pytest.raises(FileNotFoundError):
+        ex.extract_recent_facts(spark, lake, scratch, "b", as_of="2025-12-15", months=5, strict=True)
+    assert ex.extract_recent_facts(spark, lake, scratch, "b", as_of="2025-09-15", months=5, strict=True).count() > 0

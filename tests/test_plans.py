@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows, data_dir, spark_rows
 from workledger.plans import extracts as ex
 from workledger.plans import lake_reports as lr
 from workledger.plans import warehouse_reports as wr
+from workledger.sources.tables import scan_month_range
 
 
 def _plan(df) -> str:
@@ -41,7 +42,7 @@ def test_recent_extract_prunes_month_folders(spark, scratch):
     root = data_dir("sf0.01")
     lake = os.path.join(scratch, "lake")
     ex.ingest_lake_facts(spark, os.path.join(root, "hr_fact_table.parquet"), lake)
-    facts = ex.scan_table(spark, lake, "hr_fact_table").filter(ex.filed_in_months((2023, 6), (2025, 6)))
+    facts = scan_month_range(spark, lake, (2023, 6), (2025, 6))
     scan = [line for line in _plan(facts).splitlines() if "FileScan parquet" in line][0]
     partition_filters = scan.split("PartitionFilters: [")[1].split("]")[0]
     assert "year" in partition_filters and "month" in partition_filters

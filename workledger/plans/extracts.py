@@ -29,7 +29,7 @@ from workledger.sources.storage import (
     write_overwrite,
     write_partitioned,
 )
-from workledger.sources.tables import Tables, filed_in_months, scan_table, select_columns, table_path
+from workledger.sources.tables import Tables, scan_month_range, scan_table, select_columns, table_path
 
 log = logging.getLogger("workledger.extracts")
 
@@ -218,13 +218,15 @@ def extract_recent_facts(
     months: int = 24,
     columns: str | list[str] | None = None,
     where: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Copy the facts filed in the month folders from ``months`` before as_of's month through it.
 
     Folders are selected by the partition columns, so absent months are
-    simply skipped and on a partitioned dataset the others are never
-    listed. The output is unpartitioned and leaves out the folder columns
-    unless ``columns`` names them.
+    simply skipped (or, with ``strict``, reported as an error) and on a
+    partitioned dataset the others are never listed. The output is
+    unpartitioned and leaves out the folder columns unless ``columns`` names
+    them.
     """
     if not base or ".." in base:
         raise ValueError(f"invalid base folder: {base!r}")
@@ -232,9 +234,7 @@ def extract_recent_facts(
     last = window_start(as_of, 0)
     dest = f"{silver_root.rstrip('/')}/{base}/selected_fact_table"
     cols = _parse_columns(columns)
-    facts = scan_table(spark, raw_root, "hr_fact_table").filter(
-        filed_in_months((first.year, first.month), (last.year, last.month))
-    )
+    facts = scan_month_range(spark, raw_root, (first.year, first.month), (last.year, last.month), strict=strict)
     try:
         out = _filter_then_project(facts, where, cols)
         if not cols:
