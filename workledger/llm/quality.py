@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,26 +27,45 @@ TREES, DEPTH, BINS, LEARNING_RATE = 24, 3, 32, 0.3
 LASSO = 0.002
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; a null text counts as empty."""
+STATISTICS = (
+    "words", "word_length", "shouted", "symbols", "numbers", "stops", "stutter", "distinct_lines", "distinct_words",
+)
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it.
+
+    A column of an earlier select would not do: a filter that is pushed below
+    it repeats the column's expression for each use.
+    """
+    return F.transform(F.array(value), then)[0]
+
+
+def text_statistics(text: Column) -> Column:
+    """Struct of ``STATISTICS`` of a whole text; a null text counts as empty."""
     t = F.coalesce(text, F.lit(""))
-    words = F.greatest(F.regexp_count(t, F.lit(r"\S+")), F.lit(1))
-    lines = F.split(t, "\n")
 
-    def per_word(pattern: str) -> Column:
-        return F.regexp_count(t, F.lit(pattern)) / words
+    def count(pattern: str) -> Column:
+        return F.regexp_count(t, F.lit(pattern))
+
+    counts = F.struct(
+        count(r"\S+").alias("words"),
+        F.length(t).alias("word_length"),
+        count(r"\p{Lu}{2,}").alias("shouted"),
+        count(r"[^\p{L}\p{N}\s.,;:'\"()?-]").alias("symbols"),
+        count(r"\p{N}+").alias("numbers"),
+        count(r"[.!?](?=\s|$)").alias("stops"),
+        count(r"(?<!\S)(\S+) \1(?!\S)").alias("stutter"),
+        _once(F.split(t, "\n"), lambda own: F.size(F.array_distinct(own)) / F.size(own)).alias("distinct_lines"),
+        F.size(F.array_distinct(F.split(t, " "))).alias("distinct_words"),
+    )
+    whole = ("words", "distinct_lines")  # the others are shares of the words
+
+    def shares(own: Column) -> Column:
+        words = F.greatest(own["words"], F.lit(1))
+        return F.struct(*[(own[n] if n in whole else own[n] / words).cast("double").alias(n) for n in STATISTICS])
 
-    return {
-        "words": words.cast("double"),
-        "word_length": F.length(t) / words,
-        "shouted": per_word(r"\p{Lu}{2,}"),
-        "symbols": per_word(r"[^\p{L}\p{N}\s.,;:'\"()?-]"),
-        "numbers": per_word(r"\p{N}+"),
-        "stops": per_word(r"[.!?](?=\s|$)"),
-        "stutter": per_word(r"(?<!\S)(\S+) \1(?!\S)"),
-        "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "distinct_words": F.size(F.array_distinct(F.split(t, " "))) / words,
-    }
+    return _once(counts, shares)
 
 
 #: One condition of a rule: statistic, whether it must exceed the threshold, threshold.
@@ -59,8 +79,8 @@ class RuleModel:
     rules: tuple[tuple[float, tuple[Condition, ...]], ...]
     intercept: float
 
-    def score(self, stats: dict[str, Column]) -> Column:
-        """The model as a column expression over columns of statistics."""
+    def score(self, stats: Column) -> Column:
+        """The model as a column expression over a struct of statistics."""
         total = F.lit(self.intercept)
         for weight, conditions in self.rules:
             tests = [stats[s] > F.lit(v) if above else stats[s] <= F.lit(v) for s, above, v in conditions]
@@ -139,10 +159,9 @@ def fit_rules(x: np.ndarray, y: np.ndarray, names: list[str]) -> RuleModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = ROWS_PER_CLASS) -> RuleModel:
     """Fit on the statistics of at most ``rows_per_class`` labelled documents of each class."""
     sample = labelled_sample(docs, labels, "quality", rows_per_class=rows_per_class)
-    stats = text_statistics(F.col("text"))
-    rows = sample.select("doc_id", "label", *[c.alias(n) for n, c in stats.items()]).toPandas()
+    rows = sample.select("doc_id", "label", text_statistics(F.col("text")).alias("s")).select("doc_id", "label", "s.*").toPandas()
     rows = rows.sort_values(list(rows.columns))  # the fit does not depend on the order of arrival
-    return fit_rules(rows[list(stats)].to_numpy(float), rows["label"].to_numpy(float), list(stats))
+    return fit_rules(rows[list(STATISTICS)].to_numpy(float), rows["label"].to_numpy(float), list(STATISTICS))
 
 
 def with_quality(docs: DataFrame, model: RuleModel, *, score_col: str = "score") -> DataFrame:
@@ -150,12 +169,7 @@ def with_quality(docs: DataFrame, model: RuleModel, *, score_col: str = "score")
 
     Null and empty texts are scored like any other, from their statistics.
     """
-    # The statistics pass through one struct, so they are computed once for all rules.
-    names = list(text_statistics(F.col("text")))
-    held = "__text_statistics"
-    stats = F.struct(*[c.alias(n) for n, c in text_statistics(F.col("text")).items()])
-    scored = docs.withColumn(held, stats)
-    return scored.withColumn(score_col, model.score({n: F.col(held)[n] for n in names})).drop(held)
+    return docs.withColumn(score_col, _once(text_statistics(F.col("text")), model.score))
 
 
 def keep_quality(docs: DataFrame, model: RuleModel, *, keep_score: float = KEEP_SCORE) -> DataFrame:
