@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
 from workledger.sources import storage
@@ -45,3 +46,11 @@ def test_markers_and_scratch_paths(spark):
     assert not storage.path_exists(spark, marker)
     storage.mark_done(spark, marker)
     assert storage.path_exists(spark, marker)
+
+
+def test_failed_overwrite_keeps_the_old_dataset(spark, scratch):
+    path = f"{scratch}/kept"
+    storage.write_overwrite(spark.range(5), path, sources=[])
+    with pytest.raises(Exception, match="made to fail"):
+        storage.write_overwrite(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path, sources=[])
+    assert spark.read.parquet(path).count() == 5

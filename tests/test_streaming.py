@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
+from workledger.plans.maintenance import append_with_new_ids
 from workledger.streaming import activities as st
 
 CASES = [
@@ -69,3 +70,19 @@ def test_daily_hours_and_alerts_survive_restarts(spark, scratch, arrivals):
     assert len(keys) == len(set(keys))
     over_once = {(r[0], r[1]) for r in duck_rows(root, st.STREAM_OVERLOAD_ALERTS_SQL)}
     assert over_once <= set(keys)
+
+
+def test_stream_and_batches_share_one_table(spark, scratch):
+    fact = spark.read.parquet(os.path.join(data_dir("sf0.01"), "fact_employee_activity.parquet")).dropDuplicates(["activity_id"])
+    ids = [r[0] for r in fact.select("activity_id").orderBy("activity_id").limit(1110).collect()]
+    table, inbox = os.path.join(scratch, "fact"), os.path.join(scratch, "inbox")
+    fact.filter(F.col("activity_id") <= ids[999]).write.parquet(table)
+    fact.filter(F.col("activity_id").between(ids[990], ids[1099])).write.parquet(inbox)
+    assert st.run_activity_ingest(spark, inbox, table, os.path.join(scratch, "first")).count() == 1100
+    # Without its progress folder the same delivery is processed again.
+    assert st.run_activity_ingest(spark, inbox, table, os.path.join(scratch, "second")).count() == 1100
+    batch = fact.filter(F.col("activity_id") > ids[1099]).limit(10).drop("activity_id")
+    for total in (1110, 1120):
+        append_with_new_ids(fact.limit(0), batch, table)
+        rows = spark.read.parquet(table)
+        assert rows.count() == rows.select("activity_id").distinct().count() == total

@@ -29,7 +29,7 @@ from workledger.sources.storage import (
     write_overwrite,
     write_partitioned,
 )
-from workledger.sources.tables import Tables, scan_month_range, scan_table, select_columns, table_path
+from workledger.sources.tables import Tables, dated_within, scan_month_range, scan_table, select_columns, table_path
 
 log = logging.getLogger("workledger.extracts")
 
@@ -71,7 +71,7 @@ def activity_structure(
         F.col("date") >= F.lit(start)
     )
     fact_key, dim_key = time_type_keys
-    facts = fact.select("date_id", "employee_id", fact_key, "hours_worked")
+    facts = dated_within(fact, cal).select("date_id", "employee_id", fact_key, "hours_worked")
     joined = join_dimension(facts, cal, "date_id")
     joined = join_on_pair(joined, dim_time_type.select("time_type_id", "time_type"), fact_key, dim_key)
     return joined.select(*STRUCTURE.names)
@@ -251,10 +251,13 @@ def ingest_lake_facts(spark: SparkSession, source: str, lake_root: str) -> DataF
     """Land raw activity rows in ``<lake_root>/hr_fact_table`` as ``year=Y/month=M`` folders.
 
     Rows are read with the declared lake schema, so a row that does not fit
-    the types fails the job. A rerun replaces only the month folders present
+    the types or has no year or month fails the job. A rerun replaces only the month folders present
     in its input.
     """
     rows = spark.read.schema(schemas.LAKE_FACT).parquet(source)
+    rows = rows.withColumns(
+        {c: F.coalesce(c, F.raise_error(F.lit(f"a row has no {c}")).cast("int")) for c in ("year", "month")}
+    )
     dest = table_path(lake_root, "hr_fact_table")
     write_partitioned(rows, dest, ["year", "month"], dynamic=True, sources=[source])
     return _read_back(spark, dest, schemas.LAKE_FACT)

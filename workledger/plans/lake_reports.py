@@ -32,7 +32,7 @@ from workledger.functions.dates import (
 from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio, settled
 from workledger.operators.joins import join_star
 from workledger.operators.ranking import consecutive_day_runs, top_k_with_ties
-from workledger.sources.tables import Tables, filed_in_month, filed_in_months
+from workledger.sources.tables import Tables, dated_within, filed_in_month, filed_in_months
 
 #: Reporting date of the standard runs over the shipped tables.
 STANDARD_AS_OF = "2025-06-15"
@@ -95,7 +95,7 @@ def quarterly_department_hours(
         "date_id", F.year("date").alias("year"), F.quarter("date").alias("quarter")
     )
     return aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "year", "quarter"],
         {"total_hours_worked": ("sum", "hours_worked")},
@@ -120,7 +120,7 @@ def quarterly_known_project_hours(
         "date_id", F.year("date").alias("year"), F.quarter("date").alias("quarter")
     )
     return aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked", "project_code"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id"), (dim_project.select("project_code"), "project_code")],
         ["department", "year", "quarter"],
         {"total_hours_worked": ("sum", "hours_worked")},
@@ -140,7 +140,7 @@ def department_project_avg_hours(
     """Mean hours per activity for each department and project name; equal names merge."""
     cal = window_calendar(dim_date, as_of, months).select("date_id")
     return aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked", "project_code"),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),
@@ -169,7 +169,7 @@ def overloaded_days(
     """
     cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
     totals = aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked", "project_code"),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),
@@ -295,7 +295,7 @@ def top_employees_by_department(
     """The ``k`` employees with most hours per department over the trailing window, ties included."""
     cal = window_calendar(dim_date, as_of, months).select("date_id")
     totals = aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "employee_id"],
         {"total_hours": ("sum", "hours_worked")},
@@ -321,7 +321,7 @@ def monthly_department_hours(
         "date_id", F.year("date").alias("year"), F.month("date").alias("month")
     )
     return aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "year", "month"],
         {"total_hours_worked": ("sum", "hours_worked"), "activity_count": ("rows", None)},
@@ -466,7 +466,7 @@ def employee_project_days(
     """
     cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
     return aggregate_with_lookups(
-        recent_facts(fact, as_of, months, trust_folders).select("employee_id", "date_id", "hours_worked", "project_code"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked", "project_code"),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from workledger import schemas
 from workledger.operators.identity import assign_dense_ids
-from workledger.sources.storage import refuse_overlap, scratch_path, write_overwrite
+from workledger.sources.storage import checkpointed, path_exists, refuse_overlap, scratch_path, write_overwrite
 from workledger.sources.tables import Tables
 
 FACT_COLUMNS = schemas.FACT_ACTIVITY.names
@@ -72,14 +72,21 @@ def merge_activity_updates(target: DataFrame, batch: DataFrame, dest: str, *, so
 
 
 def append_with_new_ids(fact: DataFrame, batch: DataFrame, table_path: str) -> DataFrame:
-    """Number the batch after the fact's highest identity and append it to ``table_path`` by column name.
+    """Number the batch after the highest identity so far and append it to ``table_path`` by column name.
 
-    Returns the appended rows as read back from the table.
+    Identities of ``fact`` and those that the table holds by now both count,
+    so appends that follow one another share none. Returns the appended rows
+    as read back from the table.
     """
-    highest = fact.agg(F.max("activity_id")).first()[0] or 0
+    spark = fact.sparkSession
+    held = fact.select("activity_id")
+    if path_exists(spark, table_path):
+        held = held.unionByName(_read_fact(spark, table_path).select("activity_id"))
+    highest = held.agg(F.max("activity_id")).first()[0] or 0
+    # Stored once, as numbering reads the batch more than once and must see the same rows.
     # Numbered in date order; the calendar bounds the distinct dates.
     numbered = assign_dense_ids(
-        batch.select(*[c for c in FACT_COLUMNS if c != "activity_id"]),
+        checkpointed(batch.select(*[c for c in FACT_COLUMNS if c != "activity_id"])),
         [F.col("date_id")],
         start=highest + 1,
         id_col="activity_id",
@@ -88,13 +95,18 @@ def append_with_new_ids(fact: DataFrame, batch: DataFrame, table_path: str) -> D
     return _read_fact(fact.sparkSession, table_path).filter(F.col("activity_id") > F.lit(highest))
 
 
+#: Files of a clustered copy, as long as each holds a sensible number of rows.
+CLUSTERED_FILES = 32
+LEAST_ROWS_PER_FILE, MOST_ROWS_PER_FILE = 1_000, 2_000_000
+
+
 def write_clustered(
     fact: DataFrame,
     dest: str,
     keys: list[str],
     *,
     sources: list[str],
-    rows_per_file: int = 2_000_000,
+    rows_per_file: int | None = None,
     bloom_filter_columns: tuple[str, ...] = ("employee_id",),
 ) -> DataFrame:
     """Rewrite the fact so that reads selective on ``keys`` touch few files.
@@ -109,6 +121,8 @@ def write_clustered(
     """
     refuse_overlap(fact.sparkSession, dest, sources)
     rows = fact.count()
+    if rows_per_file is None:
+        rows_per_file = min(MOST_ROWS_PER_FILE, max(LEAST_ROWS_PER_FILE, rows // CLUSTERED_FILES))
     files = max(1, math.ceil(rows / rows_per_file))
     # The identity breaks ties, so even one key value holding a large share
     # of the rows is split over several files.

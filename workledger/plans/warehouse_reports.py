@@ -176,7 +176,8 @@ def weekly_employee_hours(fact: DataFrame, dim_date: DataFrame, *, limit_hours:
 
 
 def _named_department_months(fact: DataFrame, dim_department: DataFrame, dim_date: DataFrame, parts: list[str]) -> DataFrame:
-    cal = dim_date.select("date_id", *[F.col(p) if p != "quarter" else F.quarter("full_date").alias("quarter") for p in parts])
+    of_date = {"year": F.year("full_date"), "quarter": F.quarter("full_date"), "month": F.month("full_date")}
+    cal = dim_date.select("date_id", *[of_date[p].alias(p) for p in parts])
     return aggregate_with_lookups(
         fact.select("department_id", "date_id", "hours_worked"),
         [(dim_department.select("department_id", "department_name"), "department_id"), (cal, "date_id")],
@@ -248,7 +249,7 @@ def hours_by_job(fact: DataFrame, dim_job: DataFrame) -> DataFrame:
 
 def project_staffing_by_quarter(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Distinct employees and hours per project and calendar quarter."""
-    cal = dim_date.select("date_id", "year", F.quarter("full_date").alias("quarter"))
+    cal = dim_date.select("date_id", F.year("full_date").alias("year"), F.quarter("full_date").alias("quarter"))
     joined = join_dimension(
         fact.filter(F.col("project_id").isNotNull()).select("project_id", "date_id", "employee_id", "hours_worked"),
         cal,
@@ -260,7 +261,7 @@ def project_staffing_by_quarter(fact: DataFrame, dim_date: DataFrame) -> DataFra
 
 
 def _department_month_employees(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    cal = dim_date.select("date_id", "year", "month")
+    cal = dim_date.select("date_id", F.year("full_date").alias("year"), F.month("full_date").alias("month"))
     return join_dimension(fact.select("department_id", "date_id", "employee_id"), cal, "date_id")
 
 

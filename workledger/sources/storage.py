@@ -99,9 +99,22 @@ def refuse_overlap(spark: SparkSession, destination: str, sources: list[str]) ->
 
 
 def write_overwrite(df: DataFrame, path: str, *, sources: list[str] | None = None) -> None:
-    """Replace the dataset at ``path``; refuses a destination that overlaps the input."""
-    refuse_overlap(df.sparkSession, path, sources if sources is not None else input_paths(df))
-    df.write.mode("overwrite").parquet(path)
+    """Replace the dataset at ``path``; refuses a destination that overlaps the input.
+
+    Where a dataset exists, the new rows are first computed into scratch
+    storage, so an error in computing them leaves the old dataset whole.
+    """
+    spark = df.sparkSession
+    refuse_overlap(spark, path, sources if sources is not None else input_paths(df))
+    if not path_exists(spark, path):
+        df.write.parquet(path)
+        return
+    computed = scratch_path(spark, "computed")
+    try:
+        df.write.parquet(computed)
+        spark.read.schema(df.schema).parquet(computed).write.mode("overwrite").parquet(path)
+    finally:
+        remove_own_folder(spark, computed)
 
 
 def write_partitioned(

@@ -97,6 +97,16 @@ def scan_month_range(
     return scan_table(spark, root, name).filter(filed_in_months(first, last))
 
 
+def dated_within(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The facts whose ``date_id`` lies between the smallest and largest one of ``calendar``.
+
+    An inner join to the calendar drops all others anyway. As a plain range
+    the bounds reach the scan, where Parquet skips row groups outside them.
+    """
+    first, last = calendar.agg(F.min("date_id"), F.max("date_id")).first()
+    return fact.filter(F.col("date_id").between(F.lit(first).cast("bigint"), F.lit(last).cast("bigint")))
+
+
 def filed_in_month(year: int, month: int) -> Column:
     """Predicate for facts filed in one month folder."""
     return (F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month))

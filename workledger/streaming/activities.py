@@ -70,17 +70,22 @@ def start_activity_ingest(
 ) -> StreamingQuery:
     """Append each arriving activity once to the fact table at ``table``.
 
-    The file sink commits each micro-batch in its own log, and readers of
-    ``table`` see only committed files, so a restart neither loses nor
-    repeats rows.
+    The table is the one that batch jobs write, too. Every micro-batch drops
+    the activities that the table already holds, so copies that arrive later
+    and a micro-batch that is repeated after a restart add nothing, and no
+    state has to remember the identities seen.
     """
-    stream = unique_activities(read_activity_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        fresh = unique_activities(batch)
+        if path_exists(session, table):
+            held = session.read.schema(schemas.FACT_ACTIVITY).parquet(table).select("activity_id")
+            fresh = fresh.join(held, "activity_id", "left_anti").select(*batch.columns)
+        fresh.write.mode("append").parquet(table)
+
+    stream = read_activity_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
