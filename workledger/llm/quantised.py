@@ -60,9 +60,10 @@ class Codebook:
 
     def border_distances(self, points: np.ndarray, homes: np.ndarray) -> np.ndarray:
         """Distance of each point from the border between its own list and every other list."""
-        far = (self.centres**2).sum(1) - 2 * points @ self.centres.T
-        between = np.linalg.norm(self.centres[homes][:, None] - self.centres[None], axis=2)
-        out = (far - far[np.arange(len(points)), homes][:, None]) / (2 * np.maximum(between, 1e-9))
+        squares = (self.centres**2).sum(1)
+        far = squares - 2 * points @ self.centres.T
+        between = squares[homes][:, None] + squares - 2 * self.centres[homes] @ self.centres.T
+        out = (far - far[np.arange(len(points)), homes][:, None]) / (2 * np.sqrt(np.maximum(between, 1e-18)))
         out[np.arange(len(points)), homes] = 0
         return out
 
@@ -178,8 +179,9 @@ def vector_links(vectors: DataFrame, codebook: Codebook, *, least_cosine: float
             if not len(q):
                 continue
             # The partner finds this link as well, unless the asker's list is out of its reach.
-            back = codebook.border_distances(points, np.full(len(points), own["list"].iloc[0])) <= codebook.margin
-            alone = ~back[i, part["home"].to_numpy()[q]]
+            partners, at_row = np.unique(i, return_inverse=True)
+            back = codebook.border_distances(points[partners], np.full(len(partners), own["list"].iloc[0]))
+            alone = back[at_row, part["home"].to_numpy()[q]] > codebook.margin
             who = np.concatenate([asker, ids[i][alone]])
             count = np.concatenate([copies[i], part["copies"].to_numpy()[q][alone]])
             sums = pd.Series(count).groupby(who).sum()
