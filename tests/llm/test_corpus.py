@@ -107,6 +107,27 @@ def test_licence_lines_are_found(spark):
     assert found == {(2, "MIT"), (4, "all-rights-reserved")}
 
 
+def test_licence_matches_equal_brute_force(spark):
+    # Made-up notices: real wordings with words dropped, repeated or broken over two lines.
+    def pairs(passage):
+        words = re.findall(r"[^\W_]+", passage.lower())
+        return set(zip(words, words[1:])) or set(words)
+
+    texts = []
+    for wording in itertools.chain(*licenses.TEMPLATES.values()):
+        words = wording.split()
+        for cut in range(len(words)):
+            texts += [" ".join(words[:cut] + words[cut + 1 :]), " ".join(words[:cut]) + "\n" + " ".join(words[cut:]), " ".join(words[cut:])]
+    expected = set()
+    for i, text in enumerate(texts):
+        for name, own in licenses.TEMPLATES.items():
+            for a, b in itertools.product(map(pairs, [text, *text.split("\n")]), map(pairs, own)):
+                if a and 2 * len(a & b) / (len(a) + len(b)) >= 0.8:
+                    expected.add((i, name))
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(make_docs(spark, texts)).collect()}
+    assert found == expected and len(expected) > 50
+
+
 def test_url_rules_match_a_plain_lookup(spark):
     pages = [None, "no scheme", "http://A.Example.com/en/x?q", "https://www.example.com/en/1", "http://x.net/es/", "http://net/fr/a#b", "http://example.com", "http://bcom/en/"]
     rows = spark.createDataFrame([(i, u, "x") for i, u in enumerate(pages)], "page_id long, url string, rule string")

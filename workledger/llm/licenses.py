@@ -5,6 +5,9 @@ compared with licence templates. Dice = 2 |A n B| / (|A| + |B|) can only
 reach a threshold if the sizes are close, so every template is listed under
 the sizes that it can match, and a join on the size finds the candidates. The
 scan is a plain DataFrame plan that shuffles nothing but the matches.
+
+A match must share so many bigrams with its template that it can't lack all of
+a few chosen ones. Only passages with such a bigram are split into words.
 """
 
 from __future__ import annotations
@@ -53,16 +56,38 @@ def _passages(plain: Column) -> Column:
     return F.array_union(F.split(plain, "\n"), paragraphs)
 
 
+def _template_pairs(wording: str) -> list[str]:
+    words = re.sub(r"[\W_]+", " ", wording.lower()).split()
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])} or set(words))
+
+
+def _sizes(pairs: int, least_dice: float) -> range:
+    """Numbers of bigrams with which a passage can match a template of ``pairs`` bigrams."""
+    ratio = least_dice / (2 - least_dice)
+    return range(math.ceil(pairs * ratio - 1e-9), math.floor(pairs / ratio + 1e-9) + 1)
+
+
+def telling_bigrams(templates: dict[str, tuple[str, ...]], least_dice: float) -> list[str]:
+    """Bigrams of which every match has at least one.
+
+    A match shares at least ``m`` of a template's ``n`` bigrams, so it has one
+    of any ``n - m + 1``. The longest are taken, as they are rare elsewhere.
+    """
+    chosen = set()
+    for wording in (w for own in templates.values() for w in own):
+        pairs = _template_pairs(wording)
+        fewest = min(math.ceil(least_dice * (len(pairs) + size) / 2 - 1e-9) for size in _sizes(len(pairs), least_dice))
+        chosen.update(sorted(pairs, key=len, reverse=True)[: len(pairs) - fewest + 1])
+    return sorted(chosen)
+
+
 def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]], least_dice: float) -> DataFrame:
     """One row for each template and number of bigrams that a match can have."""
     rows = []
     for license_id, wordings in templates.items():
         for wording in wordings:
-            words = re.sub(r"[\W_]+", " ", wording.lower()).split()
-            pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])} or set(words))
-            ratio = least_dice / (2 - least_dice)
-            for size in range(math.ceil(len(pairs) * ratio - 1e-9), math.floor(len(pairs) / ratio + 1e-9) + 1):
-                rows.append((size, license_id, pairs))
+            pairs = _template_pairs(wording)
+            rows += [(size, license_id, pairs) for size in _sizes(len(pairs), least_dice)]
     return spark.createDataFrame(rows, "size int, license string, template array<string>")
 
 
@@ -76,9 +101,12 @@ def scan_licenses(
     known = template_table(docs.sparkSession, templates, least_dice)
     most_words = max(len(re.findall(r"[^\W_]+", w)) for own in templates.values() for w in own) * 3
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
+    # Sought at the start of words; two words of a paragraph may stand on neighbouring lines.
+    telling = "|".join(telling_bigrams(templates, least_dice)).replace(" ", r" *\n? *")
+    telling = rf"(?<![^ \n])(?:{telling})"
     # Bound in a lambda, the normalised text is computed once for lines and paragraphs.
     passages = F.explode(F.flatten(F.transform(F.array(plain), _passages)))
-    short = docs.select("doc_id", passages.alias("passage"))
+    short = docs.filter(plain.rlike(telling)).select("doc_id", passages.alias("passage")).filter(F.col("passage").rlike(telling))
     words = F.split(F.trim("passage"), " +")
     sized = short.select("doc_id", "passage", F.when(F.size(words) <= most_words, _bigrams(words)).alias("pairs"))
     # The templates are a fixed list of wordings, so their table is small.
