@@ -47,21 +47,31 @@ class ByteNetwork:
 
     def responses(self, windows: np.ndarray) -> list[np.ndarray]:
         """Responses of the filters of each width at every position of every window."""
-        span = windows.shape[1]
-        return [
-            sum(table[k][windows[:, k : span - width + 1 + k]] for k in range(width))
-            for width, table in zip(WIDTHS, self.tables)
-        ]
+        span, found = windows.shape[1], []
+        for width, table in zip(WIDTHS, self.tables):
+            total = np.take(table[0], windows[:, : span - width + 1], axis=0)
+            for k in range(1, width):
+                total += np.take(table[k], windows[:, k : span - width + 1 + k], axis=0)
+            found.append(total)
+        return found
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Language probabilities of each window."""
         out = np.empty((len(windows), len(self.languages)), np.float32)
         for at in range(0, len(windows), 256):  # keeps the responses in the processor's cache
-            pooled = np.concatenate([r.max(1) for r in self.responses(windows[at : at + 256])], axis=1)
+            pooled = np.concatenate([_largest(r) for r in self.responses(windows[at : at + 256])], axis=1)
             out[at : at + 256] = _softmax(np.maximum(pooled, 0) @ self.dense + self.bias)
         return out
 
 
+def _largest(responses: np.ndarray) -> np.ndarray:
+    """Largest response over all positions, by halves: much faster than ``max`` over a middle axis."""
+    while (n := responses.shape[1]) > 1:
+        # With an odd number, the middle position is in both halves.
+        responses = np.maximum(responses[:, : n - n // 2], responses[:, n // 2 :])
+    return responses[:, 0]
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(1, keepdims=True))
     return e / e.sum(1, keepdims=True)
