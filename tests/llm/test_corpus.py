@@ -171,6 +171,25 @@ def test_nearest_neighbours_reach_the_recall(spark):
     assert len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(best)
 
 
+def test_search_over_many_leaves_settles_ties_by_id():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 24))
+    points = centres[rng.integers(0, 40, 5000)] + rng.normal(scale=0.3, size=(5000, 24))
+    points[1000:2500] = points[7]  # more copies than a leaf holds
+    ids = rng.permutation(5000)
+    asked = np.flatnonzero(ids % 20 == 0)
+    longest = np.linalg.norm(points, axis=1).max()
+    found, scores = neighbours.search(ids, points, ids[asked], points[asked], longest, 20)
+    hits = 0
+    for q, own, given in zip(asked, found, scores):
+        exact = (points * points[q]).sum(1)
+        exact[q] = -np.inf
+        best = np.lexsort((ids, -exact))[:20]
+        hits += len(set(ids[best]) & set(own))
+        assert np.allclose(given, [exact[ids == i][0] for i in own]) and (np.diff(given) <= 0).all()
+    assert hits >= 0.9 * 20 * len(asked)
+
+
 def make_labelled(spark):
     # Made-up sentences: shouted junk is of low quality, "grumble" stands for an insult.
     plain = ["the calm river runs past women and men of the village.", "a small boat waits near the old stone bridge."]

@@ -26,7 +26,7 @@ from workledger.sources.storage import checkpointed
 
 NEIGHBOURS = 20
 PROJECTIONS = 8
-LEAF_VECTORS = 128
+LEAF_VECTORS = 512
 #: Chance that a true neighbour has been seen when the search stops.
 CONFIDENCE = 0.98
 INDEX_BLOCK, QUERY_CHUNK = 25_000, 2_000
@@ -52,6 +52,8 @@ def search(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ids and inner products of the ``k`` best found for each query; missing ones have a score of -inf."""
+    by_id = np.argsort(ids)  # a smaller row is then a smaller id, which settles ties
+    ids, vectors = ids[by_id], vectors[by_id]
     directions = np.random.default_rng(13).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
     level = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
     points = np.column_stack([vectors, level]) @ directions
@@ -62,27 +64,35 @@ def search(
     apart = np.stack([(np.maximum(np.maximum(a - asked, asked - b), 0) ** 2).sum(1) for a, b in zip(low, high)], axis=1)
     order = np.argsort(apart, axis=1, kind="stable")
     lengths = (queries**2).sum(1)
+    digits = 12 - math.ceil(math.log10(np.clip(longest * np.sqrt(lengths.max()), 1e-100, 1e100)))
     best = np.full((len(queries), k), -np.inf)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+    best_rows = np.zeros((len(queries), k), np.int64)
     active = np.arange(len(queries))
     for turn in range(len(leaves)):
         nearest = order[active, turn]
         true = np.maximum(lengths[active] + longest**2 - 2 * best[active, -1], 1e-12)
-        active = active[~(chi_square(apart[active, nearest] / true) >= CONFIDENCE)]
-        if not len(active):
-            break
-        nearest = order[active, turn]
+        go_on = chi_square(apart[active, nearest] / true) < CONFIDENCE
+        active, nearest = active[go_on], nearest[go_on]
         for leaf in np.unique(nearest):
             who, rows = active[nearest == leaf], leaves[leaf]
-            scores = np.einsum("qd,vd->qv", queries[who], vectors[rows], optimize=True)
+            # Products of equal vectors can differ in their last bits here, which must not decide ties.
+            scores = np.round(queries[who] @ vectors[rows].T, digits)
             scores[query_ids[who][:, None] == ids[rows][None]] = -np.inf
-            better = (scores >= best[who, -1:]).any(1)
-            who, scores = who[better], scores[better]
-            every = np.concatenate([best[who], scores], axis=1)
-            names = np.concatenate([best_ids[who], np.broadcast_to(ids[rows], scores.shape)], axis=1)
-            first = np.lexsort((names, -every), axis=1)[:, :k]
-            best[who], best_ids[who] = np.take_along_axis(every, first, 1), np.take_along_axis(names, first, 1)
-    return best_ids, best
+            bound = best[who, -1]
+            if len(rows) > k:
+                bound = np.maximum(bound, np.partition(scores, -k, axis=1)[:, -k])
+            owner, column = np.nonzero(scores >= bound[:, None])
+            better = np.unique(owner)
+            who, owner, scores = who[better], np.searchsorted(better, owner), scores[owner, column]
+            owner = np.concatenate([np.repeat(np.arange(len(who)), k), owner])
+            scores = np.concatenate([best[who].ravel(), scores])
+            places = np.concatenate([best_rows[who].ravel(), rows[column]])
+            ranked = np.lexsort((places, -scores, owner))
+            first = ranked[np.searchsorted(owner[ranked], np.arange(len(who)))[:, None] + np.arange(k)]
+            best[who], best_rows[who] = scores[first], places[first]
+    for i in range(k):  # full precision, by the same steps for every pair
+        best[:, i] = np.where(np.isfinite(best[:, i]), (queries * vectors[best_rows[:, i]]).sum(1), -np.inf)
+    return ids[best_rows], best
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, *, k: int = NEIGHBOURS) -> DataFrame:
