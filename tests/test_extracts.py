@@ -47,6 +47,36 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     assert_same_rows(spark_rows(out), duck_rows(root, ex.ACTIVITY_STRUCTURE_SQL))
 
 
+def test_backfill_equals_the_export_when_calendar_columns_disagree(spark, scratch):
+    fact = spark.createDataFrame(
+        [(20240105, 1, "Work", 2.0), (20240106, 1, "Work", 3.0), (20240107, 2, "Work", 4.0)],
+        "date_id long, employee_id long, activity_type string, hours_worked double",
+    )
+    cal = spark.createDataFrame(
+        [(20240105, "2024-01-05", 2024, 1), (20240106, "2024-03-06", 2024, 1), (20240107, "2024-01-07", 2024, None)],
+        "date_id long, date string, year int, month int",
+    )
+    types = spark.createDataFrame([("Work", "WORK")], "time_type_id string, time_type string")
+    done = [
+        spark_rows(write(fact, cal, types, os.path.join(scratch, write.__name__), sources=[], as_of="2024-06-15"))
+        for write in (ex.export_activity_structure, ex.backfill_activity_structure)
+    ]
+    assert len(done[0]) == 3
+    assert_same_rows(done[1], done[0])
+
+
+def test_extracts_can_use_columns_that_no_schema_declares(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    days = spark.createDataFrame([(1, "x", 2024), (2, "y", 2024)], "date_id long, holiday string, year int")
+    days.write.parquet(os.path.join(raw, "hr_dim_date.parquet"))
+    out = ex.extract_dimension(spark, raw, scratch, "hr_dim_date", columns='["holiday"]', where="holiday > 'x'")
+    assert spark_rows(out) == [("y",)]
+    facts = spark.createDataFrame([(5, "a", 2024, 5)], "employee_id long, shift string, year int, month int")
+    facts.write.parquet(os.path.join(raw, "hr_fact_table.parquet"))
+    out = ex.extract_recent_facts(spark, raw, scratch, "activity", as_of="2024-06-15", columns='["shift"]')
+    assert spark_rows(out) == [("a",)]
+
+
 def test_export_replaces_months_absent_from_the_rerun(spark, scratch):
     root = data_dir("sf0.001")
     fact, cal, types, sources = _structure_inputs(spark, root)

@@ -10,6 +10,7 @@ CASES = [
     (lr.quarterly_known_project_hours_job, lr.QUARTERLY_KNOWN_PROJECT_HOURS_SQL),
     (lr.department_project_avg_hours_job, lr.DEPARTMENT_PROJECT_AVG_HOURS_SQL),
     (lr.overloaded_days_job, lr.OVERLOADED_DAYS_SQL),
+    (lr.shared_trailing_project_reports_job, lr.SHARED_PROJECT_REPORTS_SQL),
     (lr.monthly_activity_avg_hours_job, lr.MONTHLY_ACTIVITY_AVG_HOURS_SQL),
     (lr.enrich_month_wide_job, lr.ENRICH_MONTH_WIDE_SQL),
     (lr.enrich_month_narrow_job, lr.ENRICH_MONTH_NARROW_SQL),

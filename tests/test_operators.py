@@ -97,9 +97,11 @@ def test_month_range_strict_and_lenient(spark, scratch):
 def test_shared_project_reports_agree_with_separate_runs(spark, scratch):
     root = data_dir("odd")
     t = Tables(spark, root)
-    out = lr.trailing_project_reports(
-        t("hr_fact_table"), t("hr_dim_date"), t("hr_dim_employee"), t("dim_project"), scratch, as_of="2025-06-15"
-    )
+    names = ("hr_fact_table", "hr_dim_date", "hr_dim_employee", "dim_project")
+    sources = [t.path(name) for name in names]
+    with pytest.raises(ValueError):
+        lr.trailing_project_reports(*map(t, names), sources[0], as_of="2025-06-15", sources=sources)
+    out = lr.trailing_project_reports(*map(t, names), scratch, as_of="2025-06-15", sources=sources)
     assert_same_rows(spark_rows(out["quarterly_known_project_hours"]), duck_rows(root, lr.QUARTERLY_KNOWN_PROJECT_HOURS_SQL))
     assert_same_rows(spark_rows(out["department_project_avg_hours"]), duck_rows(root, lr.DEPARTMENT_PROJECT_AVG_HOURS_SQL))
     assert_same_rows(spark_rows(out["overloaded_days"]), duck_rows(root, lr.OVERLOADED_DAYS_SQL))

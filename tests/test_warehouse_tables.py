@@ -52,6 +52,17 @@ def test_load_rejects_null_repeated_and_long_rows(spark, scratch):
     assert reasons == ["department_name longer than 100", "null key", "repeated key", "repeated key"]
 
 
+def test_loading_a_dimension_again_adds_nothing(spark, scratch):
+    schema = "department_id long, department_name string, description string"
+    first = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema)
+    more = spark.createDataFrame([(2, "b", None), (3, "c", None)], schema)
+    wt.create_star_schema(spark, os.path.join(scratch, "wh"), "wh_again", {"dim_department": first.schema})
+    for rows, counts in [(first, (2, 2, 0)), (first, (2, 0, 2)), (more, (2, 1, 1))]:
+        out = wt.load_dimension_tables(spark, {"dim_department": rows}, "wh_again", os.path.join(scratch, "q"))
+        assert [tuple(r)[1:] for r in out.collect()] == [counts]
+    assert sorted(r[0] for r in spark.table("wh_again.dim_department").collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_activity_facts_matches_sql(spark, scale):
     root = data_dir(scale)

@@ -47,8 +47,6 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, mater
 HOT_KEY_SHARE = 0.01
 #: Share of fact rows sampled to find hot keys; the sample only picks keys, every row is joined.
 HOT_KEY_SAMPLE = 0.01
-#: Slices a hot key's fact rows are spread over in a salted join.
-HOT_KEY_SALTS = 32
 
 
 def hot_keys(
@@ -56,20 +54,20 @@ def hot_keys(
 ) -> DataFrame:
     """Key values holding more than ``share`` of a sample of the facts, as a small stored table.
 
-    Only the key column is read. The result has at most ``1 / share + 1``
+    Only the key column is read. The result has fewer than ``1 / share``
     rows, a bound that makes it safe to broadcast.
     """
     sample = fact.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     total = sample.count()
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > F.lit(share * total))
-    return checkpointed(hot.select(key).limit(int(1 / share) + 1))
+    return checkpointed(hot.select(key))
 
 
 def salted_join(
-    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *, hot: DataFrame, salts: int = HOT_KEY_SALTS
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *, hot: DataFrame, salts: int | None = None
 ) -> DataFrame:
-    """Shuffle join that spreads each hot key's fact rows over ``salts`` tasks.
+    """Shuffle join that spreads each hot key's fact rows over ``salts`` tasks, by default all tasks of a shuffle.
 
     ``hot`` holds the hot key values (a bounded table, see ``hot_keys``); it
     is broadcast to mark hot rows on both sides. Fact rows of a hot key get
@@ -78,6 +76,7 @@ def salted_join(
     keep salt 0 and join as usual. The fact is read once and every row is
     joined.
     """
+    salts = salts or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
     salted_fact = (
         fact.join(marks, key, "left")

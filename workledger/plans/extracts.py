@@ -29,7 +29,7 @@ from workledger.sources.storage import (
     write_overwrite,
     write_partitioned,
 )
-from workledger.sources.tables import Tables, dated_within, scan_month_range, scan_table, select_columns, table_path
+from workledger.sources.tables import Tables, dated_within, scan_month_range, select_columns, table_path
 
 log = logging.getLogger("workledger.extracts")
 
@@ -93,13 +93,14 @@ def export_activity_structure(
     return _read_back(fact.sparkSession, dest, STRUCTURE)
 
 
-def _month_folder(dest: str, year: int, month: int) -> str:
-    return f"{dest.rstrip('/')}/year={year}/month={month}"
+def _month_folder(dest: str, year: int | None, month: int | None) -> str:
+    names = ["__HIVE_DEFAULT_PARTITION__" if part is None else part for part in (year, month)]
+    return f"{dest.rstrip('/')}/year={names[0]}/month={names[1]}"
 
 
-def _done_marker(dest: str, year: int, month: int) -> str:
+def _done_marker(dest: str, year: int | None, month: int | None) -> str:
     # Names starting with "_" are hidden from Spark's readers.
-    return f"{dest.rstrip('/')}/_complete/{year}-{month:02d}"
+    return f"{dest.rstrip('/')}/_complete/{year}-{month if month is None else f'{month:02d}'}"
 
 
 def backfill_activity_structure(
@@ -118,8 +119,10 @@ def backfill_activity_structure(
 
     Each step replaces one month folder and then records the month as
     complete. A restart skips recorded months and redoes any month that was
-    written only in part. Each step reads only the facts whose ``date_id``
-    lies in its month, a range the Parquet statistics use to skip row groups.
+    written only in part. Months are those that the calendar's rows name, as
+    in the export. Each step reads only the facts between the smallest and the
+    largest ``date_id`` of its month, a range the Parquet statistics use to
+    skip row groups.
     Months are independent, so up to ``parallel_steps`` steps run as
     concurrent Spark jobs. ``max_steps`` bounds the months done in one call,
     for scheduled runs.
@@ -131,19 +134,21 @@ def backfill_activity_structure(
         F.col("date") >= F.lit(start)
     )
     # The calendar months of the window: a list bounded by the calendar, not by the facts.
-    wanted = sorted((r[0], r[1]) for r in cal.select(F.year("date"), F.month("date")).distinct().collect())
-    todo = [ym for ym in wanted if not path_exists(spark, _done_marker(dest, *ym))]
+    wanted = cal.groupBy("year", "month").agg(F.min("date_id"), F.max("date_id")).orderBy("year", "month").collect()
+    todo = [m for m in wanted if not path_exists(spark, _done_marker(dest, m["year"], m["month"]))]
     if max_steps is not None:
         todo = todo[:max_steps]
     calendar = sized_broadcast(cal)
     time_types = sized_broadcast(dim_time_type.select("time_type_id", "time_type"))
 
-    def step(year: int, month: int) -> None:
-        lo, hi = year * 10000 + month * 100 + 1, year * 10000 + month * 100 + 31
-        month_facts = fact.filter(F.col("date_id").between(lo, hi)).select(
+    def step(year: int | None, month: int | None, first: int | None, last: int | None) -> None:
+        in_range = F.col("date_id").between(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))
+        month_facts = fact.filter(in_range).select(
             "date_id", "employee_id", "activity_type", "hours_worked"
         )
-        month_days = calendar.filter((F.year("date") == year) & (F.month("date") == month))
+        month_days = calendar.filter(
+            F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month))
+        )
         rows = month_facts.join(month_days, "date_id").join(
             time_types, F.col("activity_type") == F.col("time_type_id")
         )
@@ -153,7 +158,7 @@ def backfill_activity_structure(
         mark_done(spark, _done_marker(dest, year, month))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_steps)) as pool:
-        for done in [pool.submit(step, y, m) for y, m in todo]:
+        for done in [pool.submit(step, *month) for month in todo]:
             done.result()
     return _read_back(spark, dest, STRUCTURE)
 
@@ -192,14 +197,14 @@ def extract_dimension(
 ) -> DataFrame:
     """Copy a lake dimension to ``<silver>/selected_dim_table_columns/<table>``, filtered then projected.
 
-    ``where`` is SQL from trusted job configuration. Analysis errors (an
+    Every column that the dimension's files hold can be used. ``where`` is SQL from trusted job configuration. Analysis errors (an
     unknown table, column or a bad predicate) are reported and raised before
     anything is written.
     """
     dest = f"{silver_root.rstrip('/')}/selected_dim_table_columns/{table}"
     cols = _parse_columns(columns)
     try:
-        df = _filter_then_project(scan_table(spark, raw_root, table), where, cols)
+        df = _filter_then_project(spark.read.parquet(table_path(raw_root, table)), where, cols)
         df.schema  # analyse now, so errors surface before any write
         write_overwrite(df, dest, sources=[table_path(raw_root, table)])
     except AnalysisException as err:
@@ -234,7 +239,7 @@ def extract_recent_facts(
     last = window_start(as_of, 0)
     dest = f"{silver_root.rstrip('/')}/{base}/selected_fact_table"
     cols = _parse_columns(columns)
-    facts = scan_month_range(spark, raw_root, (first.year, first.month), (last.year, last.month), strict=strict)
+    facts = scan_month_range(spark, raw_root, (first.year, first.month), (last.year, last.month), strict=strict, all_columns=True)
     try:
         out = _filter_then_project(facts, where, cols)
         if not cols:

@@ -15,6 +15,7 @@ the tests run them in DuckDB to check the Spark plans.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,7 @@ from workledger.functions.dates import (
 from workledger.operators.aggregates import aggregate, aggregate_with_lookups, exceeds, ratio, settled
 from workledger.operators.joins import join_star
 from workledger.operators.ranking import consecutive_day_runs, top_k_with_ties
+from workledger.sources.storage import refuse_overlap, scratch_path
 from workledger.sources.tables import Tables, dated_within, filed_in_month, filed_in_months
 
 #: Reporting date of the standard runs over the shipped tables.
@@ -487,6 +489,7 @@ def trailing_project_reports(
     as_of: str | dt.date | None = None,
     months: int = TRAILING_MONTHS,
     above: float = OVERLOAD_HOURS,
+    sources: list[str],
 ) -> dict[str, DataFrame]:
     """Write the three known-project reports from one shared, cached aggregate.
 
@@ -494,9 +497,11 @@ def trailing_project_reports(
     kept in memory and on disk while the quarterly totals, the
     department-project averages and the overloaded days are derived from
     them, and released afterwards. Returns each report as read back from
-    ``<dest_root>/<report>``.
+    ``<dest_root>/<report>``. A destination that overlaps one of ``sources``
+    is refused before anything is written.
     """
     spark = fact.sparkSession
+    refuse_overlap(spark, dest_root, sources)
     days = employee_project_days(fact, dim_date, dim_employee, dim_project, as_of=as_of, months=months)
     shared = days.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -518,6 +523,17 @@ def trailing_project_reports(
     return {name: spark.read.parquet(f"{dest_root.rstrip('/')}/{name}") for name in reports}
 
 
+def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all project reports in one table, named in ``report``; columns a report lacks are NULL."""
+    hours = ("total_hours_worked", "avg_hours_worked", "daily_hours")
+    parts = [
+        rows.withColumnsRenamed({name: "hours" for name in hours}).withColumn("report", F.lit(report))
+        for report, rows in reports.items()
+    ]
+    stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select("report", "employee_id", "department", "project_name", "date", "year", "quarter", "hours")
+
+
 # ---------------------------------------------------------------------------
 # Standard runs over a storage root.
 
@@ -547,6 +563,19 @@ def department_project_avg_hours_job(spark: SparkSession, root: str, as_of=STAND
     )
 
 
+def shared_trailing_project_reports_job(
+    spark: SparkSession, root: str, as_of=STANDARD_AS_OF, months=TRAILING_MONTHS, above=OVERLOAD_HOURS, dest=None
+):
+    t = _lake(spark, root)
+    names = ("hr_fact_table", "hr_dim_date", "hr_dim_employee", "dim_project")
+    return stack_reports(
+        trailing_project_reports(
+            *map(t, names), dest or scratch_path(spark, "project_reports"),
+            as_of=as_of, months=months, above=above, sources=list(map(t.path, names)),
+        )
+    )
+
+
 def overloaded_days_job(spark: SparkSession, root: str, as_of=STANDARD_AS_OF, months=TRAILING_MONTHS, above=OVERLOAD_HOURS):
     t = _lake(spark, root)
     return overloaded_days(
@@ -666,6 +695,18 @@ GROUP BY 1, 2, 3, 4
 HAVING round(SUM(f.hours_worked), 6) > 10
 """
 
+SHARED_PROJECT_REPORTS_SQL = f"""
+SELECT 'quarterly_known_project_hours' AS report, CAST(NULL AS BIGINT) AS employee_id, department,
+       CAST(NULL AS VARCHAR) AS project_name, CAST(NULL AS DATE) AS date, year, quarter, total_hours_worked AS hours
+FROM ({QUARTERLY_KNOWN_PROJECT_HOURS_SQL})
+UNION ALL
+SELECT 'department_project_avg_hours', NULL, department, project_name, NULL, NULL, NULL, avg_hours_worked
+FROM ({DEPARTMENT_PROJECT_AVG_HOURS_SQL})
+UNION ALL
+SELECT 'overloaded_days', employee_id, department, project_name, date, NULL, NULL, daily_hours
+FROM ({OVERLOADED_DAYS_SQL})
+"""
+
 MONTHLY_ACTIVITY_AVG_HOURS_SQL = """
 SELECT e.department, f.activity_type, AVG(f.hours_worked) AS avg_hours_worked
 FROM hr_fact_table f

@@ -102,16 +102,24 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def label_dimension_rows(table: str, dim: DataFrame) -> DataFrame:
-    """The dimension's rows with a ``reject_reason``: NULL key, repeated key or over-long text; NULL when loadable."""
+def label_dimension_rows(table: str, dim: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The dimension's rows with a ``reject_reason``; NULL when loadable.
+
+    Rejected are a NULL key, a repeated key, a key that ``loaded`` (the rows
+    of the target table) holds already, and over-long text.
+    """
     key = schemas.PRIMARY_KEYS.get(table, dim.columns[0])
     # Rows per key value, counted with partial aggregation and joined back, so
     # even a key repeated on a large share of the rows is split across tasks.
     counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
     with_counts = join_dimension(dim, counts, key, "left")
     checks = [(F.col(key).isNull(), "null key"), (F.col("_key_rows") > 1, "repeated key")]
+    if loaded is not None:
+        present = loaded.select(key).distinct().withColumn("_loaded", F.lit(True))
+        with_counts = join_dimension(with_counts, present, key, "left")
+        checks.append((F.col("_loaded"), "key already loaded"))
     checks += _text_violations(table, dim)
-    return with_counts.withColumn("reject_reason", _first_reason(checks)).drop("_key_rows")
+    return with_counts.withColumn("reject_reason", _first_reason(checks)).drop("_key_rows", "_loaded")
 
 
 def load_dimension_tables(
@@ -119,13 +127,14 @@ def load_dimension_tables(
 ) -> DataFrame:
     """Append each dimension's loadable rows to its typed table and quarantine the rest.
 
+    Loading the same rows again rejects them all, as their keys are there already.
     Returns one row per dimension: rows read, loaded and rejected. Each
     labelled dimension is checkpointed once, so the load, the quarantine and
     the counts read the same rows.
     """
 
     def load(table: str, dim: DataFrame) -> DataFrame:
-        labelled = checkpointed(label_dimension_rows(table, dim))
+        labelled = checkpointed(label_dimension_rows(table, dim, spark.table(f"`{database}`.`{table}`")))
         ok = labelled.filter(F.col("reject_reason").isNull()).select(*dim.columns)
         insert_select(spark, f"`{database}`.`{table}`", ok)
         labelled.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(

@@ -49,7 +49,7 @@ class Tables:
     ``layout`` places every table under the root (``{root}`` and ``{name}``
     are filled in); ``locations`` names the path of individual tables, for
     lakes whose folders are named otherwise, such as
-    ``{"hr_dim_date": "abfss://raw@account/hr_dim_table/dim_date"}``.
+    ``{"hr_dim_date": "s3a://lake/calendar"}``.
     """
 
     def __init__(
@@ -80,12 +80,14 @@ def scan_month_range(
     last: tuple[int, int],
     *,
     strict: bool = False,
+    all_columns: bool = False,
     name: str = "hr_fact_table",
 ) -> DataFrame:
     """Facts filed in the month folders from ``first`` to ``last``, both included.
 
     Missing folders are skipped; with ``strict`` a missing folder of a
-    partitioned dataset is an error.
+    partitioned dataset is an error. With ``all_columns`` the files' own
+    columns are read, not just the declared ones.
     """
     if strict:
         base = table_path(root, name)
@@ -94,7 +96,8 @@ def scan_month_range(
         ]
         if missing:
             raise FileNotFoundError(f"month folders missing under {base}: {', '.join(missing)}")
-    return scan_table(spark, root, name).filter(filed_in_months(first, last))
+    facts = spark.read.parquet(table_path(root, name)) if all_columns else scan_table(spark, root, name)
+    return facts.filter(filed_in_months(first, last))
 
 
 def dated_within(fact: DataFrame, calendar: DataFrame) -> DataFrame:
