@@ -82,6 +82,12 @@ def test_packed_pieces_give_back_all_tokens(spark):
     assert max(filled.values()) <= packing.SEQUENCE_TOKENS
 
 
+def test_packed_documents_hold_their_tokens(spark):
+    packed = packing.pack_documents(make_docs(spark, ["one two three"]), RANKS).collect()
+    ids = np.frombuffer(packed[0]["ids"], "<u4").tolist()
+    assert packing.load_encoding(RANKS).decode(ids[:-1]) == "one two three" and ids[-1] == packing.END_ID
+
+
 def test_mix_meets_its_quotas():
     flow = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 50}, {"a": 150, "b": 150})
     assert flow == {("a",): 100, ("a", "b"): 150, ("b",): 50}

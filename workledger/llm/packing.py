@@ -193,15 +193,17 @@ def pack(pieces: DataFrame, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
 
 
 def pack_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Pieces of all ``docs`` with their place in the packed sequences, as checksums of their tokens.
+    """Pieces of all ``docs`` with their token ids and their place in the packed sequences.
 
-    The token ids themselves are in ``tokenized_pieces``; pack those to write sequences.
+    The pieces of one ``sequence_id`` in the order of ``offset`` are a sequence to train on.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    pieces = tokenized_pieces(docs.select("doc_id", "text"), rank_file)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack(tokenized_pieces(docs.select("doc_id", "text"), rank_file))
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    """Pack all documents into sequences of at most 1024 tokens, and show each piece's ids as a checksum."""
+    packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
