@@ -28,7 +28,7 @@ from workledger.llm import (
 DOCS = "doc_id long, text string, lang string, source string, score string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE)
 # Made-up texts: nulls, blanks, repeats, odd white space and one very long text.
-ODD = [None, "", " ", "  a  b\n\n c ", "one two three", "one two three", "It's 3x  don't x 　y", "<|endoftext|> a", "word " * 60_000]
+ODD = [None, "", " ", "  a  b\n\n c ", "one two three", "one two three", "It's 3x  don't x 　y", "<|endoftext|> a", "a <|endoftext|> b  <|endoftext|>", "word " * 60_000]
 
 
 def make_docs(spark, texts):
@@ -69,7 +69,6 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_packed_pieces_give_back_all_tokens(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(packing.tokenized_pieces(make_docs(spark, ODD), RANKS)).collect()
     for i, text in enumerate(ODD):
         own = sorted((r for r in pieces if r["doc_id"] == i), key=lambda r: r["start"])

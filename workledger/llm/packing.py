@@ -14,6 +14,7 @@ import base64
 import functools
 import heapq
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ END_ID = 0
 #: Pieces of one length ranked together, at least, before the length is split into slices.
 ROWS_PER_SLICE = 1_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Tokens of this vocabulary that stand for a whole mark in a text, beside those of the rank file.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # The public split pattern of this vocabulary, and the white space it knows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -43,7 +46,8 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a rank file."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    name = os.path.basename(path)
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 @functools.lru_cache(maxsize=2)
@@ -78,10 +82,11 @@ def encode_texts(texts: pa.Array, encoding: tiktoken.Encoding) -> list[np.ndarra
     Most tokens of a text start at a blank between two words, where the
     vocabulary never joins tokens. Texts are cut there and every distinct
     stretch is encoded once for the whole batch. Texts that hold a blank next
-    to other white space (or the cut mark) are encoded as they are.
+    to other white space, an added token or the cut mark are encoded as they are.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    odd = pc.match_substring_regex(texts, f" {SPACE}|{SPACE} |\\x00").to_numpy(zero_copy_only=False)
+    added = "|".join(map(re.escape, ADDED_TOKENS))
+    odd = pc.match_substring_regex(texts, f" {SPACE}|{SPACE} |\\x00|{added}").to_numpy(zero_copy_only=False)
     marked = pc.replace_substring(pc.if_else(pa.array(odd), "", texts), " ", "\x00 ")
     stretches = pc.split_pattern(marked, "\x00")
     coded = stretches.flatten().dictionary_encode()
@@ -90,7 +95,7 @@ def encode_texts(texts: pa.Array, encoding: tiktoken.Encoding) -> list[np.ndarra
     out, bounds, codes = [], stretches.offsets.to_numpy(), coded.indices.to_numpy()
     for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
         if odd[row]:
-            out.append(np.array(encoding.encode_ordinary(texts[row].as_py()), np.uint32))
+            out.append(np.array(encoding.encode(texts[row].as_py(), allowed_special="all"), np.uint32))
             continue
         own = codes[a - bounds[0] : b - bounds[0]]
         n = lengths[own]
