@@ -105,6 +105,20 @@ def test_mix_repeats_documents_and_keeps_columns(spark):
         assert abs(taken[source] - target) <= 0.02 * target
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_fills_up_behind_a_long_document(spark, seed):
+    # Made-up sizes: one document is longer than all that is to be taken.
+    sized = spark.createDataFrame([(i, ["a"], 50_000 if i == 0 else 50) for i in range(1001)], "doc_id long, sources array<string>, size long")
+    plan = mixing.plan_mix(sized, {"a": 20_000}, seed=seed)
+    taken = mixing.with_copies(sized, sized["sources"], plan, seed=seed).agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+    assert abs(taken - 20_000) <= 50
+
+
+def test_mix_passes_over_what_does_not_fit():
+    assert mixing.fill([5, 100, 4, 3, 2], 10) == [0, 2]
+    assert mixing.fill([12, 30], 10) == [0] and mixing.fill([30], 10) == []
+
+
 def test_licence_lines_are_found(spark):
     # Made-up documents around real notices.
     docs = make_docs(spark, [None, "", "some text\nreleased under the MIT license\nmore", "under the license of nobody", "All rights reserved."])

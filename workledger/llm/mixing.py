@@ -8,7 +8,9 @@ left. Documents then fill the flow of their pattern in a seeded order.
 
 Only one row per pattern reaches the driver. The seeded order works on
 hash slots: each document falls into one of ``SLOTS`` slots of its pattern,
-and whole slots are taken. Rows that share an id are taken together.
+and whole slots are taken. A slot larger than what is still missing is passed
+over, so one long document doesn't keep the later ones out. Rows that share an
+id are taken together.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import math
 from collections import deque
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.sources.storage import checkpointed
@@ -116,13 +120,42 @@ def _slot(doc_id: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(SLOTS))
 
 
+def fill(sizes: list[int], room: int) -> list[int]:
+    """Positions of the ``sizes`` that are taken, in order, to fill ``room``.
+
+    Sizes that don't fit into what is left are passed over. In the end one of
+    them is taken after all if that comes nearer to the room than leaving a gap.
+    Empty ones would always fit; they count up to the first that doesn't.
+    """
+    taken, passed = [], []
+    for at, size in enumerate(sizes):
+        if size <= room and (size or not passed):
+            taken.append(at)
+            room -= size
+        else:
+            passed.append(at)
+    closing = min(passed, key=lambda at: abs(sizes[at] - room), default=None)
+    if closing is not None and abs(sizes[closing] - room) < room:
+        taken.append(closing)
+    return taken
+
+
+def _fill_slots(slots: pd.DataFrame) -> pd.DataFrame:
+    """The slots taken of one pattern, as a bit for each in words of 64."""
+    slots = slots.sort_values("slot")
+    taken = slots["slot"].to_numpy()[fill(slots["size"].tolist(), int(slots["rest"].iloc[0]))]
+    bits = np.zeros(SLOTS, np.uint8)
+    bits[taken] = 1
+    words = np.packbits(bits, bitorder="little").view("<i8")
+    return pd.DataFrame({"pattern": [slots["pattern"].iloc[0]], "extra": [words]})
+
+
 def plan_mix(
     sized: DataFrame, quotas: dict[str | None, float], *, max_copies: int = MAX_COPIES, seed: int = SEED
 ) -> DataFrame:
-    """For each pattern: ``copies`` of all its documents, and the slots whose documents get one more.
+    """For each pattern: ``copies`` of all its documents, and the slots whose documents get one ``extra``.
 
-    These are the slots up to ``last_slot``, as long as they fit into the
-    flow, and ``closing_slot``, whose size comes nearest to what is missing.
+    These are a bit for each slot, 8 KiB a pattern, or null if there are none.
 
     ``sized`` has ``doc_id``, ``sources`` (sorted, distinct array) and ``size``.
     """
@@ -133,22 +166,14 @@ def plan_mix(
     totals = slots.groupBy("sources").agg(F.sum("size").alias("size")).orderBy("sources").collect()
     flow = route({tuple(r["sources"]): r["size"] for r in totals}, quotas, max_copies)
     rows = [
-        (list(k), *(divmod(flow[tuple(k)], size) if size else (0, 0)))
-        for k, size in ((r["sources"], r["size"]) for r in totals)
+        (at, list(k), *(divmod(flow[tuple(k)], size) if size else (0, 0)))
+        for at, (k, size) in enumerate((r["sources"], r["size"]) for r in totals)
     ]
-    plan = spark.createDataFrame(rows, "sources array<string>, copies long, rest long")
-    running = slots.withColumn("upto", F.sum("size").over(Window.partitionBy("sources").orderBy("slot")))
-    running = running.join(F.broadcast(plan), "sources").filter(F.col("rest") > 0)
-    fits = F.col("upto") <= F.col("rest")
-    reached = F.max(F.when(fits, F.col("upto"))).over(Window.partitionBy("sources"))
-    missing = F.col("rest") - F.coalesce(reached, F.lit(0))
-    gap = F.abs(F.col("size") - missing)
-    cut = (
-        running.withColumn("closes", F.when(~fits & (gap < missing), F.struct(gap, "slot")))
-        .groupBy("sources")
-        .agg(F.max(F.when(fits, F.col("slot"))).alias("last_slot"), F.min("closes")["slot"].alias("closing_slot"))
-    )
-    return checkpointed(plan.join(cut, "sources", "left").select("sources", "copies", "last_slot", "closing_slot"))
+    plan = spark.createDataFrame(rows, "pattern long, sources array<string>, copies long, rest long")
+    open_ = slots.join(F.broadcast(plan), "sources").filter(F.col("rest") > 0).select("pattern", "slot", "size", "rest")
+    # A group is one pattern's slots, no more than SLOTS rows for any number of documents.
+    extra = open_.groupBy("pattern").applyInPandas(_fill_slots, "pattern long, extra array<long>")
+    return checkpointed(plan.join(extra, "pattern", "left").select("sources", "copies", "extra"))
 
 
 def with_copies(docs: DataFrame, sources: Column, plan: DataFrame, *, seed: int = SEED, copies_col: str = "copies") -> DataFrame:
@@ -159,10 +184,8 @@ def with_copies(docs: DataFrame, sources: Column, plan: DataFrame, *, seed: int
     """
     known = plan.select(*[F.col(c).alias(f"__mix_{c}") for c in plan.columns])
     slot = _slot(docs["doc_id"], seed)
-    extra = (
-        F.coalesce(slot <= F.col("__mix_last_slot"), F.lit(False))
-        | F.coalesce(slot == F.col("__mix_closing_slot"), F.lit(False))
-    ).cast("long")
+    word = F.get("__mix_extra", F.floor(slot / 64).cast("int"))
+    extra = F.coalesce(F.getbit(word, (slot % 64).cast("int")), F.lit(0)).cast("long")
     joined = docs.join(F.broadcast(known), sources == F.col("__mix_sources"), "left")
     return joined.withColumn(copies_col, F.coalesce("__mix_copies", F.lit(0)) + extra).drop(*known.columns)
 
