@@ -126,6 +126,23 @@ def test_licence_lines_are_found(spark):
     assert found == {(2, "MIT"), (4, "all-rights-reserved")}
 
 
+def test_licence_notices_inside_longer_lines_are_found(spark):
+    # Made-up documents around real notices, each on one line.
+    grant = licenses.TEMPLATES["MIT"][2]
+    program = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful."
+    texts = {
+        "Copyright 2024 Acme Corp. All rights reserved.": "all-rights-reserved",
+        f"MIT License Copyright (c) 2024 Acme Corp {grant} The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. " + "The software is provided as is. " * 20: "MIT",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0': "Apache-2.0",
+        program.format("", 2): "GPL-2.0",
+        program.format("", 3): "GPL-3.0",
+        program.format("Lesser ", "2.1"): "LGPL-2.1",
+        "Copyright 2024 Acme Corp. Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice": "BSD",
+    }
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(make_docs(spark, list(texts))).collect()}
+    assert found == set(enumerate(texts.values()))
+
+
 def test_licence_matches_equal_brute_force(spark):
     # Made-up notices: real wordings with words dropped, repeated or broken over two lines.
     def pairs(passage):
@@ -137,14 +154,20 @@ def test_licence_matches_equal_brute_force(spark):
         words = wording.split()
         for cut in range(len(words)):
             texts += [" ".join(words[:cut] + words[cut + 1 :]), " ".join(words[:cut]) + "\n" + " ".join(words[cut:]), " ".join(words[cut:])]
-    expected = set()
-    for i, text in enumerate(texts):
-        for name, own in licenses.TEMPLATES.items():
-            for a, b in itertools.product(map(pairs, [text, *text.split("\n")]), map(pairs, own)):
-                if a and 2 * len(a & b) / (len(a) + len(b)) >= 0.8:
-                    expected.add((i, name))
+    def matches(passages, name):
+        others = {tuple(o.split()) for o in licenses.NAMESAKES.get(name, ())}
+        mark = {tuple(licenses.MARKS[name].split())} if name in licenses.MARKS else set()
+        for a, b in itertools.product(map(pairs, passages), map(pairs, licenses.TEMPLATES[name])):
+            if a and not a & others and mark <= a and 2 * len(a & b) / (len(a) + len(b)) >= 0.8:
+                return True
+        return False
+
+    expected = {(i, name) for i, t in enumerate(texts) for name in licenses.TEMPLATES if matches([t, *t.split("\n")], name)}
     found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(make_docs(spark, texts)).collect()}
-    assert found == expected and len(expected) > 50
+    assert expected <= found and len(expected) > 50
+    for i, name in found - expected:  # a part of the text matches, though no whole line does
+        words = texts[i].split()
+        assert matches([" ".join(words[a:b]) for a, b in itertools.combinations(range(len(words) + 1), 2)], name)
 
 
 def test_url_rules_match_a_plain_lookup(spark):

@@ -1,17 +1,21 @@
 """Licence notices in documents, by Dice similarity over word bigrams.
 
-Lines, paragraphs and whole texts are normalised to lower-case words and
-compared with licence templates. Dice = 2 |A n B| / (|A| + |B|) can only
-reach a threshold if the sizes are close, so every template is listed under
-the sizes that it can match, and a join on the size finds the candidates. The
-scan is a plain DataFrame plan that shuffles nothing but the matches.
+Lines and paragraphs are normalised to lower-case words and compared with
+licence templates as a whole, and so are windows of a template's length within
+them, as notices often stand inside longer lines and full licence texts.
+Dice = 2 |A n B| / (|A| + |B|) can only reach a threshold if the sizes are close,
+so every template is listed under the sizes that it can match whole passages
+with, and under its telling bigrams for windows; one join finds all candidates.
+The scan is a plain DataFrame plan that shuffles nothing but the matches.
 
 A match must share so many bigrams with its template that it can't lack all of
-a few chosen ones. Only passages with such a bigram are split into words.
+a few chosen ones. Only passages with such a bigram are split into words, and
+windows are laid so that the bigram stands where the template has it.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-# Usual wordings of public licences and notices.
+# Usual wordings of public licences and notices. Full texts are known by their title or a sentence of their own.
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
@@ -31,17 +35,91 @@ TEMPLATES = {
         "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Released under the Apache License 2.0.",
+        "Apache License Version 2.0, January 2004",
+    ),
+    "BSD": (
+        "Licensed under the BSD License.",
+        "Released under the BSD License.",
+        "governed by a BSD-style license",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+    ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "GPL-2.0": (
+        "Licensed under the GNU General Public License, version 2.",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version.",
+        "GNU General Public License version 2 as published by",
+        "GNU General Public License Version 2, June 1991",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License, version 3.",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.",
+        "GNU General Public License Version 3, 29 June 2007",
+    ),
+    "AGPL-3.0": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+    ),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+    ),
+    "CC-BY-4.0": (
+        "Licensed under CC BY 4.0.",
+        "licensed under a Creative Commons Attribution 4.0 International License.",
+    ),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
 
+# Bigrams that tell a licence's near namesakes: a passage with one of them, up to a word before
+# or two words after it, is not this licence.
+NAMESAKES = {
+    "GPL-2.0": ("version 3", "lesser general", "library general", "affero general"),
+    "GPL-3.0": ("version 2", "lesser general", "library general", "affero general"),
+    "AGPL-3.0": ("gnu general", "lesser general"),
+    "LGPL-2.1": ("version 3", "gnu general", "affero general"),
+    "LGPL-3.0": ("version 2", "gnu general", "affero general"),
+    "CC-BY-4.0": ("attribution sharealike", "attribution noncommercial", "attribution noderivatives"),
+    "CC-BY-SA-4.0": ("attribution noncommercial", "noncommercial sharealike", "attribution 4"),
+    "CC-BY-NC-4.0": ("attribution sharealike", "noncommercial sharealike", "noncommercial noderivatives", "attribution 4"),
+}
+
+# Bigrams without which a passage is not this licence, as a line may break off before its version.
+MARKS = {"GPL-2.0": "version 2", "LGPL-2.1": "version 2", "LGPL-3.0": "version 3"}
+
 
 def _bigrams(words: Column) -> Column:
     """Distinct pairs of neighbouring words; a single word stands for itself."""
@@ -56,8 +134,12 @@ def _passages(plain: Column) -> Column:
     return F.array_union(F.split(plain, "\n"), paragraphs)
 
 
+def _template_words(wording: str) -> list[str]:
+    return re.sub(r"[\W_]+", " ", wording.lower()).split()
+
+
 def _template_pairs(wording: str) -> list[str]:
-    words = re.sub(r"[\W_]+", " ", wording.lower()).split()
+    words = _template_words(wording)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])} or set(words))
 
 
@@ -67,28 +149,56 @@ def _sizes(pairs: int, least_dice: float) -> range:
     return range(math.ceil(pairs * ratio - 1e-9), math.floor(pairs / ratio + 1e-9) + 1)
 
 
-def telling_bigrams(templates: dict[str, tuple[str, ...]], least_dice: float) -> list[str]:
-    """Bigrams of which every match has at least one.
+def telling_bigrams(wording: str, least_dice: float) -> list[str]:
+    """Bigrams of which every match of the template has at least one.
 
     A match shares at least ``m`` of a template's ``n`` bigrams, so it has one
     of any ``n - m + 1``. The longest are taken, as they are rare elsewhere.
     """
-    chosen = set()
-    for wording in (w for own in templates.values() for w in own):
-        pairs = _template_pairs(wording)
-        fewest = min(math.ceil(least_dice * (len(pairs) + size) / 2 - 1e-9) for size in _sizes(len(pairs), least_dice))
-        chosen.update(sorted(pairs, key=len, reverse=True)[: len(pairs) - fewest + 1])
-    return sorted(chosen)
+    pairs = _template_pairs(wording)
+    fewest = min(math.ceil(least_dice * (len(pairs) + size) / 2 - 1e-9) for size in _sizes(len(pairs), least_dice))
+    return sorted(pairs, key=len, reverse=True)[: len(pairs) - fewest + 1]
+
+
+def _telling_pattern(bigrams: list[str]) -> str:
+    """Any of the bigrams at the start of words, sorted by first letter so that most words fail at once."""
+    # Two words of a paragraph may stand on neighbouring lines.
+    letters = itertools.groupby(sorted(bigrams), key=lambda b: b[0])
+    own = [f"{first}(?:{'|'.join(b[1:].replace(' ', r' *\n? *') for b in group)})" for first, group in letters]
+    return rf"(?<![^ \n])(?:{'|'.join(own)})"
 
 
 def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]], least_dice: float) -> DataFrame:
-    """One row for each template and number of bigrams that a match can have."""
+    """Templates by what finds them: ``=`` and a whole passage's number of bigrams, or a telling bigram.
+
+    A window begins ``before`` words ahead of the bigram and has ``span`` words.
+    """
     rows = []
     for license_id, wordings in templates.items():
+        others, mark = list(NAMESAKES.get(license_id, ())), MARKS.get(license_id)
         for wording in wordings:
-            pairs = _template_pairs(wording)
-            rows += [(size, license_id, pairs) for size in _sizes(len(pairs), least_dice)]
-    return spark.createDataFrame(rows, "size int, license string, template array<string>")
+            words, pairs = _template_words(wording), _template_pairs(wording)
+            rows += [(f"={size}", license_id, pairs, others, mark, 0, 2**30) for size in _sizes(len(pairs), least_dice)]
+            telling = set(telling_bigrams(wording, least_dice))
+            places = [(" ".join(words[at : at + 2]), at) for at in range(len(words))]
+            rows += [(pair, license_id, pairs, others, mark, at, len(words)) for pair, at in places if pair in telling]
+    shape = "key string, license string, template array<string>, others array<string>, mark string, before int, span int"
+    return spark.createDataFrame(rows, shape)
+
+
+def _candidates(words: Column, telling: list[str], reach: int) -> Column:
+    """The whole passage, and the ``reach`` words on either side of each telling bigram (at word ``at``)."""
+    pairs = F.transform(words, lambda w, i: F.struct(F.concat_ws(" ", w, F.get(words, i + 1)).alias("key"), i.alias("at")))
+    around = F.transform(
+        F.filter(pairs, lambda p: p["key"].isin(telling)),
+        lambda p: F.struct(
+            p["key"].alias("key"),
+            F.least(p["at"], F.lit(reach)).alias("at"),
+            F.slice(words, F.greatest(p["at"] - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("words"),
+        ),
+    )
+    size = F.concat(F.lit("="), F.size(_bigrams(words)).cast("string"))
+    return F.concat(F.array(F.struct(size.alias("key"), F.lit(0).alias("at"), words.alias("words"))), around)
 
 
 def scan_licenses(
@@ -99,22 +209,31 @@ def scan_licenses(
     Null and empty texts match nothing. Rows that repeat an id count as one document.
     """
     known = template_table(docs.sparkSession, templates, least_dice)
-    most_words = max(len(re.findall(r"[^\W_]+", w)) for own in templates.values() for w in own) * 3
+    wordings = [w for own in templates.values() for w in own]
+    bigrams = sorted({b for w in wordings for b in telling_bigrams(w, least_dice)})
+    telling, reach = _telling_pattern(bigrams), max(len(_template_words(w)) for w in wordings) + 2
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
-    # Sought at the start of words; two words of a paragraph may stand on neighbouring lines.
-    telling = "|".join(telling_bigrams(templates, least_dice)).replace(" ", r" *\n? *")
-    telling = rf"(?<![^ \n])(?:{telling})"
     # Bound in a lambda, the normalised text is computed once for lines and paragraphs.
     passages = F.explode(F.flatten(F.transform(F.array(plain), _passages)))
     short = docs.filter(plain.rlike(telling)).select("doc_id", passages.alias("passage")).filter(F.col("passage").rlike(telling))
-    words = F.split(F.trim("passage"), " +")
-    sized = short.select("doc_id", "passage", F.when(F.size(words) <= most_words, _bigrams(words)).alias("pairs"))
+    words = F.array(F.split(F.trim("passage"), " +"))
+    parts = F.explode(F.flatten(F.transform(words, lambda own: _candidates(own, bigrams, reach))))
     # The templates are a fixed list of wordings, so their table is small.
-    candidates = sized.withColumn("size", F.size("pairs")).join(F.broadcast(known), "size")
+    candidates = short.select("doc_id", parts.alias("part")).select("doc_id", "part.*").join(F.broadcast(known), "key")
+
+    def stretch(before: int, after: int) -> Column:
+        """The window with so many more words on either side."""
+        first = F.col("at") - F.col("before") - before
+        return F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("span") + before + after + F.least(first, F.lit(0)))
+
+    candidates = candidates.filter(~F.arrays_overlap(_bigrams(stretch(1, 2)), "others"))
+    windows = candidates.select("doc_id", "license", "template", "mark", stretch(0, 0).alias("window"))
+    sized = windows.withColumn("pairs", _bigrams(F.col("window")))
+    sized = sized.filter(F.col("mark").isNull() | F.array_contains("pairs", F.col("mark")))
     shared = F.size(F.array_intersect("pairs", "template"))
-    scored = candidates.withColumn("dice", 2 * shared / (F.col("size") + F.size("template")))
+    scored = sized.withColumn("dice", 2 * shared / (F.size("pairs") + F.size("template")))
     found = scored.filter(F.col("dice") >= least_dice)
-    best = found.groupBy("doc_id", "license").agg(F.max(F.struct("dice", F.trim("passage").alias("passage"))).alias("best"))
+    best = found.groupBy("doc_id", "license").agg(F.max(F.struct("dice", F.array_join("window", " ").alias("passage"))).alias("best"))
     return best.select("doc_id", "license", "best.dice", "best.passage")
 
 
