@@ -254,6 +254,15 @@ def test_classifiers_reject_what_their_labels_mark(spark):
     assert {r["doc_id"] for r in civil.collect()} == {999, *(i for i in range(120) if i % 3)}
 
 
+def test_quality_scores_follow_the_ratio_of_all_labels(spark):
+    # Made-up texts that are all alike, so that a score is the share of good labels: 7 of 8.
+    docs = make_docs(spark, [f"a plain line {'too' if i % 2 else 'so'}" for i in range(800)])
+    labels = spark.createDataFrame([(i, int(i % 16 > 1)) for i in range(800)], "doc_id long, quality int")
+    for most in (50, 4_000):
+        scores = quality.with_quality(docs, quality.fit_quality(docs, labels, rows_per_class=most)).select("score").distinct()
+        assert all(abs(r["score"] - 7 / 8) < 0.03 for r in scores.collect())
+
+
 def test_twins_pull_the_weights_of_groups_together():
     # Feature 0 is an insult, 1 a named group, 2 its neutral noun; the group happens to be in toxic texts.
     rows = [(np.array([0, 1]), 1), (np.array([1]), 1), (np.array([2]), 0), (np.array([], int), 0)] * 20

@@ -19,6 +19,16 @@ def fold(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and its 0/1 ``label`` from the column of that name; an id labelled both ways counts as 1."""
+    return (
+        labels.select("doc_id", F.col(label).cast("int").alias("label"))
+        .filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, *, rows_per_class: int = ROWS_PER_CLASS
 ) -> DataFrame:
@@ -27,12 +37,7 @@ def labelled_sample(
     ``labels`` has ``doc_id`` and a 0/1 column named by ``label``; rows with
     a null in either are ignored. An id labelled both ways counts as 1.
     """
-    known = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-    )
+    known = known_labels(labels, label)
     picked = None
     for value in (0, 1):  # a limit after a sort keeps only that many rows per task
         part = known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.llm.labelled import ROWS_PER_CLASS, fold, labelled_sample
+from workledger.llm.labelled import ROWS_PER_CLASS, fold, known_labels, labelled_sample
 
 #: A document is kept when its score reaches this value.
 KEEP_SCORE = 0.3
@@ -119,12 +119,15 @@ def _holds(x: np.ndarray, path: tuple) -> np.ndarray:
     return held
 
 
-def fit_rules(x: np.ndarray, y: np.ndarray, names: list[str]) -> RuleModel:
+def fit_rules(x: np.ndarray, y: np.ndarray, names: list[str], weights: np.ndarray | None = None) -> RuleModel:
     """Fit the ensemble; with fewer than two classes the score is a constant.
 
-    No labels give 0.5. One class gives its smoothed share.
+    No labels give 0.5. One class gives its smoothed share. ``weights`` tell how
+    many labelled rows each row stands for, so that scores follow the true
+    ratio of the classes (1 each by default).
     """
-    share = (y.sum() + 1.0) / (len(y) + 2.0)
+    weights = np.ones(len(y)) if weights is None else weights
+    share = (weights @ y + 1.0) / (weights.sum() + 2.0)
     prior = math.log(share / (1 - share))
     if len(np.unique(y)) < 2:
         return RuleModel((), prior)
@@ -143,10 +146,11 @@ def fit_rules(x: np.ndarray, y: np.ndarray, names: list[str]) -> RuleModel:
         return RuleModel((), prior)
     a = np.column_stack([_holds(x, r) for r in rules]).astype(float)
     # Accelerated proximal gradient for the lasso logistic loss.
-    step = 4.0 / (np.linalg.norm(np.column_stack([a, np.ones(len(a))]), 2) ** 2 / len(a))
+    part = weights / weights.sum()
+    step = 4.0 / np.linalg.norm(np.column_stack([a, np.ones(len(a))]) * np.sqrt(part)[:, None], 2) ** 2
     w, b, wz, bz, t = np.zeros(a.shape[1]), prior, np.zeros(a.shape[1]), prior, 1.0
     for _ in range(1500):
-        r = (1 / (1 + np.exp(-(a @ wz + bz))) - y) / len(y)
+        r = (1 / (1 + np.exp(-(a @ wz + bz))) - y) * part
         moved = wz - step * (a.T @ r)
         w2, b2 = np.sign(moved) * np.maximum(np.abs(moved) - step * LASSO, 0), bz - step * r.sum()
         t2 = (1 + math.sqrt(1 + 4 * t * t)) / 2
@@ -157,11 +161,17 @@ def fit_rules(x: np.ndarray, y: np.ndarray, names: list[str]) -> RuleModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = ROWS_PER_CLASS) -> RuleModel:
-    """Fit on the statistics of at most ``rows_per_class`` labelled documents of each class."""
+    """Fit on the statistics of at most ``rows_per_class`` labelled documents of each class.
+
+    Each stands for its share of all labels of its class.
+    """
+    counts = {r["label"]: r["count"] for r in known_labels(labels, "quality").groupBy("label").count().collect()}
     sample = labelled_sample(docs, labels, "quality", rows_per_class=rows_per_class)
     rows = sample.select("doc_id", "label", text_statistics(F.col("text")).alias("s")).select("doc_id", "label", "s.*").toPandas()
     rows = rows.sort_values(list(rows.columns))  # the fit does not depend on the order of arrival
-    return fit_rules(rows[list(STATISTICS)].to_numpy(float), rows["label"].to_numpy(float), list(STATISTICS))
+    stands_for = {label: max(1.0, count / rows_per_class) for label, count in counts.items()}
+    weights = rows["label"].map(stands_for).to_numpy(float)
+    return fit_rules(rows[list(STATISTICS)].to_numpy(float), rows["label"].to_numpy(float), list(STATISTICS), weights)
 
 
 def with_quality(docs: DataFrame, model: RuleModel, *, score_col: str = "score") -> DataFrame:
