@@ -205,6 +205,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 920))
 
 
+def test_long_vectors_are_linked_across_a_border(spark):
+    # Two far groups make two lists; the last two vectors lie on either side of the border, straight across it.
+    points = np.random.default_rng(3).normal(scale=0.01, size=(402, 128))
+    points[:200, 0] += 1
+    points[200:400, 1] += 1
+    points[400, :2], points[401, :2] = (1.14, 0.86), (0.86, 1.14)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in quantised.near_duplicate_vectors(rows).collect()}
+    assert got[400] == got[401] == 1
+
+
 def test_nearest_neighbours_reach_the_recall(spark):
     points, rows = make_vectors(spark)
     found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=5).collect()

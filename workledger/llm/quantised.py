@@ -27,8 +27,6 @@ LEAST_COSINE = 0.95
 TRAINING_VECTORS = 20_000
 VECTORS_PER_LIST, MOST_LISTS = 200, 4_096
 SUBSPACES, CODEWORDS = 8, 64
-#: A partner lies behind a border by at most this many standard deviations of its offset.
-BORDER_DEVIATIONS = 4.0
 #: Vectors of a list, and vectors compared with them, that meet in one group.
 INDEX_BLOCK, QUERY_BLOCK = 2_000, 10_000
 
@@ -103,9 +101,8 @@ def fit_codebook(vectors: DataFrame, least_cosine: float) -> Codebook | None:
     residuals = points - centres[nearest(points, centres)]
     parts = np.array_split(residuals, min(SUBSPACES, points.shape[1]), axis=1)
     reach = math.sqrt(2 - 2 * least_cosine)
-    # A partner's offset, seen along one direction, deviates by its length over the root of the dimensions.
-    margin = min(reach, BORDER_DEVIATIONS * reach / math.sqrt(points.shape[1]))
-    return Codebook(centres, [cluster(p, CODEWORDS) for p in parts], margin)
+    # Of two partners on either side of a border, one is within half their distance of it and finds the other.
+    return Codebook(centres, [cluster(p, CODEWORDS) for p in parts], reach / 2 + 1e-9)
 
 
 def _groups(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
