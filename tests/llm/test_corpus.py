@@ -126,6 +126,12 @@ def test_licence_lines_are_found(spark):
     assert found == {(2, "MIT"), (4, "all-rights-reserved")}
 
 
+def test_repeated_notice_is_found_as_a_whole(spark):
+    docs = make_docs(spark, ["All rights reserved. " * 70])  # made up: few distinct bigrams in many words
+    found = licenses.scan_licenses(docs).collect()
+    assert [r["license"] for r in found] == ["all-rights-reserved"]
+
+
 def test_licence_notices_inside_longer_lines_are_found(spark):
     # Made-up documents around real notices, each on one line.
     grant = licenses.TEMPLATES["MIT"][2]
