@@ -197,13 +197,29 @@ def pack(pieces: DataFrame, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
     return joined.select(*pieces.columns, sequence.alias("sequence_id"), "offset")
 
 
+def _with_ids_as(pieces: DataFrame, old: str, new: str) -> DataFrame:
+    """``pieces`` with their ``ids`` stored as numbers of another width."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(x, old).astype(new).tobytes() for x in batch.column("ids").to_pylist()]
+            columns = [pa.array(ids, pa.binary()) if n == "ids" else batch.column(n) for n in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return pieces.mapInArrow(convert, pieces.schema)
+
+
 def pack_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Pieces of all ``docs`` with their token ids and their place in the packed sequences.
 
     The pieces of one ``sequence_id`` in the order of ``offset`` are a sequence to train on.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return pack(tokenized_pieces(docs.select("doc_id", "text"), rank_file))
+    pieces = tokenized_pieces(docs.select("doc_id", "text"), rank_file)
+    if load_encoding(rank_file).n_vocab > 1 << 16:
+        return pack(pieces)
+    # Such ids fit into 16 bits, which halves what is stored and shuffled on the way.
+    return _with_ids_as(pack(_with_ids_as(pieces, "<u4", "<u2")), "<u2", "<u4")
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
