@@ -70,13 +70,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default_verdict: str = DEF
     host and path a blocking one counts. A url that no rule fits has a null
     ``rule`` and the default verdict. Columns of these names are replaced.
     """
-    own_key = F.concat_ws(",", F.reverse(F.split("host", r"\.")))
+    own_key = F.concat_ws("/", F.reverse(F.split("host", r"\.")))
     pages = with_address(pages)
     rules = checkpointed(rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
     hosts = rules.select(own_key.alias("key_host")).distinct()
     labels = F.split("host", r"\.")
-    # A parent host for each label, such as com and com,example.
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat_ws(",", F.slice(F.reverse(labels), F.lit(1), n)))
+    # A parent host for each label, such as com and com/example; a host holds no slash.
+    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat_ws("/", F.slice(F.reverse(labels), F.lit(1), n)))
     lookups = pages.select("host", "path").distinct().withColumn("key_host", F.explode(parents))
     lookups = checkpointed(lookups.join(sized_broadcast(hosts), "key_host", "left_semi"))
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default_verdict: str = DEF
     keyed = dealt.unionByName(repeated).repartition("key_host", "slice")
     ordered = keyed.sortWithinPartitions("key_host", "slice", "key_path", F.col("verdict").isNull())
     found = ordered.mapInArrow(_sweep, "host string, path string, rule_host string, rule_path string, verdict string")
-    name = F.concat(F.concat_ws(".", F.reverse(F.split("rule_host", ","))), "rule_path")
+    name = F.concat(F.concat_ws(".", F.reverse(F.split("rule_host", "/"))), "rule_path")
     longest = found.groupBy("host", "path").agg(
         F.max(F.struct(F.length(name).alias("length"), name.alias("rule"), "verdict")).alias("__best")
     )
