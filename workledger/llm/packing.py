@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from workledger.llm.textbytes import parts
 from workledger.sources.storage import checkpointed
 
 SEQUENCE_TOKENS = 1024
@@ -104,11 +105,13 @@ def encode_texts(texts: pa.Array, encoding: tiktoken.Encoding) -> list[np.ndarra
     return out
 
 
-def tokenized_pieces(docs: DataFrame, rank_file: str, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenized_pieces(
+    docs: DataFrame, rank_file: str, *, sequence_tokens: int = SEQUENCE_TOKENS, id_bytes: int = 4
+) -> DataFrame:
     """One row for each full sequence and tail of every document, in place of ``text``.
 
-    ``ids`` holds a piece's tokens as little-endian unsigned 32-bit numbers,
-    ``start`` the number of the document's tokens before it, ``doc_tokens``
+    ``ids`` holds a piece's tokens as little-endian unsigned numbers of
+    ``id_bytes`` bytes, ``start`` the number of the document's tokens before it, ``doc_tokens``
     all of the document's tokens with the end id. Other columns are repeated
     for each piece, but for those that have one of these names.
     """
@@ -119,11 +122,11 @@ def tokenized_pieces(docs: DataFrame, rank_file: str, *, sequence_tokens: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            for at in range(0, len(batch), 2_000):  # bounds the memory for ids
-                part = batch.slice(at, 2_000)
+            for at, rows in parts(batch.column("text")):
+                part = batch.slice(at, rows)
                 own, start, length, total, ids = [], [], [], [], []
                 for row, tokens in enumerate(encode_texts(part.column("text"), encoding)):
-                    tokens = np.append(tokens, np.uint32(END_ID)).astype("<u4")
+                    tokens = np.append(tokens, np.uint32(END_ID)).astype(f"<u{id_bytes}")
                     for first in range(0, len(tokens), sequence_tokens):
                         piece = tokens[first : first + sequence_tokens]
                         own.append(row)
@@ -197,16 +200,10 @@ def pack(pieces: DataFrame, *, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFr
     return joined.select(*pieces.columns, sequence.alias("sequence_id"), "offset")
 
 
-def _with_ids_as(pieces: DataFrame, old: str, new: str) -> DataFrame:
-    """``pieces`` with their ``ids`` stored as numbers of another width."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x, old).astype(new).tobytes() for x in batch.column("ids").to_pylist()]
-            columns = [pa.array(ids, pa.binary()) if n == "ids" else batch.column(n) for n in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-    return pieces.mapInArrow(convert, pieces.schema)
+def _widened(ids: Column | str, id_bytes: int) -> Column:
+    """Ids of ``id_bytes`` bytes as 32-bit numbers: each gets the zero bytes that it lacks."""
+    lacking = "00" * (4 - id_bytes)
+    return F.unhex(F.regexp_replace(F.hex(ids), f"(.{{{2 * id_bytes}}})", f"$1{lacking}"))
 
 
 def pack_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -215,11 +212,10 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     The pieces of one ``sequence_id`` in the order of ``offset`` are a sequence to train on.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    pieces = tokenized_pieces(docs.select("doc_id", "text"), rank_file)
-    if load_encoding(rank_file).n_vocab > 1 << 16:
-        return pack(pieces)
-    # Such ids fit into 16 bits, which halves what is stored and shuffled on the way.
-    return _with_ids_as(pack(_with_ids_as(pieces, "<u4", "<u2")), "<u2", "<u4")
+    # Ids take no more bytes than the vocabulary needs while they are stored and shuffled.
+    id_bytes = 2 if load_encoding(rank_file).n_vocab <= 1 << 16 else 4
+    packed = pack(tokenized_pieces(docs.select("doc_id", "text"), rank_file, id_bytes=id_bytes))
+    return packed.withColumn("ids", _widened("ids", id_bytes))
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
