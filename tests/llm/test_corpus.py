@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from workledger.llm import (
     components,
     language,
@@ -81,6 +82,22 @@ def test_packed_pieces_give_back_all_tokens(spark):
     assert max(filled.values()) <= packing.SEQUENCE_TOKENS
 
 
+def test_pipeline_packs_tokens_that_can_be_read(spark, scratch):
+    # Made-up documents: clean ones, a copy, and one of symbols only.
+    clean = [f"The {w} council met on Monday and agreed to mend the old {w} bridge before winter comes, said Ms Brown of {w}." for w in "north south east west upper lower".split()]
+    rows = [(i, t, "en", "a") for i, t in enumerate([*clean, clean[0], "### $$$ ### $$$ " * 30])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(i < 7), 0) for i in range(8)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    texts = set()
+    for doc in {r["doc_id"] for r in packed}:
+        own = sorted((r for r in packed if r["doc_id"] == doc), key=lambda r: r["start"])
+        ids = np.frombuffer(b"".join(r["ids"] for r in own), "<u4").tolist()
+        texts.add(packing.load_encoding(RANKS).decode(ids[:-1]))
+    assert texts and texts <= {r[1] for r in rows}
+
+
 def test_packed_documents_hold_their_tokens(spark):
     packed = packing.pack_documents(make_docs(spark, ["one two three"]), RANKS).collect()
     ids = np.frombuffer(packed[0]["ids"], "<u4").tolist()
@@ -114,8 +131,17 @@ def test_mix_fills_up_behind_a_long_document(spark, seed):
     assert abs(taken - 20_000) <= 50
 
 
+def test_mix_comes_as_near_as_the_best_choice_of_few_documents():
+    draw = np.random.default_rng(2)
+    for _ in range(50):
+        sizes = draw.integers(1, 400, 12).tolist()
+        room = int(draw.integers(200, sum(sizes)))
+        best = min(abs(room - sum(s)) for n in range(13) for s in itertools.combinations(sizes, n))
+        assert abs(room - sum(sizes[at] for at in mixing.fill(sizes, room))) <= best + 0.02 * room
+
+
 def test_mix_passes_over_what_does_not_fit():
-    assert mixing.fill([5, 100, 4, 3, 2], 10) == [0, 2]
+    assert mixing.fill([5, 100, 4, 3, 2], 10) == [0, 3, 4]  # 5 and 4 fit first, but 5, 3 and 2 fill the room
     assert mixing.fill([12, 30], 10) == [0] and mixing.fill([30], 10) == []
 
 

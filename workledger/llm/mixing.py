@@ -30,6 +30,8 @@ from workledger.sources.storage import checkpointed
 MAX_COPIES = 3
 #: Hash slots in which the documents of a pattern are taken.
 SLOTS = 65_536
+#: Slots at either side of the limit that are chosen anew to come near a target.
+CHOSEN_ANEW = 24
 SEED = 11
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -120,12 +122,35 @@ def _slot(doc_id: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(SLOTS))
 
 
+def best_subset(sizes: list[int], room: int) -> list[int]:
+    """Positions of the ``sizes`` whose sum comes nearest to ``room``, to a millionth of it.
+
+    Bit n of a number tells whether some of the sizes so far add up to n.
+    """
+    unit = 1 + room // 1_000_000
+    sizes, room = [size // unit for size in sizes], room // unit
+    within = (1 << 2 * room + 1) - 1  # a sum beyond is worse than taking nothing
+    sums = [1]
+    for size in sizes:
+        sums.append(sums[-1] | (sums[-1] << size & within if size <= 2 * room else 0))
+    below = (sums[-1] & (1 << room + 1) - 1).bit_length() - 1
+    above = sums[-1] >> room
+    above = room + (above & -above).bit_length() - 1 if above else math.inf
+    left, taken = below if room - below <= above - room else above, []
+    for at in reversed(range(len(sizes))):
+        if not sums[at] >> left & 1:
+            taken.append(at)
+            left -= sizes[at]
+    return taken[::-1]
+
+
 def fill(sizes: list[int], room: int) -> list[int]:
     """Positions of the ``sizes`` that are taken, in order, to fill ``room``.
 
-    Sizes that don't fit into what is left are passed over. In the end one of
-    them is taken after all if that comes nearer to the room than leaving a gap.
-    Empty ones would always fit; they count up to the first that doesn't.
+    Sizes that don't fit into what is left are passed over. The last ones
+    taken and the smallest ones passed are then chosen anew, so that together
+    they come as near to the room as they can. Empty sizes would always fit;
+    they count up to the first that doesn't.
     """
     taken, passed = [], []
     for at, size in enumerate(sizes):
@@ -134,10 +159,12 @@ def fill(sizes: list[int], room: int) -> list[int]:
             room -= size
         else:
             passed.append(at)
-    closing = min(passed, key=lambda at: abs(sizes[at] - room), default=None)
-    if closing is not None and abs(sizes[closing] - room) < room:
-        taken.append(closing)
-    return taken
+    if not room or not passed:
+        return taken
+    last = [at for at in taken if sizes[at]][-CHOSEN_ANEW:]
+    again = last + sorted((at for at in passed if sizes[at]), key=lambda at: (sizes[at], at))[:CHOSEN_ANEW]
+    chosen = best_subset([sizes[at] for at in again], room + sum(sizes[at] for at in last))
+    return sorted({*taken} - {*last} | {again[i] for i in chosen})
 
 
 def _fill_slots(slots: pd.DataFrame) -> pd.DataFrame:
