@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.llm.labelled import ROWS_PER_CLASS, fold, labelled_sample
+from workledger.sources.storage import checkpointed
 
 #: A document is rejected when its score reaches this value.
 REJECT_SCORE = 0.7
-#: Features kept for the model, at most, by strength of their tie to the label.
-VOCABULARY = 4_000
 #: Smallest deviation from chance, in standard deviations, of a kept feature.
 LEAST_DEVIATION = 5.0
 #: Toxic documents that must hold a kept feature, at least, unless hardly any are labelled.
@@ -136,7 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = RO
     With fewer than two classes among the labels nothing can be learned, and
     the score is the smoothed share of toxic labels (0 without any label).
     """
-    sample = labelled_sample(docs, labels, "toxic", rows_per_class=rows_per_class)
+    sample = checkpointed(labelled_sample(docs, labels, "toxic", rows_per_class=rows_per_class))
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
@@ -155,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = RO
     kept = by_class.withColumn("deviation", deviation).filter(
         (F.col("deviation") >= least) & (F.col("bad") >= min(LEAST_SUPPORT, 1 + bad // 10))
     )
-    top = kept.orderBy(F.desc("deviation"), "feature").limit(VOCABULARY).select("feature").collect()
+    top = kept.select("feature").collect()  # bounded by the words of the sample
     groups = {g + " " for row in IDENTITY_TERMS for g in row}
     vocabulary = {f: i for i, f in enumerate(sorted({r["feature"] for r in top} | groups))}
 
