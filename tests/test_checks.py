@@ -10,6 +10,7 @@ from workledger.plans import checks as ck
 CASES = [
     (ck.check_primary_keys_job, ck.CHECK_PRIMARY_KEYS_SQL),
     (ck.check_foreign_keys_job, ck.CHECK_FOREIGN_KEYS_SQL),
+    (ck.warehouse_quality_report_job, ck.WAREHOUSE_QUALITY_REPORT_SQL),
     (ck.invalid_activity_times_job, ck.INVALID_ACTIVITY_TIMES_SQL),
     (ck.status_label_variants_job, ck.STATUS_LABEL_VARIANTS_SQL),
     (ck.calendar_gaps_job, ck.CALENDAR_GAPS_SQL),
@@ -117,3 +118,22 @@ def test_calendar_gaps_on_built_rows(spark):
     )
     out = sorted((r.table_name, r.missing_date.day) for r in ck.calendar_gaps(dim_date, hr_dim_date).collect())
     assert out == [("dim_date", 3), ("dim_date", 6), ("dim_date", 7), ("hr_dim_date", 2)]
+
+
+def test_foreign_keys_of_a_dimension_are_read_from_it(spark):
+    fact = spark.createDataFrame([(1,), (9,)], "employee_id long")
+    dims = {
+        "dim_employee": spark.createDataFrame([(1, 5), (2, None), (3, 6), (4, 6)], "employee_id long, department_id long"),
+        "dim_department": spark.createDataFrame([(5,)], "department_id long"),
+    }
+    found = ck.check_foreign_keys(fact, dims, [
+        ("fact employee", "employee_id", "dim_employee", "employee_id"),
+        ("home department", "dim_employee.department_id", "dim_department", "department_id"),
+    ])
+    assert sorted(spark_rows(found)) == [("fact employee", 9, 1), ("home department", 6, 2)]
+
+
+def test_quality_report_names_every_rule_of_empty_tables(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in ck.schemas.WAREHOUSE.items()}
+    rows = spark_rows(ck.warehouse_quality_report(empty))
+    assert len(rows) == 8 + 8 + 15 and all(r[3:] == (0, 0) for r in rows)

@@ -54,3 +54,15 @@ def test_failed_overwrite_keeps_the_old_dataset(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         storage.write_overwrite(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path, sources=[])
     assert spark.read.parquet(path).count() == 5
+
+
+def test_failed_replacement_leaves_the_new_rows_whole(spark, scratch, monkeypatch):
+    path, kept = f"{scratch}/replaced", f"{scratch}/computed"
+    storage.write_overwrite(spark.range(5), path, sources=[])
+    monkeypatch.setattr(storage, "scratch_path", lambda *_: kept)
+    reader = type(spark.read)
+    monkeypatch.setattr(reader, "parquet", lambda self, *_: spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")))
+    with pytest.raises(Exception, match="made to fail") as failed:
+        storage.write_overwrite(spark.range(3), path, sources=[])
+    monkeypatch.undo()
+    assert spark.read.parquet(kept).count() == 3 and any(kept in note for note in failed.value.__notes__)

@@ -62,3 +62,14 @@ def assign_dense_ids(
     joined = numbered.join(sized_broadcast(offsets, materialize=True), functools.reduce(lambda a, b: a & b, cond))
     ident = (F.lit(start) + F.col("_offset") + F.col("_row") - F.lit(1)).cast("bigint")
     return joined.select(*df.columns, ident.alias(id_col))
+
+
+def without_held(rows: DataFrame, held: DataFrame, key: str = "activity_id") -> DataFrame:
+    """``rows`` whose ``key`` is NULL or not in ``held``.
+
+    Only held keys between the smallest and the largest new one are read, so
+    Parquet skips what earlier loads wrote in other ranges.
+    """
+    first, last = rows.agg(F.min(key), F.max(key)).first()
+    near = held.filter(F.col(key).between(F.lit(first), F.lit(last))).select(key)
+    return rows.join(near, key, "left_anti").select(*rows.columns)

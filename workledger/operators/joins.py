@@ -73,8 +73,9 @@ def salted_join(
     is broadcast to mark hot rows on both sides. Fact rows of a hot key get
     a salt from a hash of the row (so a recomputed task salts the same way);
     the dimension rows of hot keys are repeated once per salt. Other keys
-    keep salt 0 and join as usual. The fact is read once and every row is
-    joined.
+    keep salt 0 and join as usual. NULL keys match nothing, but an outer join
+    keeps their rows, so they are spread as well. The fact is read once and
+    every row is joined.
     """
     salts = salts or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
@@ -82,7 +83,7 @@ def salted_join(
         fact.join(marks, key, "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(
+            F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(
                 F.lit(0).cast("bigint")
             ),
         )

@@ -60,15 +60,25 @@ def check_foreign_keys(
     dims: dict[str, DataFrame],
     relationships: list[tuple[str, str, str, str]] | None = None,
 ) -> DataFrame:
-    """Non-NULL fact key values absent from their dimension, per relationship, with fact row counts.
+    """Non-NULL key values absent from their dimension, per relationship, with row counts.
 
-    The fact is read once: every relationship's key is unpivoted into one
-    (constraint, value) column pair, counted per distinct value, and only
-    those distinct values are matched against the dimension keys.
+    A relationship is (constraint, column, dimension, dimension column). The
+    column is the fact's, or that of a dimension if written as
+    ``dimension.column``. Each table is read once: its keys are unpivoted
+    into one (constraint, value) column pair, counted per distinct value, and
+    only those distinct values are matched against the dimension keys.
     """
     rels = relationships if relationships is not None else schemas.FOREIGN_KEYS
-    pairs = ", ".join(f"'{name}', CAST(`{col}` AS BIGINT)" for name, col, _, _ in rels)
-    unpivoted = fact.selectExpr(f"stack({len(rels)}, {pairs}) AS (constraint_name, key_value)")
+    keys: dict[str, list[str]] = {}
+    for name, column, _, _ in rels:
+        table, _, own = column.rpartition(".")
+        keys.setdefault(table, []).append(f"'{name}', CAST(`{own}` AS BIGINT)")
+    unpivoted = _union_all(
+        [
+            (dims[table] if table else fact).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (constraint_name, key_value)")
+            for table, own in keys.items()
+        ]
+    )
     values = unpivoted.filter(F.col("key_value").isNotNull()).groupBy("constraint_name", "key_value").agg(
         F.count(F.lit(1)).alias("row_count")
     )
@@ -81,6 +91,58 @@ def check_foreign_keys(
     return values.join(sized_broadcast(known.distinct()), ["constraint_name", "key_value"], "left_anti")
 
 
+def _rule_values(table: str, rows: DataFrame, foreign_keys: list[tuple[str, str, str]]) -> DataFrame:
+    """For each row of ``table`` and each of its rules, the value that decides: a key, or 1 for text that is too long."""
+    key = schemas.PRIMARY_KEYS[table]
+    rules = [f"'primary_key', '{key}', CAST(`{key}` AS BIGINT)"]
+    rules += [f"'foreign_key', '{col}', CAST(`{col}` AS BIGINT)" for own, col, _ in foreign_keys if own == table]
+    rules += [
+        f"'text_limit', '{col}', CAST(COALESCE(length(`{col}`) > {limit}, false) AS BIGINT)"
+        for col, limit in schemas.TEXT_LIMITS[table].items()
+    ]
+    stacked = rows.selectExpr(f"stack({len(rules)}, {', '.join(rules)}) AS (rule, column_name, value)")
+    return stacked.withColumn("table_name", F.lit(table))
+
+
+def warehouse_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows checked and failed for every declared key and text limit of the warehouse ``tables``.
+
+    The employees' home department counts as a foreign key, too. Every table
+    is read once for all its rules: their values are stacked and counted, and
+    the distinct primary keys found that way are what foreign keys are
+    matched against.
+    """
+    foreign = [("fact_employee_activity", col, dim) for _, col, dim, _ in schemas.FOREIGN_KEYS]
+    foreign.append(("dim_employee", "department_id", "dim_department"))
+    by_rule = ["rule", "table_name", "column_name"]
+    values = _union_all([_rule_values(name, rows, foreign) for name, rows in tables.items()])
+    counts = checkpointed(values.groupBy(*by_rule, "value").agg(F.count(F.lit(1)).alias("n")))
+    names = {(table, col): dim for table, col, dim in foreign}
+    # Keys of the dimensions, named for each relationship that refers to them.
+    referred = F.create_map(*[F.lit(x) for (table, col), dim in names.items() for x in (f"{table}.{col}", dim)])
+    dimension = F.try_element_at(referred, F.concat_ws(".", "table_name", "column_name"))
+    keys = counts.filter((F.col("rule") == "primary_key") & F.col("value").isNotNull() & (F.col("table_name") != "fact_employee_activity"))
+    keys = keys.select(F.col("table_name").alias("_dim"), "value", F.lit(True).alias("_known"))
+    matched = counts.withColumn("_dim", F.when(F.col("rule") == "foreign_key", dimension)).join(
+        sized_broadcast(keys), ["_dim", "value"], "left"
+    )
+    failed = (
+        F.when(F.col("rule") == "primary_key", F.col("value").isNull() | (F.col("n") > 1))
+        .when(F.col("rule") == "foreign_key", F.col("value").isNotNull() & F.col("_known").isNull())
+        .otherwise(F.col("value") == 1)
+    )
+    found = matched.groupBy(*by_rule).agg(F.sum("n").alias("row_count"), F.sum(F.when(failed, F.col("n")).otherwise(0)).alias("failed_count"))
+    # An empty table has no values to count, but its rules are reported all the same.
+    rules = [("primary_key", name, schemas.PRIMARY_KEYS[name]) for name in tables]
+    rules += [("foreign_key", table, col) for table, col, _ in foreign if table in tables]
+    rules += [("text_limit", name, col) for name in tables for col in schemas.TEXT_LIMITS[name]]
+    every = counts.sparkSession.createDataFrame(rules, ", ".join(f"{c} string" for c in by_rule))
+    zero = F.lit(0).cast("bigint")
+    return every.join(F.broadcast(found), by_rule, "left").select(  # one row for each rule
+        *by_rule, F.coalesce("row_count", zero).alias("row_count"), F.coalesce("failed_count", zero).alias("failed_count")
+    )
+
+
 def invalid_activity_times(fact: DataFrame) -> DataFrame:
     """Activities whose shift ends at or before it starts; copies count once."""
     bad = fact.filter(F.col("end_time") <= F.col("start_time"))
@@ -358,6 +420,11 @@ def check_foreign_keys_job(spark: SparkSession, root: str):
     return check_foreign_keys(t("fact_employee_activity"), dims)
 
 
+def warehouse_quality_report_job(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    return warehouse_quality_report({name: t(name) for name in schemas.WAREHOUSE})
+
+
 def invalid_activity_times_job(spark: SparkSession, root: str):
     return invalid_activity_times(Tables(spark, root)("fact_employee_activity"))
 
@@ -528,3 +595,27 @@ SELECT CAST(date_id // 10000 AS INTEGER) AS year, CAST((date_id // 100) % 100 AS
        COUNT(*) AS late_activities, AVG(days_late) AS avg_days_late, MAX(days_late) AS max_days_late
 FROM late GROUP BY 1, 2
 """
+
+
+def _quality_sql(table: str) -> str:
+    key = schemas.PRIMARY_KEYS[table]
+    rules = [
+        f"""SELECT 'primary_key' AS rule, '{table}' AS table_name, '{key}' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE {key} IS NULL OR n > 1) AS failed_count
+FROM (SELECT {key}, COUNT(*) OVER (PARTITION BY {key}) AS n FROM {table})"""
+    ]
+    foreign = [(c, d, k) for _, c, d, k in schemas.FOREIGN_KEYS] if table == "fact_employee_activity" else []
+    foreign += [("department_id", "dim_department", "department_id")] if table == "dim_employee" else []
+    rules += [
+        f"""SELECT 'foreign_key', '{table}', '{c}', COUNT(*),
+       COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {k} FROM {d} WHERE {k} IS NOT NULL)) FROM {table}"""
+        for c, d, k in foreign
+    ]
+    rules += [
+        f"SELECT 'text_limit', '{table}', '{c}', COUNT(*), COUNT(*) FILTER (WHERE length({c}) > {n}) FROM {table}"
+        for c, n in schemas.TEXT_LIMITS[table].items()
+    ]
+    return "\nUNION ALL\n".join(rules)
+
+
+WAREHOUSE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(map(_quality_sql, schemas.WAREHOUSE))

@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in the folder ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
@@ -102,7 +108,8 @@ def write_overwrite(df: DataFrame, path: str, *, sources: list[str] | None = Non
     """Replace the dataset at ``path``; refuses a destination that overlaps the input.
 
     Where a dataset exists, the new rows are first computed into scratch
-    storage, so an error in computing them leaves the old dataset whole.
+    storage. An error in computing them leaves the old dataset whole. An error
+    in replacing it leaves the computed rows, and names their folder.
     """
     spark = df.sparkSession
     refuse_overlap(spark, path, sources if sources is not None else input_paths(df))
@@ -112,9 +119,15 @@ def write_overwrite(df: DataFrame, path: str, *, sources: list[str] | None = Non
     computed = scratch_path(spark, "computed")
     try:
         df.write.parquet(computed)
-        spark.read.schema(df.schema).parquet(computed).write.mode("overwrite").parquet(path)
-    finally:
+    except Exception:
         remove_own_folder(spark, computed)
+        raise
+    try:
+        spark.read.schema(df.schema).parquet(computed).write.mode("overwrite").parquet(path)
+    except Exception as err:
+        err.add_note(f"{path} was not replaced in full; all its new rows are in {computed}")
+        raise
+    remove_own_folder(spark, computed)
 
 
 def write_partitioned(

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from workledger import schemas
 from workledger.operators.aggregates import exceeds
+from workledger.operators.identity import without_held
 from workledger.sources.storage import path_exists, scratch_path
 from workledger.sources.tables import table_path
 
@@ -80,8 +81,7 @@ def start_activity_ingest(
         session = batch.sparkSession
         fresh = unique_activities(batch)
         if path_exists(session, table):
-            held = session.read.schema(schemas.FACT_ACTIVITY).parquet(table).select("activity_id")
-            fresh = fresh.join(held, "activity_id", "left_anti").select(*batch.columns)
+            fresh = without_held(fresh, session.read.schema(schemas.FACT_ACTIVITY).parquet(table))
         fresh.write.mode("append").parquet(table)
 
     stream = read_activity_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
