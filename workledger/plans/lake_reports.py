@@ -464,18 +464,22 @@ def employee_project_days(
     """Hours per (employee, department, project name, date) over the trailing window, with row and hour counts.
 
     This is the common grain of the known-project reports: each of them is
-    a small aggregation of these rows.
+    a small aggregation of these rows. ``fact`` may hold partial sums of
+    hours; its column ``valued`` then tells how many hours each row adds up.
     """
     cal = window_calendar(dim_date, as_of, months).select("date_id", "date")
+    summed = ["valued"] if "valued" in fact.columns else []
     return aggregate_with_lookups(
-        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select("employee_id", "date_id", "hours_worked", "project_code"),
+        dated_within(recent_facts(fact, as_of, months, trust_folders), cal).select(
+            "employee_id", "date_id", "hours_worked", "project_code", *summed
+        ),
         [
             (cal, "date_id"),
             (_employees(dim_employee), "employee_id"),
             (dim_project.select("project_code", "project_name"), "project_code"),
         ],
         ["employee_id", "department", "project_name", "date"],
-        {"hours": ("sum", "hours_worked"), "valued": ("count", "hours_worked")},
+        {"hours": ("sum", "hours_worked"), "valued": ("sum", "valued") if summed else ("count", "hours_worked")},
     )
 
 
