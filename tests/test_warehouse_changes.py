@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from workledger import schemas
 from workledger.operators.joins import hot_keys, salted_join
-from workledger.plans import history, lookups, mart, privacy
+from workledger.plans import history, lake_cleaning, lookups, mart, privacy, staffing
 from workledger.sources import versions
 from workledger.sources.tables import Tables
 
@@ -18,6 +18,9 @@ CASES = [
     (privacy.erase_employees_job, privacy.ERASE_EMPLOYEES_SQL),
     (lookups.lookup_indexed_activities_job, lookups.LOOKUP_INDEXED_ACTIVITIES_SQL),
     (mart.build_activity_mart_job, mart.BUILD_ACTIVITY_MART_SQL),
+    (history.restate_department_hours_job, history.RESTATE_DEPARTMENT_HOURS_SQL),
+    (staffing.peak_staffing_by_location_job, staffing.PEAK_STAFFING_BY_LOCATION_SQL),
+    (lake_cleaning.clean_lake_facts_job, lake_cleaning.CLEAN_LAKE_FACTS_SQL),
 ]
 
 
@@ -48,8 +51,11 @@ def test_listings_end_and_start_versions(spark):
     moved = spark.createDataFrame([(10, "Law")], "employee_id long, department string")
     again = history.apply_listing(once, moved, departments, later)
     assert {r for r in spark_rows(again) if r[0] == 10} == {(10, 4, None, day), (10, 3, day, later), (10, 4, later, None)}
-    at = {d: again.filter(history.department_at(again, F.lit(d))).filter("employee_id = 10").select("department_id").collect() for d in (dt.date(2025, 1, 1), day, later)}
-    assert {d: [r[0] for r in rows] for d, rows in at.items()} == {dt.date(2025, 1, 1): [4], day: [3], later: [4]}
+    fact = spark.createDataFrame([(1, 10, 20250614, 2.0), (2, 10, 20250620, None), (3, 10, 20250701, 5.0), (4, None, 20250701, 5.0)],
+                                 "activity_id long, employee_id long, date_id long, hours_worked double")
+    days = spark.createDataFrame([(20250614, dt.date(2025, 6, 14)), (20250620, dt.date(2025, 6, 20)), (20250701, later)], "date_id long, full_date date")
+    restated = history.restate_department_hours(fact, days, again)
+    assert set(spark_rows(restated)) == {(4, 2025, 6, 1, 2.0, 2, 2.0), (3, 2025, 6, 1, None, 0, None), (4, 2025, 7, 1, 5.0, 1, 5.0)}
 
 
 def test_erased_tables_are_adopted_together(spark, scratch, monkeypatch):
@@ -120,3 +126,19 @@ def test_outer_joins_spread_null_and_hot_keys(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_cleaning_again_changes_nothing(spark):
+    t = Tables(spark, data_dir("odd"))
+    once = lake_cleaning.clean_facts(t("hr_fact_table"), t("dim_project")).checkpoint()
+    assert_same_rows(spark_rows(lake_cleaning.clean_facts(once, t("dim_project"))), spark_rows(once))
+
+
+def test_text_that_is_no_number_fails_the_unified_layout(spark, scratch):
+    stored = os.path.join(scratch, "stored")
+    spark.createDataFrame([("12", 3.5), (None, 1.0)], "employee_id string, hours double").write.parquet(f"{stored}/year=2022/month=1")
+    rows = lake_cleaning.unify_lake_layouts(spark, stored, f"{scratch}/unified").select("employee_id", "hours_worked", "year", "month", "time_type")
+    assert set(spark_rows(rows)) == {(12, 3.5, 2022, 1, None), (None, 1.0, 2022, 1, None)}
+    spark.createDataFrame([("1.5", 1.0)], "employee_id string, hours double").write.parquet(f"{stored}/year=2022/month=2")
+    with pytest.raises(Exception, match="employee_id is no bigint"):
+        lake_cleaning.unify_lake_layouts(spark, stored, f"{scratch}/unified")

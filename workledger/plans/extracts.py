@@ -8,6 +8,7 @@ see exactly what was stored.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
@@ -29,7 +30,7 @@ from workledger.sources.storage import (
     write_overwrite,
     write_partitioned,
 )
-from workledger.sources.tables import Tables, dated_within, scan_month_range, select_columns, table_path
+from workledger.sources.tables import Tables, dated_within, filed_in_month, scan_month_range, select_columns, table_path
 
 log = logging.getLogger("workledger.extracts")
 
@@ -293,6 +294,36 @@ def publish_lake_facts(fact: DataFrame, dim_project: DataFrame, dest: str, *, so
     return _read_back(fact.sparkSession, dest, schemas.LAKE_FACT)
 
 
+def sync_lake_facts(fact: DataFrame, dim_project: DataFrame, lake: str, *, sources: list[str]) -> DataFrame:
+    """Bring published lake facts up to date with the warehouse fact, rewriting only month folders that differ.
+
+    Folders are compared by their row counts and the sums of their rows'
+    hashes, so neither identities nor an earlier version of the warehouse are
+    needed. A folder is always rewritten whole from the warehouse: a sync that
+    was stopped can be repeated, and without changes nothing is written.
+    """
+    spark = fact.sparkSession
+    refuse_overlap(spark, lake, sources)
+    wanted = lake_layout(fact, dim_project)
+    held = spark.read.schema(schemas.LAKE_FACT).parquet(lake)
+
+    def fingerprints(rows: DataFrame, name: str) -> DataFrame:
+        digest = F.struct(F.count("*"), F.sum(F.xxhash64(*schemas.LAKE_FACT.names).cast("decimal(38,0)")))
+        return rows.groupBy("year", "month").agg(digest.alias(name))
+
+    both = fingerprints(wanted, "new").join(fingerprints(held, "old"), ["year", "month"], "full_outer")
+    # One row for each month that differs, so bounded by the months.
+    changed = both.filter(~F.col("new").eqNullSafe(F.col("old"))).select("year", "month", F.col("new").isNull().alias("gone")).collect()
+    kept = [filed_in_month(r.year, r.month) for r in changed if not r.gone]
+    if kept:
+        write_partitioned(wanted.filter(functools.reduce(lambda a, b: a | b, kept)), lake, ["year", "month"], dynamic=True, sources=sources)
+    nothing = spark.createDataFrame([], schemas.LAKE_FACT).drop("year", "month")
+    for r in changed:
+        if r.gone:
+            nothing.write.mode("overwrite").parquet(_month_folder(lake, r.year, r.month))
+    return _read_back(spark, lake, schemas.LAKE_FACT)
+
+
 def assign_activity_ids(fact: DataFrame, *, start: int = 1) -> DataFrame:
     """Every lake row with a dense ``activity_id`` from ``start``, in (year, month, date_id) order, NULL dates first."""
     order = [F.col("year"), F.col("month"), F.col("date_id")]

@@ -17,7 +17,7 @@ from workledger import schemas
 from workledger.functions.dates import as_of_date, as_of_timestamp, date_key, shift_hours, wall_clock
 from workledger.operators.identity import assign_dense_ids
 from workledger.operators.joins import BROADCAST_MAX_ROWS
-from workledger.sources.storage import checkpointed, scratch_path
+from workledger.sources.storage import checkpointed, path_exists, scratch_path
 from workledger.sources.tables import Tables
 
 #: Fact keys drawn from their dimensions: (fact column, dimension table, dimension column).
@@ -81,10 +81,11 @@ def generate_activity(
     seed: int = 42,
     as_of: str | dt.datetime | None = None,
     partitions: int | None = None,
+    first_id: int = 1,
 ) -> DataFrame:
     """Random activity facts whose seven keys are drawn uniformly from their dimensions' keys.
 
-    Identities run from 1 to ``rows``. Hours lie in [0, 12] with two
+    Identities count from ``first_id``. Hours lie in [0, 12] with two
     decimals; labels have even chances; start times are as_of plus 8 to 15
     whole hours and end times as_of plus 17 to 24, drawn independently.
     """
@@ -92,7 +93,7 @@ def generate_activity(
     base = spark.range(0, rows, 1, partitions) if partitions else spark.range(rows)
     rid = F.col("id")
     facts = base.select(
-        (rid + 1).alias("activity_id"),
+        (rid + first_id).alias("activity_id"),
         *[random_int(rid, seed, col, 0, 2**62).alias(f"_draw_{col}") for col, _, _ in DRAWN_KEYS],
         (random_int(rid, seed, "hours_worked", 0, 1200) / F.lit(100.0)).alias("hours_worked"),
         pick_label(rid, seed, "activity_type", schemas.ACTIVITY_TYPE_LABELS).alias("activity_type"),
@@ -116,9 +117,20 @@ def generate_activity(
 
 
 def generate_activity_into(table_path: str, facts: DataFrame) -> DataFrame:
-    """Append generated facts to the fact table at ``table_path`` and return the table."""
+    """Append generated facts to the fact table at ``table_path`` and return the table.
+
+    A table that holds some of their identities already is refused, as one of
+    two activities with the same identity would later count as a copy.
+    """
+    spark = facts.sparkSession
+    if path_exists(spark, table_path):
+        held = spark.read.schema(schemas.FACT_ACTIVITY).parquet(table_path)
+        first, last = facts.agg(F.min("activity_id"), F.max("activity_id")).first()
+        highest = held.agg(F.max("activity_id")).first()[0]
+        if not held.filter(F.col("activity_id").between(F.lit(first), F.lit(last))).isEmpty():
+            raise ValueError(f"{table_path} holds activities from {first} to {last} already; generate with first_id={highest + 1}")
     facts.write.mode("append").parquet(table_path)
-    return facts.sparkSession.read.schema(schemas.FACT_ACTIVITY).parquet(table_path)
+    return spark.read.schema(schemas.FACT_ACTIVITY).parquet(table_path)
 
 
 def generate_activity_job(spark: SparkSession, root: str, rows=100_000, seed=42, as_of="2025-09-30 00:00:00", dest=None):

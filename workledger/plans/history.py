@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from workledger.functions.dates import as_of_date
 from workledger.operators.joins import join_dimension
+from workledger.plans.maintenance import dedupe_activities
 from workledger.sources.storage import scratch_path, write_overwrite
 from workledger.sources.tables import Tables
 
@@ -66,10 +67,41 @@ def apply_listing(
     return marked.filter(lasted).unionByName(started)
 
 
-def department_at(history: DataFrame, day: Column) -> Column:
-    """Condition for the version of ``history`` that is valid on ``day``."""
-    begun = history["valid_from"].isNull() | (history["valid_from"] <= day)
-    return begun & (history["valid_to"].isNull() | (history["valid_to"] > day))
+def restate_department_hours(fact: DataFrame, dim_date: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly activities and hours by the home department of the time (``_then``) and by today's (``_now``).
+
+    Activities are first summed per employee and day, so an account with very
+    many of them meets its versions as a few rows. An employee without a
+    version at the time, or without an open one, counts under a NULL department.
+    """
+    once = dedupe_activities(fact).filter(F.col("employee_id").isNotNull())
+    dated = join_dimension(once.select("employee_id", "date_id", "hours_worked"), dim_date.select("date_id", "full_date"), "date_id")
+    days = dated.groupBy("employee_id", "full_date").agg(F.count("*").alias("activities"), F.sum("hours_worked").alias("hours"))
+    versions = history.groupBy("employee_id").agg(F.collect_list(F.struct("department_id", "valid_from", "valid_to")).alias("versions"))
+    known = join_dimension(days, versions, "employee_id", "left")
+
+    def department(valid) -> Column:
+        return F.get(F.filter("versions", valid), F.lit(0))["department_id"]
+
+    day = F.col("full_date")
+    then = department(
+        lambda v: (v["valid_from"].isNull() | (v["valid_from"] <= day)) & (v["valid_to"].isNull() | (v["valid_to"] > day))
+    )
+    views = F.array(
+        F.struct(then.alias("department_id"), F.lit("then").alias("view")),
+        F.struct(department(lambda v: v["valid_to"].isNull()).alias("department_id"), F.lit("now").alias("view")),
+    )
+    seen = known.select("full_date", "activities", "hours", F.explode(views).alias("v"))
+    month = [F.col("v.department_id").alias("department_id"), F.year("full_date").alias("year"), F.month("full_date").alias("month")]
+    sums = [
+        total.alias(f"{name}_{view}")
+        for view in ("then", "now")
+        for name, total in (
+            ("activities", F.sum(F.when(F.col("v.view") == view, F.col("activities")).otherwise(0))),
+            ("hours", F.sum(F.when(F.col("v.view") == view, F.col("hours")))),
+        )
+    ]
+    return seen.groupBy(*month).agg(*sums)
 
 
 def track_employee_departments(
@@ -90,6 +122,12 @@ def track_employee_departments_job(spark: SparkSession, root: str, effective="20
     )
 
 
+def restate_department_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the hours before and after the transfers that the HR listing brings."""
+    t = Tables(spark, root)
+    return restate_department_hours(t("fact_employee_activity"), t("dim_date"), track_employee_departments_job(spark, root))
+
+
 TRACK_EMPLOYEE_DEPARTMENTS_SQL = """
 WITH new AS (
   SELECT l.employee_id, MIN(d.department_id) AS department_id
@@ -103,3 +141,19 @@ UNION ALL
 SELECT n.employee_id, n.department_id, DATE '2025-06-15', NULL
 FROM new n WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.employee_id = n.employee_id AND o.department_id = n.department_id)
 """
+
+RESTATE_DEPARTMENT_HOURS_SQL = f"""
+WITH versions AS ({TRACK_EMPLOYEE_DEPARTMENTS_SQL}),
+a AS (
+  SELECT f.employee_id, f.hours_worked, c.full_date AS day FROM (SELECT DISTINCT * FROM fact_employee_activity) f
+  JOIN dim_date c USING (date_id) WHERE f.employee_id IS NOT NULL),
+views AS (
+  SELECT v.department_id, a.day, a.hours_worked, 1 AS "then", 0 AS now FROM a LEFT JOIN versions v
+    ON v.employee_id = a.employee_id AND COALESCE(v.valid_from <= a.day, true) AND COALESCE(v.valid_to > a.day, true)
+  UNION ALL
+  SELECT v.department_id, a.day, a.hours_worked, 0, 1 FROM a LEFT JOIN versions v ON v.employee_id = a.employee_id AND v.valid_to IS NULL)
+SELECT department_id, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+       CAST(SUM("then") AS BIGINT) AS activities_then, SUM(hours_worked) FILTER ("then" = 1) AS hours_then,
+       CAST(SUM(now) AS BIGINT) AS activities_now, SUM(hours_worked) FILTER (now = 1) AS hours_now
+FROM views GROUP BY ALL
+"""

@@ -428,7 +428,7 @@ def forecast_department_hours(
         "date_id", (F.year("date") * 4 + F.quarter("date") - 1).alias("quarter_index")
     ).filter(F.col("quarter_index").between(first, current - 1))
     history = aggregate_with_lookups(
-        fact.select("employee_id", "date_id", "hours_worked"),
+        dated_within(fact, cal).select("employee_id", "date_id", "hours_worked"),
         [(cal, "date_id"), (_employees(dim_employee), "employee_id")],
         ["department", "quarter_index"],
         {"hours": ("sum", "hours_worked")},

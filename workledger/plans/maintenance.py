@@ -71,6 +71,28 @@ def merge_activity_updates(target: DataFrame, batch: DataFrame, dest: str, *, so
     return _read_fact(target.sparkSession, dest)
 
 
+def review_changes(current: DataFrame, new: DataFrame, key: str = "activity_id") -> DataFrame:
+    """What adopting ``new`` in place of ``current`` would change: one row per key that differs.
+
+    ``change`` is ``added``, ``removed`` or ``changed``, with the names of the
+    differing columns in the latter case. Both versions hold each key once.
+    Two NULLs are equal; texts are compared exactly.
+    """
+    others = [c for c in current.columns if c != key]
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(*others).alias(name))
+
+    both = packed(current, "old").join(packed(new, "new"), key, "full_outer")
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others])
+    )
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    found = both.select(key, kind.alias("change"), differing.alias("changed_columns"))
+    found = found.filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+    return found.withColumn("changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns")))
+
+
 def append_with_new_ids(fact: DataFrame, batch: DataFrame, table_path: str) -> DataFrame:
     """Number the batch after the highest identity so far and append it to ``table_path`` by column name.
 
