@@ -106,11 +106,6 @@ def key_month(col: Column | str) -> Column:
     return F.pmod(F.floor(c / F.lit(100)), F.lit(100)).cast("int")
 
 
-def month_index(year: Column, month: Column) -> Column:
-    """Months since year 0, so consecutive months differ by one."""
-    return year * 12 + month - 1
-
-
 def shift_days(col: Column | str, n: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.date_add(c, n)

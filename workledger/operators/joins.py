@@ -149,17 +149,6 @@ def join_on_pair(
     return fact.join(right, fact[fact_key] == right[dim_key], how)
 
 
-def keep_matching(
-    fact: DataFrame, dim: DataFrame, key: str, *, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Keep facts whose key occurs in ``dim``, as an inner join to the key column.
-
-    Repeated dimension keys repeat the fact, as an inner join does; use
-    ``left_semi`` where existence alone matters.
-    """
-    return join_dimension(fact, dim.select(key), key, "inner", max_rows=max_rows)
-
-
 def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str] | set[str]) -> DataFrame:
     """Rename ``columns`` of ``dim`` to ``<prefix>_<name>`` to avoid clashes after a join."""
     return dim.select(*[F.col(c).alias(f"{prefix}_{c}") if c in columns else F.col(c) for c in dim.columns])

@@ -48,8 +48,3 @@ def consecutive_day_runs(days: DataFrame, key: Sequence[str], day_col: str) -> D
     """
     w = Window.partitionBy(*key).orderBy(day_col)
     return days.withColumn("_run", F.date_sub(F.col(day_col), F.row_number().over(w).cast("int")))
-
-
-def null_safe_equal(a: Column, b: Column) -> Column:
-    """True when both sides are equal or both are NULL."""
-    return a.eqNullSafe(b)
