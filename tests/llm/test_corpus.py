@@ -158,6 +158,14 @@ def test_repeated_notice_is_found_as_a_whole(spark):
     assert [r["license"] for r in found] == ["all-rights-reserved"]
 
 
+def test_notices_are_found_wherever_a_long_passage_is_cut(spark):
+    texts = ["word " * n + "Released under the MIT License. " + "word " * 900 for n in range(290, 305)]
+    texts.append("Released under the MIT License. All rights reserved. " * 40_000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]): r["dice"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {(i, "MIT"): 1.0 for i in range(16)} | {(15, "all-rights-reserved"): 1.0}
+
+
 def test_licence_notices_inside_longer_lines_are_found(spark):
     # Made-up documents around real notices, each on one line.
     grant = licenses.TEMPLATES["MIT"][2]

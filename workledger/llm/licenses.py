@@ -6,7 +6,8 @@ them, as notices often stand inside longer lines and full licence texts.
 Dice = 2 |A n B| / (|A| + |B|) can only reach a threshold if the sizes are close,
 so every template is listed under the sizes that it can match whole passages
 with, and under its telling bigrams for windows; one join finds all candidates.
-The scan is a plain DataFrame plan that shuffles nothing but the matches.
+The scan is a plain DataFrame plan that shuffles only passages with a telling
+bigram, in pieces, and the matches.
 
 A match must share so many bigrams with its template that it can't lack all of
 a few chosen ones. Only passages with such a bigram are split into words, and
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
+#: Words of a long passage that are searched at a time, which bounds the windows held at once.
+PIECE_WORDS = 300
 
 # Usual wordings of public licences and notices. Full texts are known by their title or a sentence of their own.
 TEMPLATES = {
@@ -186,19 +189,43 @@ def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]], l
     return spark.createDataFrame(rows, shape)
 
 
-def _candidates(words: Column, telling: list[str], reach: int) -> Column:
-    """The whole passage, and the ``reach`` words on either side of each telling bigram (at word ``at``)."""
+def _pieces(passage: Column, length: int) -> Column:
+    """The whole passage, and pieces of ``length`` words, each between its neighbours.
+
+    ``size`` is the whole passage's number of bigrams, and null for pieces, whose own words begin at ``start``.
+    """
+
+    def row(size: Column, start: Column, words: Column) -> Column:
+        return F.struct(size.alias("size"), start.alias("start"), words.alias("words"))
+
+    def between(parts: Column) -> Column:
+        def joined(part: Column, i: Column) -> Column:
+            text = F.concat_ws(" ", F.get(parts, i - 1), part, F.get(parts, i + 1))
+            return row(F.lit(None).cast("int"), F.when(i > 0, length).otherwise(0), F.split(F.trim(text), " +"))
+
+        return F.transform(parts, joined)
+
+    whole = F.transform(F.array(F.split(passage, " +")), lambda words: row(F.size(_bigrams(words)), F.lit(0), words))
+    # Cut as text, since a slice of an array costs as much as the whole array.
+    parts = F.regexp_extract_all(passage, F.lit(rf"(?:[^ ]++ *+){{1,{length}}}+"), F.lit(0))
+    return F.concat(whole, F.flatten(F.transform(F.array(parts), between)))
+
+
+def _windows(piece: Column, length: int, telling: list[str], reach: int) -> Column:
+    """A whole passage as it is, or the ``reach`` words on either side of each telling bigram of a piece (at word ``at``)."""
+    size, start, words = piece["size"], piece["start"], piece["words"]
     pairs = F.transform(words, lambda w, i: F.struct(F.concat_ws(" ", w, F.get(words, i + 1)).alias("key"), i.alias("at")))
+    own = F.filter(pairs, lambda p: p["key"].isin(telling) & (p["at"] >= start) & (p["at"] < start + length))
     around = F.transform(
-        F.filter(pairs, lambda p: p["key"].isin(telling)),
+        own,
         lambda p: F.struct(
             p["key"].alias("key"),
             F.least(p["at"], F.lit(reach)).alias("at"),
             F.slice(words, F.greatest(p["at"] - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("words"),
         ),
     )
-    size = F.concat(F.lit("="), F.size(_bigrams(words)).cast("string"))
-    return F.concat(F.array(F.struct(size.alias("key"), F.lit(0).alias("at"), words.alias("words"))), around)
+    whole = F.struct(F.concat(F.lit("="), size.cast("string")).alias("key"), F.lit(0).alias("at"), words.alias("words"))
+    return F.when(size.isNotNull(), F.array(whole)).otherwise(around)
 
 
 def scan_licenses(
@@ -212,14 +239,18 @@ def scan_licenses(
     wordings = [w for own in templates.values() for w in own]
     bigrams = sorted({b for w in wordings for b in telling_bigrams(w, least_dice)})
     telling, reach = _telling_pattern(bigrams), max(len(_template_words(w)) for w in wordings) + 2
+    length = max(PIECE_WORDS, reach)
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
     # Bound in a lambda, the normalised text is computed once for lines and paragraphs.
     passages = F.explode(F.flatten(F.transform(F.array(plain), _passages)))
     short = docs.filter(plain.rlike(telling)).select("doc_id", passages.alias("passage")).filter(F.col("passage").rlike(telling))
-    words = F.array(F.split(F.trim("passage"), " +"))
-    parts = F.explode(F.flatten(F.transform(words, lambda own: _candidates(own, bigrams, reach))))
+    pieces = short.select("doc_id", F.posexplode(_pieces(F.trim("passage"), length)).alias("place", "piece"))
+    # Few passages get here. A very long one is shared among tasks; their number is given, since
+    # adaptive execution would see how well repeated notices compress and put them in one task.
+    pieces = pieces.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id", "place")
+    parts = F.explode(_windows(F.col("piece"), length, bigrams, reach))
     # The templates are a fixed list of wordings, so their table is small.
-    candidates = short.select("doc_id", parts.alias("part")).select("doc_id", "part.*").join(F.broadcast(known), "key")
+    candidates = pieces.select("doc_id", parts.alias("part")).select("doc_id", "part.*").join(F.broadcast(known), "key")
 
     def stretch(before: int, after: int) -> Column:
         """The window with so many more words on either side."""
