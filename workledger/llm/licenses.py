@@ -189,26 +189,28 @@ def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]], l
     return spark.createDataFrame(rows, shape)
 
 
-def _pieces(passage: Column, length: int) -> Column:
-    """The whole passage, and pieces of ``length`` words, each between its neighbours.
+def _pieces(passage: Column, length: int, telling: str, largest: int) -> Column:
+    """A passage of up to ``largest`` bigrams as a whole, and its pieces of ``length`` words, each between its neighbours.
 
-    ``size`` is the whole passage's number of bigrams, and null for pieces, whose own words begin at ``start``.
+    ``size`` is the whole passage's number of bigrams, and null for pieces,
+    whose own words begin at ``start``. Pieces without a telling bigram are left out.
     """
 
-    def row(size: Column, start: Column, words: Column) -> Column:
-        return F.struct(size.alias("size"), start.alias("start"), words.alias("words"))
+    def row(size: Column, start: Column, text: Column) -> Column:
+        return F.struct(size.alias("size"), start.alias("start"), text.alias("text"))
 
     def between(parts: Column) -> Column:
         def joined(part: Column, i: Column) -> Column:
             text = F.concat_ws(" ", F.get(parts, i - 1), part, F.get(parts, i + 1))
-            return row(F.lit(None).cast("int"), F.when(i > 0, length).otherwise(0), F.split(F.trim(text), " +"))
+            return row(F.lit(None).cast("int"), F.when(i > 0, length).otherwise(0), text)
 
         return F.transform(parts, joined)
 
-    whole = F.transform(F.array(F.split(passage, " +")), lambda words: row(F.size(_bigrams(words)), F.lit(0), words))
+    whole = F.transform(F.array(F.size(_bigrams(F.split(passage, " +")))), lambda size: row(size, F.lit(0), passage))
     # Cut as text, since a slice of an array costs as much as the whole array.
     parts = F.regexp_extract_all(passage, F.lit(rf"(?:[^ ]++ *+){{1,{length}}}+"), F.lit(0))
-    return F.concat(whole, F.flatten(F.transform(F.array(parts), between)))
+    pieces = F.filter(F.flatten(F.transform(F.array(parts), between)), lambda p: p["text"].rlike(telling))
+    return F.concat(F.filter(whole, lambda p: p["size"] <= largest), pieces)
 
 
 def _windows(piece: Column, length: int, telling: list[str], reach: int) -> Column:
@@ -239,16 +241,17 @@ def scan_licenses(
     wordings = [w for own in templates.values() for w in own]
     bigrams = sorted({b for w in wordings for b in telling_bigrams(w, least_dice)})
     telling, reach = _telling_pattern(bigrams), max(len(_template_words(w)) for w in wordings) + 2
-    length = max(PIECE_WORDS, reach)
+    length, largest = max(PIECE_WORDS, reach), max(_sizes(len(_template_pairs(w)), least_dice)[-1] for w in wordings)
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
     # Bound in a lambda, the normalised text is computed once for lines and paragraphs.
     passages = F.explode(F.flatten(F.transform(F.array(plain), _passages)))
     short = docs.filter(plain.rlike(telling)).select("doc_id", passages.alias("passage")).filter(F.col("passage").rlike(telling))
-    pieces = short.select("doc_id", F.posexplode(_pieces(F.trim("passage"), length)).alias("place", "piece"))
+    pieces = short.select("doc_id", F.posexplode(_pieces(F.trim("passage"), length, telling, largest)).alias("place", "piece"))
     # Few passages get here. A very long one is shared among tasks; their number is given, since
     # adaptive execution would see how well repeated notices compress and put them in one task.
     pieces = pieces.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id", "place")
-    parts = F.explode(_windows(F.col("piece"), length, bigrams, reach))
+    split = F.transform(F.array("piece"), lambda p: p.withField("words", F.split(F.trim(p["text"]), " +")))
+    parts = F.explode(F.flatten(F.transform(split, lambda p: _windows(p, length, bigrams, reach))))
     # The templates are a fixed list of wordings, so their table is small.
     candidates = pieces.select("doc_id", parts.alias("part")).select("doc_id", "part.*").join(F.broadcast(known), "key")
 
