@@ -105,6 +105,22 @@ def test_lookups_read_few_files(spark, scratch):
         lookups.write_indexes(fact, t.path("fact_employee_activity"), sources=[t.path("fact_employee_activity")])
 
 
+def test_presence_is_shared_among_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(staffing, "ROWS_PER_TASK", 500)
+    hours = spark.createDataFrame([(8, 12), (10, 14), (14, 16), (9, 11)], "first int, last int")  # overlapping, touching, covered
+    moment = "make_timestamp_ntz(2025, 9, 5, {}, 0, 0)"
+    fact = spark.range(1_000).crossJoin(hours).selectExpr(
+        "id AS employee_id", "id % 3 AS location_id", f"{moment.format('first')} AS start_time", f"{moment.format('last')} AS end_time"
+    )
+    found = staffing.presence(fact)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 750
+    stretches = {(r.begin.hour, r.end.hour) for r in found.filter("employee_id = 7").collect()}
+    assert stretches == {(8, 12), (12, 14), (14, 16)} and sum(sizes) == 3_000
+    peaks = {(r.location_id, r.peak_employees, r.peak_start.hour) for r in staffing.peak_staffing_by_location(fact).collect()}
+    assert peaks == {(0, 334, 8), (1, 333, 8), (2, 333, 8)}
+
+
 def test_mart_keeps_all_activities_and_hours(spark):
     t = Tables(spark, data_dir("odd"))
     wide = mart.activity_mart({name: t(name) for name in schemas.WAREHOUSE})

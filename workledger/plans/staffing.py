@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workledger.sources.tables import Tables
 
 
-def peak_staffing_by_location(fact: DataFrame) -> DataFrame:
-    """The most employees present at one moment of each location's day, and the earliest such moment.
+#: Activities per task while shifts are put in order, which bounds the memory of a task.
+ROWS_PER_TASK = 500_000
+PLACE = ["location_id", "activity_date"]
 
-    Shifts are cut at midnight. An employee's shifts at one place and day are
-    joined into stretches of presence, so that two shifts at the same moment
-    count once; what they start from is reduced to one row per start time
-    first, so that an account with very many shifts stays small. Then arrivals
-    and departures are summed per moment and added up over the day. A shift
-    includes its start, not its end.
+
+def presence(fact: DataFrame) -> DataFrame:
+    """When each employee is at each location, as stretches within one day that never overlap.
+
+    Shifts are cut at midnight. In order of their starts, each adds only what
+    the employee's earlier ones there leave uncovered, so re-delivered copies
+    and shifts at the same moment add nothing.
     """
-    place = ["location_id", "activity_date"]
     shifts = fact.filter(
         F.col("employee_id").isNotNull() & F.col("location_id").isNotNull() & (F.col("end_time") > F.col("start_time"))
     )
@@ -26,21 +29,30 @@ def peak_staffing_by_location(fact: DataFrame) -> DataFrame:
     days = shifts.withColumn("activity_date", F.explode(F.sequence(F.to_date("start_time"), last_day)))
     midnight = F.col("activity_date").cast("timestamp_ntz")
     stays = days.select(
-        *place, "employee_id",
+        *PLACE, "employee_id",
         F.greatest("start_time", midnight).alias("begin"),
         F.least("end_time", F.timestamp_add("DAY", F.lit(1), midnight)).alias("end"),
-    ).groupBy(*place, "employee_id", "begin").agg(F.max("end").alias("end"))
-    own = Window.partitionBy(*place, "employee_id").orderBy("begin")
+    )
+    # Their number is given, as tasks merged by size in bytes would hold millions of these short rows.
+    tasks = max(1, math.ceil(fact.count() / ROWS_PER_TASK))
+    own = Window.partitionBy(*PLACE, "employee_id").orderBy("begin")
     so_far = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    parted = stays.withColumn("fresh", F.when(F.col("begin") <= so_far, 0).otherwise(1))
-    parted = parted.withColumn("stretch", F.sum("fresh").over(own.rowsBetween(Window.unboundedPreceding, 0)))
-    stretches = parted.groupBy(*place, "employee_id", "stretch").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    added = stays.repartition(tasks, *PLACE, "employee_id").withColumn("begin", F.greatest("begin", so_far))
+    return added.filter(F.col("begin") < F.col("end"))
+
+
+def peak_staffing_by_location(fact: DataFrame) -> DataFrame:
+    """The most employees present at one moment of each location's day, and the earliest such moment.
+
+    Arrivals and departures are summed per moment and added up over the day.
+    A shift includes its start, not its end.
+    """
     moves = F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
-    moments = stretches.select(*place, F.explode(moves).alias("m")).groupBy(*place, F.col("m.at").alias("at")).agg(F.sum("m.change").alias("change"))
+    moments = presence(fact).select(*PLACE, F.explode(moves).alias("m")).groupBy(*PLACE, F.col("m.at").alias("at")).agg(F.sum("m.change").alias("change"))
     # One row per moment of a day at which somebody comes or goes.
-    present = F.sum("change").over(Window.partitionBy(*place).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
-    busiest = moments.withColumn("present", present).groupBy(*place).agg(F.min(F.struct((-F.col("present")).alias("fewer"), "at")).alias("peak"))
-    return busiest.select(*place, (-F.col("peak.fewer")).alias("peak_employees"), F.col("peak.at").alias("peak_start"))
+    present = F.sum("change").over(Window.partitionBy(*PLACE).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    busiest = moments.withColumn("present", present).groupBy(*PLACE).agg(F.min(F.struct((-F.col("present")).alias("fewer"), "at")).alias("peak"))
+    return busiest.select(*PLACE, (-F.col("peak.fewer")).alias("peak_employees"), F.col("peak.at").alias("peak_start"))
 
 
 def peak_staffing_by_location_job(spark: SparkSession, root: str) -> DataFrame:
