@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from workledger import schemas
-from workledger.plans import warehouse_load
+from workledger.plans import warehouse_load, warehouse_tables
 from workledger.plans.warehouse_tables import create_star_schema, insert_select
+from workledger.sources.storage import checkpointed
 
 DIMENSIONS = [d for _, _, d, _ in schemas.FOREIGN_KEYS]
 
@@ -61,6 +62,19 @@ def test_writers_share_one_table_without_repeating_identities(spark, loader, scr
     }
 
 
+def test_a_load_shuffles_its_rows_once(spark, loader, monkeypatch):
+    shuffles = []
+
+    def counted(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(activity_id"))
+        return checkpointed(df)
+
+    for module in (warehouse_load, warehouse_tables):
+        monkeypatch.setattr(module, "checkpointed", counted)
+    loader.append(activities(spark, [(1, 1, "a"), (1, 1, "a"), (2, 9, "orphan")]), "first")
+    assert sum(shuffles) == 1 and held(loader, spark) == [(1, "a")]
+
+
 def test_an_empty_load_changes_nothing(spark, loader):
     loader.append(activities(spark, []), "empty")
     loader.append_numbered(activities(spark, []), "empty-batch")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from workledger import schemas
 from workledger.operators.identity import assign_dense_ids, without_held
-from workledger.plans.warehouse_tables import insert_select, label_fact_rows
+from workledger.plans.warehouse_tables import insert_select, label_fact_rows, unique_fact_rows
 from workledger.sources.storage import checkpointed
 from workledger.streaming.activities import read_activity_stream
 
@@ -44,7 +44,9 @@ class FactLoader:
         """The rows of one load that keep the table's rules, once per identity; the others go to quarantine."""
         spark = rows.sparkSession
         dims = {name: spark.table(f"`{self.database}`.`{name}`") for _, _, name, _ in schemas.FOREIGN_KEYS}
-        labelled = checkpointed(label_fact_rows(rows.select(*schemas.FACT_ACTIVITY.names), dims))
+        # Stored without copies, so that the rows are shuffled once for all that follows.
+        unique = checkpointed(unique_fact_rows(rows.select(*schemas.FACT_ACTIVITY.names)))
+        labelled = checkpointed(label_fact_rows(unique, dims))
         bad = labelled.filter(F.col("reject_reason").isNotNull())
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/load={load}")
         return labelled.filter(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -52,13 +54,12 @@ class FactLoader:
     def append(self, rows: DataFrame, load: str) -> None:
         """Append the activities that the table lacks. The same ``load`` can be repeated."""
         spark = rows.sparkSession
-        fresh = without_held(checkpointed(rows), self.facts(spark))
-        insert_select(spark, self.table, self._accepted(fresh, load))
+        insert_select(spark, self.table, self._accepted(without_held(rows, self.facts(spark)), load))
 
     def append_numbered(self, rows: DataFrame, load: str) -> None:
         """Append ``rows`` as new activities, numbered after the table's highest identity in the order of their old ones."""
         spark = rows.sparkSession
-        accepted = self._accepted(checkpointed(rows), load)
+        accepted = self._accepted(rows, load)
         highest = self.facts(spark).agg(F.max("activity_id")).first()[0] or 0
         old = accepted.withColumnRenamed("activity_id", "_old_id")  # the first column, by which rows of a chunk are sorted
         chunk = F.floor(F.col("_old_id") / F.lit(IDS_PER_CHUNK))

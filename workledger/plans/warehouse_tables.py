@@ -152,17 +152,24 @@ def load_dimension_tables(
     return functools.reduce(lambda a, b: a.unionByName(b), summaries)
 
 
-def label_fact_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Distinct activities with a ``reject_reason``: NULL identity, orphan key or over-long text.
+def unique_fact_rows(fact: DataFrame) -> DataFrame:
+    """One row per activity identity, and all rows without one."""
+    unique = fact.filter(F.col("activity_id").isNotNull()).dropDuplicates(["activity_id"])
+    return unique.unionByName(fact.filter(F.col("activity_id").isNull()))
+
+
+def label_fact_rows(unique: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The rows of ``unique_fact_rows`` with a ``reject_reason``: NULL identity, orphan key or over-long text.
 
     Orphan keys are found on distinct key values first (a small set), and
-    only that set is joined back to the facts.
+    only that set is joined back to the facts. That reads the rows twice; a
+    caller that has them stored saves the second search for copies.
     """
-    identified = fact.filter(F.col("activity_id").isNotNull()).dropDuplicates(["activity_id"])
+    identified = unique.filter(F.col("activity_id").isNotNull())
     # Orphan values are few; store them once so each relationship's check reads the stored set.
     orphans = checkpointed(check_foreign_keys(identified, dims).select("constraint_name", "key_value"))
-    flagged = identified
-    checks: list[tuple[Column, str]] = []
+    flagged = unique
+    checks: list[tuple[Column, str]] = [(F.col("activity_id").isNull(), "null key")]
     for name, col, _, _ in schemas.FOREIGN_KEYS:
         flag = f"_orphan_{col}"
         values = orphans.filter(F.col("constraint_name") == name).select(
@@ -170,10 +177,8 @@ def label_fact_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         )
         flagged = flagged.join(sized_broadcast(values), col, "left")
         checks.append((F.col(flag), f"orphan {col}"))
-    checks += _text_violations("fact_employee_activity", fact)
-    labelled = flagged.withColumn("reject_reason", _first_reason(checks))
-    null_ids = fact.filter(F.col("activity_id").isNull()).withColumn("reject_reason", F.lit("null key"))
-    return labelled.select(*fact.columns, "reject_reason").unionByName(null_ids)
+    checks += _text_violations("fact_employee_activity", unique)
+    return flagged.withColumn("reject_reason", _first_reason(checks)).select(*unique.columns, "reject_reason")
 
 
 def ingest_activity_facts(
@@ -186,7 +191,7 @@ def ingest_activity_facts(
     """
     # Labelled once and kept for the two writes; a lost block is recomputed
     # from the (deterministic) labelling, and nothing returned depends on it.
-    labelled = label_fact_rows(fact, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = label_fact_rows(unique_fact_rows(fact), dims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table = f"`{database}`.`fact_employee_activity`"
         accepted = labelled.filter(F.col("reject_reason").isNull()).select(*schemas.FACT_ACTIVITY.names)
