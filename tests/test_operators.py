@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from workledger.functions import dates
 from workledger.operators.aggregates import aggregate_with_lookups
 from workledger.operators.filters import as_flag, filter_equals, filter_threshold
+from workledger.operators.ranges import partition_by_range
 from workledger.operators.ranking import top_k_with_ties
 from workledger.plans import lake_reports as lr
 from workledger.plans import warehouse_tables as wt
@@ -201,3 +202,40 @@ def test_lookup_filter_applies_before_or_after_pre_aggregation(spark):
     assert sorted(spark_rows(on_large)) == [("A", 5.0)]
     # Employees (three rows) exceed the bound of two, so they were joined after pre-aggregation.
     assert "_total_s" in on_large._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_ranges_are_disjoint_and_keep_all_rows(spark):
+    name = "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 2 = 0 THEN 'often' ELSE element_at(array('', 'é', 'Z', 'a', '\U0001F600', '\uFFFD'), int(id % 6) + 1) END"
+    some = spark.range(4_000).selectExpr(f"{name} AS name", "nullif(id % 900, 7) AS id", "timestamp_seconds(id) AS at", "array(id, NULL) AS more")
+    rows = some.unionByName(some.limit(300))  # repeats
+    ranged = partition_by_range(rows, 6, ["name", "id"], rows=4_300, packed_bytes=5_000)
+    assert ranged.schema == rows.schema
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")  # each task packs several times
+    try:
+        assert_same_rows(spark_rows(ranged.withColumn("more", F.to_json("more"))), spark_rows(rows.withColumn("more", F.to_json("more"))))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    key = F.struct("name", "id")
+    found = ranged.groupBy(F.spark_partition_id().alias("n")).agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("size"))
+    assert found.count() == 6 and found.agg(F.max("size")).first()[0] < 1_100
+    assert found.alias("a").join(found.alias("b"), F.expr("a.n < b.n AND a.last >= b.first")).count() == 0
+    assert partition_by_range(rows.limit(0), 3, ["id"], rows=0).count() == 0
+
+
+def test_ranges_move_under_half_the_bytes_of_single_rows(spark):
+    def moved(df):
+        df.collect()
+        nodes, found = [df._jdf.queryExecution().executedPlan()], 0
+        for node in nodes:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            written = node.metrics().get("shuffleBytesWritten")
+            found += written.get().value() if written.isDefined() else 0
+        return found
+
+    fact = Tables(spark, data_dir("sf0.01"))("fact_employee_activity")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        single = moved(fact.repartitionByRange(4, "project_id", "activity_id"))
+        assert 0 < moved(partition_by_range(fact, 4, ["project_id", "activity_id"], rows=fact.count())) < single / 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

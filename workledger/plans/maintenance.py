@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from workledger import schemas
 from workledger.operators.identity import assign_dense_ids
+from workledger.operators.ranges import partition_by_range
 from workledger.sources.storage import checkpointed, path_exists, refuse_overlap, scratch_path, write_overwrite
 from workledger.sources.tables import Tables
 
@@ -149,7 +150,7 @@ def write_clustered(
     # The identity breaks ties, so even one key value holding a large share
     # of the rows is split over several files.
     order = list(keys) + (["activity_id"] if "activity_id" in fact.columns and "activity_id" not in keys else [])
-    clustered = fact.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    clustered = partition_by_range(fact, files, order, rows=rows).sortWithinPartitions(*order)
     writer = clustered.write.mode("overwrite")
     for col in bloom_filter_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
