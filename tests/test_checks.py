@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
+from tests.helpers import assert_same_rows, data_dir, duck_frames, duck_rows, spark_rows
 from workledger.plans import checks as ck
 
 CASES = [
@@ -60,6 +61,29 @@ def test_overlap_touching_shifts_do_not_overlap(spark):
     assert salted == got
 
 
+def test_overlaps_bring_the_shifts_of_an_employee_together_once(spark):
+    # A pool account has a fifth of the shifts, many of them at the same time; some rows repeat or lack a value.
+    shifts = spark.range(30_000).selectExpr(
+        "id AS activity_id",
+        "CASE WHEN id % 5 = 0 THEN -1 WHEN id % 97 = 0 THEN NULL ELSE pmod(hash(id), 400) END AS employee_id",
+        "timestamp_ntz '2024-01-01 06:00:00' + make_dt_interval(id % 250, pmod(hash(id, 1), 20)) AS start_time",
+    ).withColumn("end_time", F.expr("nullif(start_time, timestamp_ntz '2024-01-02 06:00:00') + make_dt_interval(0, pmod(activity_id, 9))"))
+    fact = shifts.unionByName(shifts.filter("activity_id % 11 = 0"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = ck.overlapping_activities(fact)
+        rows = spark_rows(found)
+        nodes, moved = [found._jdf.queryExecution().executedPlan()], 0
+        for node in nodes:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            written = node.metrics().get("shuffleRecordsWritten")
+            moved += written.get().value() if written.isDefined() else 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 0 < moved < 4 * shifts.count()
+    assert_same_rows(rows, duck_frames({"fact_employee_activity": fact.toPandas()}, ck.OVERLAPPING_ACTIVITIES_SQL))
+
+
 def test_backdated_chunks_agree_with_single_chunk(spark):
     root = data_dir("odd")
     fact = ck.Tables(spark, root)("fact_employee_activity")

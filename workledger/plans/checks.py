overlapping_activities: bring the shifts of an employee together once

Symptom: Counting overlapping shifts shuffled many times the bytes of the table it reads.
Evidence: Each shift became two points, and these went through nine large shuffles: to a histogram, to time buckets, to a join and back to their activity. For 3.4 million activities the profiler counted 947 MB shuffled.
Fix: Shifts are dealt by employee once, and are ranked and counted where they are. Only employees with over 1% of the shifts, or over about a million, still take the path through time buckets. A timeline is broadcast up to 100,000 points, where the limit was a million stored points or some 200 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1692 -> 603 s, shuffle 9.97 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 7492 -> 2156 s, shuffle 60.82 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 740 MB; with hot keys, at 1 GB of input CPU 1432 -> 602 s, shuffle 8.99 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -24,7 +24,7 @@ from workledger.functions.dates import (
     parse_date,
     parse_date_strict_text,
 )
-from workledger.operators.joins import BROADCAST_MAX_ROWS, hot_keys, salted_join, sized_broadcast
+from workledger.operators.joins import HOT_KEY_SHARE, hot_keys, salted_join, sized_broadcast
 from workledger.sources.storage import checkpointed
 from workledger.sources.tables import Tables, filed_in_months, month_keys
 
@@ -241,24 +241,56 @@ def backdated_activities(
     )
 
 
+#: Most points of a timeline that are shipped whole to every task, where each takes some 200 bytes.
+BROADCAST_MAX_POINTS = 100_000
+#: About as many shifts of one employee are left to a single task, however many shifts there are in all.
+MOST_SHIFTS_IN_TASK = 1_000_000
+
+
+def _shift_points(shifts: DataFrame) -> DataFrame:
+    """A start point and an end point of each shift.
+
+    At one time, ends (prio 0) order before starts (prio 1): "ends at or before
+    a start" counts up to (start, 1) and "starts strictly before an end" counts
+    up to (end, 0). The same two points are the shift's probes, with the sign
+    they add with.
+    """
+
+    def point(t: str, prio: int, is_start: int, is_end: int, sign: int):
+        return F.struct(
+            F.col(t).alias("t"), F.lit(prio).alias("prio"), F.lit(is_start).alias("is_start"),
+            F.lit(is_end).alias("is_end"), F.lit(sign).alias("sign"),
+        )
+
+    return shifts.select(
+        "activity_id",
+        "employee_id",
+        F.explode(F.array(point("start_time", 1, 1, 0, -1), point("end_time", 0, 0, 1, 1))).alias("p"),
+    ).select("activity_id", "employee_id", "p.*")
+
+
+def _count_overlaps(probes: DataFrame) -> DataFrame:
+    """Overlaps of each shift from its two points and the ``_starts_upto`` and ``_ends_upto`` them."""
+    count = F.when(F.col("sign") == 1, F.col("_starts_upto")).otherwise(-F.col("_ends_upto"))
+    return probes.groupBy("activity_id", "employee_id").agg((F.sum(count) - 1).cast("bigint").alias("overlap_count"))
+
+
 def overlapping_activities(
-    fact: DataFrame, *, bucket: str = "hour", max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    fact: DataFrame, *, bucket: str = "hour", max_broadcast_rows: int = BROADCAST_MAX_POINTS
 ) -> DataFrame:
     """Activities whose shift overlaps another shift of the same employee, with the number of overlaps.
 
     For a shift a, the shifts b overlapping it number
     ``#{b.start < a.end} - #{b.end <= a.start} - 1``, so no pairs are formed.
-    Both counts are ranks in one employee's timeline of starts and ends:
+    Both counts are ranks in one employee's timeline of starts and ends.
 
-    * the timeline is first collapsed to a histogram of (employee, time)
-      points, with map-side partial aggregation, so equal times (and a pool
-      account logging many shifts at once) become one row;
-    * running totals are taken inside (employee, time bucket) groups, plus a
-      running total over the employee's buckets, which the time span bounds;
-    * each shift then looks up two points of that histogram through a
-      shuffle join that salts hot points.
+    The shifts of an employee are brought together once, and all the rest is
+    done where they are. Only employees with too many shifts for one task, such
+    as a pool account, have their timelines cut into time buckets instead (see
+    ``_overlaps_of_hot_employees``).
     """
-    shifts = (
+    # Stored once: the search for hot employees and both ways of counting read these rows.
+    shifts = checkpointed(
         fact.filter(
             F.col("employee_id").isNotNull()
             & F.col("start_time").isNotNull()
@@ -268,25 +300,31 @@ def overlapping_activities(
         .select("activity_id", "employee_id", "start_time", "end_time")
         .dropDuplicates(["activity_id"])
     )
+    share = min(HOT_KEY_SHARE, MOST_SHIFTS_IN_TASK / max(1, shifts.count()))
+    hot = F.broadcast(hot_keys(shifts, "employee_id", share=share))
+    # Dealt by employee before each shift becomes two points.
+    points = _shift_points(shifts.join(hot, "employee_id", "left_anti").repartition("employee_id"))
+    timeline = Window.partitionBy("employee_id").orderBy("t", "prio")  # up to and including equal points
+    ranked = points.withColumns(
+        {"_starts_upto": F.sum("is_start").over(timeline), "_ends_upto": F.sum("is_end").over(timeline)}
+    )
+    of_hot = _overlaps_of_hot_employees(shifts.join(hot, "employee_id", "left_semi"), bucket, max_broadcast_rows)
+    return _count_overlaps(ranked).unionByName(of_hot).filter(F.col("overlap_count") >= 1)
 
-    def point(t: str, prio: int, is_start: int, is_end: int, sign: int):
-        return F.struct(
-            F.col(t).alias("t"), F.lit(prio).alias("prio"), F.lit(is_start).alias("is_start"),
-            F.lit(is_end).alias("is_end"), F.lit(sign).alias("sign"),
-        )
 
-    # Each shift is a start point and an end point. At one time, ends (prio 0)
-    # order before starts (prio 1): "ends at or before a start" counts up to
-    # (start, 1) and "starts strictly before an end" counts up to (end, 0).
-    # The same two points are the shift's probes, with the sign they add with.
+def _overlaps_of_hot_employees(shifts: DataFrame, bucket: str, max_broadcast_rows: int) -> DataFrame:
+    """Overlaps of each shift, with the timeline of one employee shared among tasks.
+
+    * The timeline is first collapsed to a histogram of (employee, time)
+      points, with map-side partial aggregation, so equal times (and a pool
+      account logging many shifts at once) become one row;
+    * running totals are taken inside (employee, time bucket) groups, plus a
+      running total over the employee's buckets, which the time span bounds;
+    * each shift then looks up two points of that histogram through a
+      shuffle join that salts hot points.
+    """
     # Stored once: both the histogram and the probes read these rows.
-    points = checkpointed(
-        shifts.select(
-            "activity_id",
-            "employee_id",
-            F.explode(F.array(point("start_time", 1, 1, 0, -1), point("end_time", 0, 0, 1, 1))).alias("p"),
-        ).select("activity_id", "employee_id", "p.*")
-    )
+    points = checkpointed(_shift_points(shifts))
 
     histogram = points.groupBy("employee_id", "t", "prio").agg(
         F.sum("is_start").alias("_starts"), F.sum("is_end").alias("_ends")
@@ -322,9 +360,7 @@ def overlapping_activities(
         looked_up = probes.join(F.broadcast(ranks), "_point")
     else:
         looked_up = salted_join(probes, ranks, "_point", hot=hot_keys(probes, "_point"))
-    count = F.when(F.col("sign") == 1, F.col("_starts_upto")).otherwise(-F.col("_ends_upto"))
-    totals = looked_up.groupBy("activity_id", "employee_id").agg((F.sum(count) - 1).cast("bigint").alias("overlap_count"))
-    return totals.filter(F.col("overlap_count") >= 1)
+    return _count_overlaps(looked_up)
 
 
 def late_arrival_profile(fact: DataFrame, *, grace_days: int = BACKDATE_GRACE_DAYS) -> DataFrame:
