@@ -64,6 +64,23 @@ def test_merge_replaces_whole_rows_inserts_new_ones_and_is_idempotent(spark, scr
     assert_same_rows(spark_rows(once), spark_rows(twice))
 
 
+def test_merge_computes_its_batch_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Rows without an identity match nothing, and repeated ones count once.
+    target = _fact(spark, [{"activity_id": i} for i in (None, 1, 1, 2)])
+    batch = _fact(spark, [{"activity_id": i, "status": None} for i in (None, 2, 2, 3)])
+    merged = mt.merge_activity_updates(target, batch.mapInArrow(counted, batch.schema), os.path.join(scratch, "v1"), sources=[])
+    expected = [(None, "In Progress"), (1, "In Progress"), (None, None), (2, None), (3, None)]
+    assert_same_rows(spark_rows(merged.select("activity_id", "status")), expected)
+    assert read.value == 4
+
+
 def test_append_numbers_after_highest_identity(spark, scratch):
     fact = _fact(spark, [{"activity_id": 5}, {"activity_id": 41}, {"activity_id": 41}])
     # A batch of repeated rows made up for the test: both copies get their own identity.

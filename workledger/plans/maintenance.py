@@ -55,8 +55,18 @@ def dedupe_activity_facts(fact: DataFrame, dest: str, *, sources: list[str]) ->
     return _read_fact(fact.sparkSession, dest)
 
 
-def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "activity_id") -> DataFrame:
-    """Upsert: batch rows replace target rows with the same key whole; other batch rows are added."""
+def merge_by_key(
+    target: DataFrame, batch: DataFrame, key: str = "activity_id", *, unique_keys: bool = False
+) -> DataFrame:
+    """Upsert: batch rows replace target rows with the same key whole; other batch rows are added.
+
+    With ``unique_keys``, neither side repeats a key. A single join then does
+    it, which computes the batch once instead of twice.
+    """
+    if unique_keys:
+        both = target.join(batch.select(key, F.struct(*target.columns).alias("_new")), key, "full_outer")
+        newest = [F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in target.columns]
+        return both.select(*newest)
     kept = target.join(batch.select(key), key, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
@@ -67,7 +77,7 @@ def merge_activity_updates(target: DataFrame, batch: DataFrame, dest: str, *, so
     Re-delivered copies in either input count once. Applying the same batch
     to the new version gives the same table again.
     """
-    merged = merge_by_key(dedupe_activities(target), dedupe_activities(batch))
+    merged = merge_by_key(dedupe_activities(target), dedupe_activities(batch), unique_keys=True)
     write_overwrite(merged, dest, sources=sources)
     return _read_fact(target.sparkSession, dest)
 
