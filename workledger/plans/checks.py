overlapping_activities: bound the shifts that a task ranks

Symptom: On a large table, the step that ranks an employee's shifts took more memory in a task than the whole query did before shifts were dealt by employee.
Evidence: Spark merged tasks by their compressed bytes, so one task held millions of short rows. For 34 million activities, a fifth of them of one employee, a task peaked at 1107 MB of execution memory and spilled 49 MB. Before shifts were dealt by employee it was 604 MB.
Fix: The number of tasks now follows the number of shifts, about 250,000 each. Employees with more shifts than that take the path through time buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1692 -> 603 s, shuffle 9.97 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 7492 -> 2156 s, shuffle 60.82 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 740 MB; with hot keys, at 1 GB of input CPU 1432 -> 602 s, shuffle 8.99 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -243,8 +243,8 @@ def backdated_activities(
 
 #: Most points of a timeline that are shipped whole to every task, where each takes some 200 bytes.
 BROADCAST_MAX_POINTS = 100_000
-#: About as many shifts of one employee are left to a single task, however many shifts there are in all.
-MOST_SHIFTS_IN_TASK = 1_000_000
+#: Shifts per task while those of an employee are ranked, which bounds the memory of a task.
+SHIFTS_PER_TASK = 250_000
 
 
 def _shift_points(shifts: DataFrame) -> DataFrame:
@@ -300,10 +300,11 @@ def overlapping_activities(
         .select("activity_id", "employee_id", "start_time", "end_time")
         .dropDuplicates(["activity_id"])
     )
-    share = min(HOT_KEY_SHARE, MOST_SHIFTS_IN_TASK / max(1, shifts.count()))
-    hot = F.broadcast(hot_keys(shifts, "employee_id", share=share))
-    # Dealt by employee before each shift becomes two points.
-    points = _shift_points(shifts.join(hot, "employee_id", "left_anti").repartition("employee_id"))
+    tasks = max(1, math.ceil(shifts.count() / SHIFTS_PER_TASK))
+    hot = F.broadcast(hot_keys(shifts, "employee_id", share=min(HOT_KEY_SHARE, 1 / tasks)))
+    # Dealt by employee before each shift becomes two points. The number of tasks is given,
+    # as tasks merged by size in bytes would hold millions of these short rows.
+    points = _shift_points(shifts.join(hot, "employee_id", "left_anti").repartition(tasks, "employee_id"))
     timeline = Window.partitionBy("employee_id").orderBy("t", "prio")  # up to and including equal points
     ranked = points.withColumns(
         {"_starts_upto": F.sum("is_start").over(timeline), "_ends_upto": F.sum("is_end").over(timeline)}
